@@ -316,3 +316,113 @@ def history_by_runs(
     return history.select(
         *columns, F.col("dbt_valid_from").alias("valid_from"), F.col("dbt_valid_to").alias("valid_to")
     )
+
+
+# -- reference SQL (DuckDB, over the staging tables as views) ----------------------------
+BOOKINGS_AS_OF_SQL = """
+SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee,
+       service_fee, booking_status, created_at
+FROM (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY booking_id
+    ORDER BY created_at DESC NULLS LAST, landed_at DESC NULLS LAST, listing_id DESC NULLS LAST,
+             booking_date DESC NULLS LAST, nights_booked DESC NULLS LAST,
+             booking_amount DESC NULLS LAST, cleaning_fee DESC NULLS LAST,
+             service_fee DESC NULLS LAST, booking_status DESC NULLS LAST) AS rn
+  FROM bookings
+  WHERE landed_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+    AND booking_id IS NOT NULL AND created_at IS NOT NULL) AS ranked
+WHERE rn = 1
+"""
+
+# Half-up rounding in exact integer cents (a floating-point division would
+# round 2.01 / 2 to 1.00).
+BOOKING_REVENUE_MEASURES_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (
+      PARTITION BY booking_id
+      ORDER BY created_at DESC NULLS LAST, landed_at DESC NULLS LAST, listing_id DESC NULLS LAST,
+               booking_date DESC NULLS LAST, nights_booked DESC NULLS LAST,
+               booking_amount DESC NULLS LAST, cleaning_fee DESC NULLS LAST,
+               service_fee DESC NULLS LAST, booking_status DESC NULLS LAST) AS rn
+    FROM bookings WHERE booking_id IS NOT NULL AND created_at IS NOT NULL) AS r
+  WHERE rn = 1),
+c AS (SELECT *, CAST(ROUND(booking_amount * 100) AS BIGINT) AS cents FROM cur)
+SELECT booking_id,
+       CAST(booking_amount + cleaning_fee + service_fee AS DECIMAL(14, 2)) AS total_revenue,
+       CAST(CAST(CASE WHEN nights_booked IS NULL OR nights_booked = 0 OR cents IS NULL THEN NULL
+                      WHEN cents >= 0 THEN (2 * cents + nights_booked) // (2 * nights_booked)
+                      ELSE -((-2 * cents + nights_booked) // (2 * nights_booked)) END
+                 AS DECIMAL(18, 0)) / 100 AS DECIMAL(13, 2)) AS avg_amount_per_night
+FROM c
+"""
+
+HOST_HISTORY_FROM_CHANGES_SQL = """
+WITH kept AS (
+  SELECT * FROM (
+    SELECT host_id, host_name, host_since, is_superhost, response_rate, created_at,
+           ROW_NUMBER() OVER (PARTITION BY host_id, created_at
+                              ORDER BY host_name DESC NULLS LAST, host_since DESC NULLS LAST,
+                                       is_superhost DESC NULLS LAST,
+                                       response_rate DESC NULLS LAST) AS rn
+    FROM hosts WHERE host_id IS NOT NULL AND created_at IS NOT NULL) AS r
+  WHERE rn = 1),
+marked AS (
+  SELECT *, LAG(created_at) OVER w IS NULL
+         OR (host_name IS DISTINCT FROM LAG(host_name) OVER w)
+         OR (host_since IS DISTINCT FROM LAG(host_since) OVER w)
+         OR (is_superhost IS DISTINCT FROM LAG(is_superhost) OVER w)
+         OR (response_rate IS DISTINCT FROM LAG(response_rate) OVER w) AS opens
+  FROM kept WINDOW w AS (PARTITION BY host_id ORDER BY created_at))
+SELECT host_id, host_name, host_since, is_superhost, response_rate, created_at AS valid_from,
+       LEAD(created_at) OVER (PARTITION BY host_id ORDER BY created_at) AS valid_to,
+       LEAD(created_at) OVER (PARTITION BY host_id ORDER BY created_at) IS NULL AS is_current
+FROM marked WHERE opens
+"""
+
+LISTING_HISTORY_FROM_CHANGES_SQL = """
+WITH kept AS (
+  SELECT * FROM (
+    SELECT listing_id, host_id, property_type, room_type, city, country, accommodates, bedrooms,
+           bathrooms, price_per_night, created_at,
+           ROW_NUMBER() OVER (PARTITION BY listing_id, created_at
+                              ORDER BY host_id DESC NULLS LAST, property_type DESC NULLS LAST,
+                                       room_type DESC NULLS LAST, city DESC NULLS LAST,
+                                       country DESC NULLS LAST, accommodates DESC NULLS LAST,
+                                       bedrooms DESC NULLS LAST, bathrooms DESC NULLS LAST,
+                                       price_per_night DESC NULLS LAST) AS rn
+    FROM listings WHERE listing_id IS NOT NULL AND created_at IS NOT NULL) AS r
+  WHERE rn = 1),
+marked AS (
+  SELECT *, LAG(created_at) OVER w IS NULL
+         OR (host_id IS DISTINCT FROM LAG(host_id) OVER w)
+         OR (property_type IS DISTINCT FROM LAG(property_type) OVER w)
+         OR (room_type IS DISTINCT FROM LAG(room_type) OVER w)
+         OR (city IS DISTINCT FROM LAG(city) OVER w)
+         OR (country IS DISTINCT FROM LAG(country) OVER w)
+         OR (accommodates IS DISTINCT FROM LAG(accommodates) OVER w)
+         OR (bedrooms IS DISTINCT FROM LAG(bedrooms) OVER w)
+         OR (bathrooms IS DISTINCT FROM LAG(bathrooms) OVER w)
+         OR (price_per_night IS DISTINCT FROM LAG(price_per_night) OVER w) AS opens
+  FROM kept WINDOW w AS (PARTITION BY listing_id ORDER BY created_at))
+SELECT listing_id, host_id, property_type, room_type, city, country, accommodates, bedrooms,
+       bathrooms, price_per_night, created_at AS valid_from,
+       LEAD(created_at) OVER (PARTITION BY listing_id ORDER BY created_at) AS valid_to,
+       LEAD(created_at) OVER (PARTITION BY listing_id ORDER BY created_at) IS NULL AS is_current
+FROM marked WHERE opens
+"""
+
+LISTINGS_WITHOUT_HOST_SQL = f"""
+WITH h AS ({LISTING_HISTORY_FROM_CHANGES_SQL})
+SELECT host_id, COUNT(*) AS listings FROM h
+WHERE is_current AND host_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM hosts WHERE hosts.host_id = h.host_id)
+GROUP BY host_id
+"""
+
+HOST_PORTFOLIO_SIZE_SQL = f"""
+WITH h AS ({LISTING_HISTORY_FROM_CHANGES_SQL})
+SELECT host_id, COUNT(*) AS listings, COUNT(DISTINCT LOWER(TRIM(country))) AS countries
+FROM h WHERE is_current AND host_id IS NOT NULL GROUP BY host_id
+"""

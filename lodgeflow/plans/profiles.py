@@ -318,3 +318,188 @@ def orphan_bookings(spark: SparkSession, staging_dir: str) -> DataFrame:
         .groupBy("listing_id")
         .agg(F.count(F.lit(1)).alias("bookings"), F.min("booking_date").alias("first_booking_date"))
     )
+
+
+# -- reference SQL (DuckDB, over the staging tables as views) ----------------------------
+# Each constant states in plain SQL what the query of the same name returns;
+# the tests compare both on small data.
+_CURRENT_BOOKINGS_SQL = """
+current_bookings AS (
+  SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee,
+         service_fee, booking_status, created_at
+  FROM (
+    SELECT *, ROW_NUMBER() OVER (
+      PARTITION BY booking_id
+      ORDER BY created_at DESC NULLS LAST, landed_at DESC NULLS LAST, listing_id DESC NULLS LAST,
+               booking_date DESC NULLS LAST, nights_booked DESC NULLS LAST,
+               booking_amount DESC NULLS LAST, cleaning_fee DESC NULLS LAST,
+               service_fee DESC NULLS LAST, booking_status DESC NULLS LAST) AS rn
+    FROM bookings
+    WHERE landed_at <= TIMESTAMPTZ '2025-04-01 00:00:00+00'
+      AND booking_id IS NOT NULL AND created_at IS NOT NULL) AS ranked
+  WHERE rn = 1)
+"""
+
+CONTROL_TABLE_SCAN_SQL = "SELECT wf_name, last_processed_at FROM control_table"
+
+CONTROL_WATERMARK_LOOKUP_SQL = """
+SELECT w.wf_name,
+       COALESCE(MAX(c.last_processed_at), TIMESTAMPTZ '2000-01-01 00:00:00+00') AS watermark
+FROM (VALUES ('dim_host'), ('dim_listing'), ('fct_bookings')) AS w(wf_name)
+LEFT JOIN control_table AS c ON c.wf_name = w.wf_name
+GROUP BY w.wf_name
+"""
+
+BOOKINGS_SINCE_CONTROL_WATERMARK_SQL = """
+SELECT * FROM bookings
+WHERE created_at > (
+  SELECT COALESCE(MAX(last_processed_at), TIMESTAMPTZ '2000-01-01 00:00:00+00')
+  FROM control_table WHERE wf_name = 'fct_bookings')
+"""
+
+STAGING_DUPLICATE_KEYS_SQL = """
+SELECT 'bookings' AS table_name, booking_id AS key_value, COUNT(*) AS row_count
+FROM bookings WHERE booking_id IS NOT NULL GROUP BY booking_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'hosts', host_id, COUNT(*) FROM hosts WHERE host_id IS NOT NULL GROUP BY host_id HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'listings', listing_id, COUNT(*) FROM listings WHERE listing_id IS NOT NULL
+GROUP BY listing_id HAVING COUNT(*) > 1
+"""
+
+CONFLICTING_VERSIONS_REPORT_SQL = """
+WITH b AS (
+  SELECT booking_id AS k, created_at, COUNT(*) AS n FROM bookings
+  WHERE booking_id IS NOT NULL AND created_at IS NOT NULL
+  GROUP BY booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee,
+           service_fee, booking_status, created_at),
+h AS (
+  SELECT host_id AS k, created_at, COUNT(*) AS n FROM hosts
+  WHERE host_id IS NOT NULL AND created_at IS NOT NULL
+  GROUP BY host_id, host_name, host_since, is_superhost, response_rate, created_at),
+l AS (
+  SELECT listing_id AS k, created_at, COUNT(*) AS n FROM listings
+  WHERE listing_id IS NOT NULL AND created_at IS NOT NULL
+  GROUP BY listing_id, host_id, property_type, room_type, city, country, accommodates, bedrooms,
+           bathrooms, price_per_night, created_at)
+SELECT 'bookings' AS table_name, k AS key_value, created_at, COUNT(*) AS distinct_rows,
+       SUM(n) AS total_rows FROM b GROUP BY k, created_at HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'hosts', k, created_at, COUNT(*), SUM(n) FROM h GROUP BY k, created_at HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'listings', k, created_at, COUNT(*), SUM(n) FROM l GROUP BY k, created_at HAVING COUNT(*) > 1
+"""
+
+STATUS_SPELLING_REPORT_SQL = """
+SELECT booking_status, COUNT(*) AS row_count,
+       COALESCE(booking_status IN ('PENDING', 'CONFIRMED', 'CHECKED_IN', 'CHECKED_OUT', 'COMPLETED',
+                                   'CANCELLED', 'NO_SHOW', 'REFUNDED'), FALSE) AS exact_match,
+       CASE WHEN UPPER(TRIM(booking_status)) IN ('PENDING', 'CONFIRMED', 'CHECKED_IN', 'CHECKED_OUT',
+                                                'COMPLETED', 'CANCELLED', 'NO_SHOW', 'REFUNDED')
+            THEN UPPER(TRIM(booking_status)) END AS canonical_status
+FROM bookings GROUP BY booking_status
+"""
+
+COUNTRY_NAME_VARIANTS_SQL = """
+SELECT LOWER(TRIM(country)) AS country_key, COUNT(DISTINCT country) AS spellings,
+       COUNT(*) AS row_count, COUNT(DISTINCT listing_id) AS listings
+FROM listings WHERE country IS NOT NULL GROUP BY LOWER(TRIM(country))
+"""
+
+TOP_LISTINGS_BY_BOOKING_ROWS_SQL = """
+WITH c AS (SELECT listing_id, COUNT(*) AS row_count FROM bookings
+           WHERE listing_id IS NOT NULL GROUP BY listing_id),
+r AS (SELECT CAST(ROW_NUMBER() OVER (ORDER BY row_count DESC, listing_id ASC) AS INTEGER)
+             AS listing_rank, listing_id, row_count FROM c)
+SELECT listing_rank, listing_id, row_count,
+       row_count::DOUBLE / (SELECT COUNT(*) FROM bookings) AS share
+FROM r WHERE listing_rank <= 20
+"""
+
+MONTHLY_ACTIVE_LISTINGS_SQL = f"""
+WITH {_CURRENT_BOOKINGS_SQL}
+SELECT CAST(YEAR(booking_date) AS INTEGER) AS year, CAST(MONTH(booking_date) AS INTEGER) AS month,
+       COUNT(DISTINCT listing_id) AS active_listings, COUNT(*) AS bookings
+FROM current_bookings WHERE booking_date IS NOT NULL AND listing_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+BOOKING_LEAD_TIME_HISTOGRAM_SQL = f"""
+WITH {_CURRENT_BOOKINGS_SQL},
+lead AS (
+  SELECT booking_date - CAST(timezone('UTC', created_at) AS DATE) AS d
+  FROM current_bookings WHERE booking_date IS NOT NULL),
+b AS (
+  SELECT CASE WHEN d < 0 THEN 'negative' WHEN d = 0 THEN '0' WHEN d <= 7 THEN '1-7'
+              WHEN d <= 30 THEN '8-30' WHEN d <= 90 THEN '31-90' WHEN d <= 180 THEN '91-180'
+              ELSE '181+' END AS bucket FROM lead)
+SELECT k.bucket, COUNT(b.bucket) AS bookings
+FROM (VALUES ('negative'), ('0'), ('1-7'), ('8-30'), ('31-90'), ('91-180'), ('181+')) AS k(bucket)
+LEFT JOIN b ON b.bucket = k.bucket GROUP BY k.bucket
+"""
+
+STATUS_FUNNEL_SQL = f"""
+WITH {_CURRENT_BOOKINGS_SQL},
+firsts AS (
+  SELECT booking_id, booking_status FROM (
+    SELECT *, ROW_NUMBER() OVER (
+      PARTITION BY booking_id
+      ORDER BY created_at ASC NULLS FIRST, landed_at ASC NULLS FIRST, listing_id ASC NULLS FIRST,
+               booking_date ASC NULLS FIRST, nights_booked ASC NULLS FIRST,
+               booking_amount ASC NULLS FIRST, cleaning_fee ASC NULLS FIRST,
+               service_fee ASC NULLS FIRST, booking_status ASC NULLS FIRST) AS rn
+    FROM bookings WHERE booking_id IS NOT NULL AND created_at IS NOT NULL) AS r
+  WHERE rn = 1)
+SELECT UPPER(TRIM(f.booking_status)) AS first_status, UPPER(TRIM(c.booking_status)) AS latest_status,
+       COUNT(*) AS bookings
+FROM firsts AS f JOIN current_bookings AS c USING (booking_id)
+GROUP BY 1, 2
+"""
+
+CANCELLATION_TIMING_SQL = """
+WITH per AS (
+  SELECT booking_id, MIN(created_at) AS first_at,
+         MIN(CASE WHEN UPPER(TRIM(booking_status)) = 'CANCELLED' THEN created_at END) AS cancel_at
+  FROM bookings WHERE booking_id IS NOT NULL AND created_at IS NOT NULL GROUP BY booking_id),
+d AS (
+  SELECT FLOOR((epoch_us(cancel_at) - epoch_us(first_at)) / 86400000000.0) AS days
+  FROM per WHERE cancel_at IS NOT NULL),
+b AS (
+  SELECT CASE WHEN days <= 0 THEN '0' WHEN days <= 2 THEN '1-2' WHEN days <= 7 THEN '3-7'
+              WHEN days <= 30 THEN '8-30' ELSE '31+' END AS bucket FROM d)
+SELECT k.bucket, COUNT(b.bucket) AS bookings
+FROM (VALUES ('0'), ('1-2'), ('3-7'), ('8-30'), ('31+')) AS k(bucket)
+LEFT JOIN b ON b.bucket = k.bucket GROUP BY k.bucket
+"""
+
+ORPHAN_BOOKINGS_SQL = f"""
+WITH {_CURRENT_BOOKINGS_SQL}
+SELECT listing_id, COUNT(*) AS bookings, MIN(booking_date) AS first_booking_date
+FROM current_bookings AS c
+WHERE listing_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM listings AS l WHERE l.listing_id = c.listing_id)
+GROUP BY listing_id
+"""
+
+LANDING_DELAY_PROFILE_SQL = """
+WITH d AS (
+  SELECT 'bookings' AS table_name, (epoch_us(landed_at) - epoch_us(created_at)) / 1e6 AS s
+  FROM bookings WHERE created_at IS NOT NULL
+  UNION ALL SELECT 'hosts', (epoch_us(landed_at) - epoch_us(created_at)) / 1e6
+  FROM hosts WHERE created_at IS NOT NULL
+  UNION ALL SELECT 'listings', (epoch_us(landed_at) - epoch_us(created_at)) / 1e6
+  FROM listings WHERE created_at IS NOT NULL),
+b AS (
+  SELECT table_name, s / 3600.0 AS h,
+         CASE WHEN s < 3600 THEN 'under_1h' WHEN s < 21600 THEN '1h_to_6h'
+              WHEN s < 86400 THEN '6h_to_1d' WHEN s < 604800 THEN '1d_to_7d'
+              WHEN s < 2592000 THEN '7d_to_30d' ELSE 'over_30d' END AS bucket FROM d),
+g AS (
+  SELECT t.table_name, k.bucket
+  FROM (VALUES ('bookings'), ('hosts'), ('listings')) AS t(table_name),
+       (VALUES ('under_1h'), ('1h_to_6h'), ('6h_to_1d'), ('1d_to_7d'), ('7d_to_30d'),
+               ('over_30d')) AS k(bucket))
+SELECT g.table_name, g.bucket, COUNT(b.h) AS row_count, MAX(b.h) AS max_delay_hours
+FROM g LEFT JOIN b ON b.table_name = g.table_name AND b.bucket = g.bucket
+GROUP BY g.table_name, g.bucket
+"""

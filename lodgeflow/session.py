@@ -10,20 +10,33 @@ from pyspark.sql import SparkSession
 # Settings every job needs: UTC clocks (surrogate keys hash the text form of
 # timestamps, so it must not depend on the machine), micro-second parquet
 # timestamps (min/max statistics let watermark filters skip row groups), and
-# adaptive execution for skewed keys and partition coalescing.
+# adaptive execution for skewed keys and partition coalescing. Coalescing
+# stops at 64 KB partitions: a partitioned write of a small table then still
+# spreads its many date folders over several tasks, while large tables are
+# sized by the advisory partition size as usual.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
+# In local mode there is no cluster to spread folder listing over; listing
+# the partition folders on the driver is several times faster than a job.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`SESSION_SETTINGS` to ``spark`` and return it."""
-    for key, value in SESSION_SETTINGS.items():
+    """Apply :data:`SESSION_SETTINGS` (and, in local mode, :data:`LOCAL_SETTINGS`)."""
+    settings = dict(SESSION_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        settings.update(LOCAL_SETTINGS)
+    for key, value in settings.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark
