@@ -29,6 +29,7 @@ import datetime as dt
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation
@@ -50,6 +51,13 @@ BRONZE_AND_SILVER = ("bronze", "silver")
 # Layers after which the load log is written at once, so a restart can skip
 # them; later layers are committed together at the end of the run.
 COMMIT_AFTER = ("bronze", "silver")
+# Phases run in order; the tables inside a phase are independent and are
+# written by concurrent Spark jobs (submitted from driver threads).
+PHASES = (
+    ("bronze",),
+    ("silver",),
+    ("snapshot", "calendar", "dim_host", "dim_listing", "fct_bookings"),
+)
 ENTITIES = (schemas.BOOKING, schemas.HOST, schemas.LISTING)
 SILVER_PARTITIONS = ("year", "month", "day")
 
@@ -132,18 +140,25 @@ class Refresh:
                 skip = [layer for layer in LAYERS if layer in done]
                 log.warning("run %s did not finish; resuming after %s", last, skip)
         report = RunReport(run_at, skipped=[x for x in layers_to_run if x in skip])
-        for layer in layers_to_run:
-            if layer in skip:
+        for phase in PHASES:
+            todo = [layer for layer in phase if layer in layers_to_run and layer not in skip]
+            if not todo:
                 continue
             started = time.perf_counter()
-            getattr(self, f"_{layer}")(run_at, visible_until, report)
-            self.store.mark(layer)
-            if layer in COMMIT_AFTER:
+            if phase == ("bronze",):
+                self._bronze(run_at, visible_until, report)
+            elif phase == ("silver",):
+                self._silver(run_at, visible_until, report)
+            else:
+                self._gold(todo, run_at)
+            for layer in todo:
+                self.store.mark(layer)
+            if phase[0] in COMMIT_AFTER:
                 self.store.commit(run_at)
-            report.seconds[layer] = round(time.perf_counter() - started, 3)
-            report.layers.append(layer)
-            if interrupt_after == layer:
-                raise RunInterrupted(f"run {run_at} stopped after {layer}")
+            report.seconds["+".join(todo)] = round(time.perf_counter() - started, 3)
+            report.layers.extend(todo)
+            if interrupt_after in todo:
+                raise RunInterrupted(f"run {run_at} stopped after {interrupt_after}")
         self.store.mark("complete")
         self.store.commit(run_at)
         return report
@@ -173,28 +188,32 @@ class Refresh:
         return _utc(df.agg(F.max("created_at")).first()[0])
 
     def _bronze(self, run_at, visible_until, report: RunReport) -> None:
-        for entity in self.entities:
-            mark = self._bronze_mark(entity)
-            visible = self.staging.visible(entity.name, visible_until)
-            seen_exprs = [F.count(F.lit(1)).alias("rows")]
-            seen = Observation(f"visible_{entity.name}_{uuid.uuid4().hex[:8]}")
-            rows = layers.bronze_rows(visible, entity, mark, run_at)
-            kept_exprs = [F.count(F.lit(1)).alias("rows"), F.max("created_at").alias("max_created_at")]
-            kept = Observation(f"appended_{entity.name}_{uuid.uuid4().hex[:8]}")
-            observed = layers.bronze_rows(visible.observe(seen, *seen_exprs), entity, mark, run_at)
-            p = self.store.append(observed.observe(kept, *kept_exprs), bronze_table(entity), ("_bronze_load_date",))
-            appended = observed_metrics(kept, rows, kept_exprs)
-            top = _utc(appended["max_created_at"])
-            next_mark = mark if top is None else (top if mark is None else max(mark, top))
-            metrics = {
-                "high_water_mark": _iso(mark),
-                "next_mark": _iso(next_mark),
-                "visible_rows": observed_metrics(seen, visible, seen_exprs)["rows"],
-                "appended_rows": appended["rows"],
-            }
-            self.store.stage(replace(p, metrics=metrics), "bronze")
+        staged = concurrently([lambda e=e: self._bronze_one(e, run_at, visible_until) for e in self.entities])
+        for pending in staged:
+            self.store.stage(pending, "bronze")
         report.check_failures += self._record_checks(run_at, "bronze_checks", self.count_checks())
 
+    def _bronze_one(self, entity: schemas.Entity, run_at, visible_until):
+        mark = self._bronze_mark(entity)
+        visible = self.staging.visible(entity.name, visible_until)
+        seen_exprs = [F.count(F.lit(1)).alias("rows")]
+        seen = Observation(f"visible_{entity.name}_{uuid.uuid4().hex[:8]}")
+        rows = layers.bronze_rows(visible, entity, mark, run_at)
+        kept_exprs = [F.count(F.lit(1)).alias("rows"), F.max("created_at").alias("max_created_at")]
+        kept = Observation(f"appended_{entity.name}_{uuid.uuid4().hex[:8]}")
+        observed = layers.bronze_rows(visible.observe(seen, *seen_exprs), entity, mark, run_at)
+        p = self.store.append(observed.observe(kept, *kept_exprs), bronze_table(entity), ("_bronze_load_date",))
+        appended = observed_metrics(kept, rows, kept_exprs)
+        top = _utc(appended["max_created_at"])
+        next_mark = mark if top is None else (top if mark is None else max(mark, top))
+        metrics = {
+            "high_water_mark": _iso(mark),
+            "next_mark": _iso(next_mark),
+            "visible_rows": observed_metrics(seen, visible, seen_exprs)["rows"],
+            "appended_rows": appended["rows"],
+        }
+        return replace(p, metrics=metrics)
+
     def count_checks(self) -> DataFrame:
         """Staging tables whose row count differs from their bronze table."""
         parts = []
@@ -214,40 +233,44 @@ class Refresh:
 
     # -- silver ----------------------------------------------------------
     def _silver(self, run_at, visible_until, report: RunReport) -> None:
-        for entity in self.entities:
-            table = silver_table(entity)
-            previous = self.store.current(table)
-            mark = _from_iso(previous.metrics.get("silver_mark")) if previous else None
-            bronze = self.store.read(bronze_table(entity))
-            increment = layers.silver_increment(bronze, mark)
-            inc_exprs = [F.count(F.lit(1)).alias("rows")]
-            inc = Observation(f"increment_{entity.name}_{uuid.uuid4().hex[:8]}")
-
-            def merged_from(inc_df):
-                rows = layers.silver_rows(layers.silver_dedup(inc_df, entity), entity, run_at)
-                return layers.silver_upsert(self.store.read(table), rows, entity, with_action=True)
-
-            act_exprs = [
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if(F.col(ACTION) == "insert").alias("inserted"),
-                F.count_if(F.col(ACTION) == "update").alias("updated"),
-            ]
-            act = Observation(f"merge_{entity.name}_{uuid.uuid4().hex[:8]}")
-            merged = merged_from(increment.observe(inc, *inc_exprs)).observe(act, *act_exprs)
-            p = self.store.write_version(merged.drop(ACTION), table, run_at, SILVER_PARTITIONS)
-            m = observed_metrics(act, merged_from(increment), act_exprs)
-            deduplicated = m["inserted"] + m["updated"]
-            metrics = {
-                "increment_rows": observed_metrics(inc, increment, inc_exprs)["rows"],
-                "deduplicated_rows": deduplicated,
-                "inserted_rows": m["inserted"],
-                "updated_rows": m["updated"],
-                "rows": m["rows"],
-                "silver_mark": _iso(run_at if deduplicated else mark),
-            }
-            self.store.stage(replace(p, metrics=metrics), "silver")
+        staged = concurrently([lambda e=e: self._silver_one(e, run_at) for e in self.entities])
+        for pending in staged:
+            self.store.stage(pending, "silver")
         report.check_failures += self._record_checks(run_at, "silver_checks", self.key_checks())
 
+    def _silver_one(self, entity: schemas.Entity, run_at):
+        table = silver_table(entity)
+        previous = self.store.current(table)
+        mark = _from_iso(previous.metrics.get("silver_mark")) if previous else None
+        bronze = self.store.read(bronze_table(entity))
+        increment = layers.silver_increment(bronze, mark)
+        inc_exprs = [F.count(F.lit(1)).alias("rows")]
+        inc = Observation(f"increment_{entity.name}_{uuid.uuid4().hex[:8]}")
+
+        def merged_from(inc_df):
+            rows = layers.silver_rows(layers.silver_dedup(inc_df, entity), entity, run_at)
+            return layers.silver_upsert(self.store.read(table), rows, entity, with_action=True)
+
+        act_exprs = [
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(ACTION) == "insert").alias("inserted"),
+            F.count_if(F.col(ACTION) == "update").alias("updated"),
+        ]
+        act = Observation(f"merge_{entity.name}_{uuid.uuid4().hex[:8]}")
+        merged = merged_from(increment.observe(inc, *inc_exprs)).observe(act, *act_exprs)
+        p = self.store.write_version(merged.drop(ACTION), table, run_at, SILVER_PARTITIONS)
+        m = observed_metrics(act, merged_from(increment), act_exprs)
+        deduplicated = m["inserted"] + m["updated"]
+        metrics = {
+            "increment_rows": observed_metrics(inc, increment, inc_exprs)["rows"],
+            "deduplicated_rows": deduplicated,
+            "inserted_rows": m["inserted"],
+            "updated_rows": m["updated"],
+            "rows": m["rows"],
+            "silver_mark": _iso(run_at if deduplicated else mark),
+        }
+        return replace(p, metrics=metrics)
+
     def key_checks(self) -> DataFrame:
         """Silver keys that are NULL or repeated: one row per failing check."""
         parts = []
@@ -272,25 +295,61 @@ class Refresh:
         self.store.mark(step, {"failures": rows})
         return rows
 
-    # -- snapshots -------------------------------------------------------
-    def _snapshot(self, run_at, visible_until, report: RunReport) -> None:
-        for entity in (schemas.HOST, schemas.LISTING):
-            table = snapshot_table(entity)
-            history = layers.snapshot(
-                self.store.read(table), self.store.read(silver_table(entity)), entity, run_at
+    # -- snapshots and gold ----------------------------------------------
+    def _gold(self, todo: list[str], run_at) -> None:
+        """Snapshots, calendar, dimensions, fact, then the watermarks.
+
+        The host chain (snapshot, dim_host), the listing chain (snapshot,
+        dim_listing) and the calendar are independent and run concurrently;
+        the fact needs both dimensions. The watermarks of the workflows
+        loaded in this run advance together, after their tables are written.
+        """
+        marks = {wf: self._watermark(wf, wf) for wf in schemas.GOLD_WORKFLOWS if wf in todo}
+
+        def chain(entity: schemas.Entity, wf_name: str, partition_by=()):
+            def work():
+                if "snapshot" in todo:
+                    self._snapshot(entity, run_at)
+                if wf_name in todo:
+                    self._dimension(entity, wf_name, marks[wf_name], run_at, partition_by)
+
+            return work
+
+        tasks = [chain(schemas.HOST, "dim_host"), chain(schemas.LISTING, "dim_listing", ("country",))]
+        if "calendar" in todo:
+            tasks += [self._dim_date(run_at), self._status_seed(run_at)]
+        concurrently(tasks)
+        if "fct_bookings" in todo:
+            self._fct_bookings(marks["fct_bookings"], run_at)
+        loaded = [wf for wf in schemas.GOLD_WORKFLOWS if wf in todo]
+        if loaded:
+            control = self.store.read("control_table")
+            for wf in loaded:
+                control = layers.set_watermark(control, self.spark, wf, run_at)
+            self.store.stage(
+                self.store.write_version(control.coalesce(1), "control_table", run_at), "watermarks"
             )
-            self.store.stage(self.store.write_version(history, table, run_at), "snapshot")
 
-    # -- gold ------------------------------------------------------------
-    def _calendar(self, run_at, visible_until, report: RunReport) -> None:
-        calendar = layers.dim_date(self.spark).coalesce(1)
-        status = load_booking_status(self.spark).coalesce(1)
-        self.store.stage(self.store.write_version(calendar, "dim_date", run_at), "calendar")
-        self.store.stage(self.store.write_version(status, "dim_booking_status", run_at), "calendar")
+    def _snapshot(self, entity: schemas.Entity, run_at) -> None:
+        table = snapshot_table(entity)
+        history = layers.snapshot(
+            self.store.read(table), self.store.read(silver_table(entity)), entity, run_at
+        )
+        self.store.stage(self.store.write_version(history, table, run_at), "snapshot")
+
+    def _dim_date(self, run_at):
+        def work():
+            calendar = layers.dim_date(self.spark).coalesce(1)
+            self.store.stage(self.store.write_version(calendar, "dim_date", run_at), "calendar")
 
-    def _advance(self, wf_name: str, run_at) -> object:
-        control = layers.set_watermark(self.store.read("control_table"), self.spark, wf_name, run_at)
-        return self.store.write_version(control.coalesce(1), "control_table", run_at)
+        return work
+
+    def _status_seed(self, run_at):
+        def work():
+            status = load_booking_status(self.spark).coalesce(1)
+            self.store.stage(self.store.write_version(status, "dim_booking_status", run_at), "calendar")
+
+        return work
 
     def _watermark(self, wf_name: str, table: str):
         """The workflow's watermark, or None (no filter) when its table is new."""
@@ -298,23 +357,14 @@ class Refresh:
             return None
         return get_watermark(self.store.read("control_table"), wf_name)
 
-    def _dimension(self, entity: schemas.Entity, wf_name: str, run_at, partition_by=()) -> None:
-        mark = self._watermark(wf_name, wf_name)
+    def _dimension(self, entity: schemas.Entity, wf_name: str, mark, run_at, partition_by=()) -> None:
         rows = layers.dimension_rows(
             self.store.read(snapshot_table(entity)), entity, mark, as_written=self.as_written_dims
         )
         dim = layers.dimension_upsert(self.store.read(wf_name), rows, entity)
         self.store.stage(self.store.write_version(dim, wf_name, run_at, partition_by), wf_name)
-        self.store.stage(self._advance(wf_name, run_at), wf_name)
-
-    def _dim_host(self, run_at, visible_until, report: RunReport) -> None:
-        self._dimension(schemas.HOST, "dim_host", run_at)
-
-    def _dim_listing(self, run_at, visible_until, report: RunReport) -> None:
-        self._dimension(schemas.LISTING, "dim_listing", run_at, ("country",))
 
-    def _fct_bookings(self, run_at, visible_until, report: RunReport) -> None:
-        mark = self._watermark("fct_bookings", "fct_bookings")
+    def _fct_bookings(self, mark, run_at) -> None:
         silver = self.store.read(silver_table(schemas.BOOKING))
         if mark is not None:
             silver = silver.where(F.col("_silver_loaded_at") > F.lit(mark).cast("timestamp"))
@@ -328,7 +378,20 @@ class Refresh:
         fact = layers.fact_upsert(self.store.read("fct_bookings"), rows)
         written = self.store.write_version(fact, "fct_bookings", run_at, self.fact_partitions)
         self.store.stage(written, "fct_bookings")
-        self.store.stage(self._advance("fct_bookings", run_at), "fct_bookings")
+
+
+def concurrently(tasks: list) -> list:
+    """Run independent driver-side steps (each submitting Spark jobs) in threads.
+
+    Spark schedules jobs from several threads side by side; small tables'
+    writes then overlap instead of queueing. Results keep the task order;
+    the first failure is raised.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
 
 
 def observed_metrics(observation: Observation, df: DataFrame, exprs) -> dict:
