@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow import schemas
 from lodgeflow.operators.checks import check_count_match, check_not_null, check_unique
-from lodgeflow.operators.increments import get_watermark
+from lodgeflow.operators.increments import EMPTY_TABLE_MARK, get_watermark
 from lodgeflow.operators.merge import ACTION
 from lodgeflow.plans import layers
 from lodgeflow.sources.seeds import load_booking_status
@@ -165,7 +165,7 @@ class Refresh:
 
     # -- bronze ----------------------------------------------------------
     def _bronze_mark(self, entity: schemas.Entity):
-        """Largest ``created_at`` in bronze, or None when bronze is empty.
+        """Largest ``created_at`` in bronze; 1900-01-01 if it has no rows; None if it does not exist.
 
         Kept in the load log, so no run rescans bronze for it. Only when the
         log may lag the data (the last run died before logging bronze) is it
@@ -177,7 +177,8 @@ class Refresh:
         last_steps = self.store.steps_of(runs[-1]) if runs else []
         trusted = not runs or "complete" in last_steps or "bronze" in last_steps
         if entry is not None and trusted:
-            return _from_iso(entry.metrics.get("next_mark"))
+            mark = _from_iso(entry.metrics.get("next_mark"))
+            return EMPTY_TABLE_MARK if mark is None else mark
         if trusted:
             return None
         location = f"{self.store.root}/{table}"
@@ -185,7 +186,8 @@ class Refresh:
             df = self.spark.read.parquet(location)
         except Exception:
             return None
-        return _utc(df.agg(F.max("created_at")).first()[0])
+        found = _utc(df.agg(F.max("created_at")).first()[0])
+        return EMPTY_TABLE_MARK if found is None else found
 
     def _bronze(self, run_at, visible_until, report: RunReport) -> None:
         staged = concurrently([lambda e=e: self._bronze_one(e, run_at, visible_until) for e in self.entities])
