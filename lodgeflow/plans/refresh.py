@@ -32,6 +32,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -181,10 +182,11 @@ class Refresh:
             return EMPTY_TABLE_MARK if mark is None else mark
         if trusted:
             return None
-        location = f"{self.store.root}/{table}"
         try:
-            df = self.spark.read.parquet(location)
-        except Exception:
+            df = self.store.read(table) if entry is not None else self.spark.read.parquet(
+                f"{self.store.root}/{table}"
+            )
+        except AnalysisException:
             return None
         found = _utc(df.agg(F.max("created_at")).first()[0])
         return EMPTY_TABLE_MARK if found is None else found

@@ -56,6 +56,7 @@ def build(
     restart_delay: dt.timedelta = dt.timedelta(hours=1),
     extra_runs: tuple[dt.datetime, ...] = (),
     entities: tuple = ENTITIES,
+    start_from: TableStore | None = None,
 ) -> TableStore:
     """Run the schedule over ``staging_dir`` into a new store and return it.
 
@@ -63,14 +64,21 @@ def build(
     would; the next call resumes it with a clock ``restart_delay`` later that
     still sees only the rows landed by the interrupted run's time, then the
     schedule goes on. ``extra_runs`` follow the schedule (e.g. a rerun with no
-    new input).
+    new input). ``start_from`` forks an existing store after its last run
+    before the first of ``runs``, so shared runs are not repeated.
     """
     configure(spark)
     staging = Staging(spark, staging_dir)
-    store = TableStore(spark, new_workspace(spark, "warehouse"))
+    schedule = tuple(runs) + tuple(extra_runs)
+    if start_from is not None:
+        done = [r for r in start_from.runs() if r < schedule[0]]
+        store = start_from.fork(new_workspace(spark, "warehouse"), done[-1]) if done else None
+    else:
+        store = None
+    store = store or TableStore(spark, new_workspace(spark, "warehouse"))
     refresh = Refresh(staging, store, as_written_dims=as_written_dims, entities=entities)
     store.reports = []
-    for run_at in tuple(runs) + tuple(extra_runs):
+    for run_at in schedule:
         if interrupt and run_at == interrupt[0]:
             try:
                 refresh.run(run_at, layers_to_run=layers, interrupt_after=interrupt[1])
@@ -90,8 +98,10 @@ def warehouse(spark: SparkSession, staging_dir: str, variant: str = "quarterly")
     * ``bronze_silver``: the nine runs, bronze and silver only.
     * ``as_written``: the nine runs with dimensions that filter on
       ``dbt_updated_at`` only.
-    * ``restart``: run R5 stops after bronze and is resumed an hour later.
-    * ``rerun``: the nine runs plus one at 2025-07-01 with no new input.
+    * ``restart``: run R5 stops after bronze and is resumed an hour later
+      (forked from the quarterly build after R4).
+    * ``rerun``: the nine runs plus one at 2025-07-01 with no new input
+      (forked from the quarterly build after R9).
     * ``full_load``: one bronze and silver run of bookings at 2025-04-01
       into an empty warehouse.
     """
@@ -99,20 +109,23 @@ def warehouse(spark: SparkSession, staging_dir: str, variant: str = "quarterly")
         "quarterly": {},
         "bronze_silver": {"layers": BRONZE_AND_SILVER},
         "as_written": {"as_written_dims": True},
-        "restart": {"interrupt": (QUARTERLY_RUNS[4], "bronze")},
-        "rerun": {"extra_runs": (RERUN_AT,)},
+        "restart": {"interrupt": (QUARTERLY_RUNS[4], "bronze"), "runs": QUARTERLY_RUNS[4:]},
+        "rerun": {"runs": (RERUN_AT,)},
         "full_load": {
             "runs": (LAST_RUN,),
             "layers": BRONZE_AND_SILVER,
             "entities": (schemas.BOOKING,),
         },
     }[variant]
+    if variant in ("restart", "rerun"):
+        options["start_from"] = warehouse(spark, staging_dir, "quarterly")
     key = (spark.sparkContext.applicationId, os.path.abspath(staging_dir), variant)
     with _lock:
         store = _built.get(key)
-        if store is None:
-            store = build(spark, staging_dir, **options)
-            _built[key] = store
+    if store is None:
+        store = build(spark, staging_dir, **options)
+        with _lock:
+            store = _built.setdefault(key, store)
     return store
 
 

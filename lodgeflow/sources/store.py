@@ -25,6 +25,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType(
@@ -66,6 +67,12 @@ class Pending:
     step: str = ""
 
 
+# Steps whose tables are append-only (one folder, rows stamped with their load clock).
+APPEND_STEPS = ("bronze",)
+LOAD_CLOCK = "_bronze_loaded_at"
+LOAD_DATE = "_bronze_load_date"
+
+
 def _stamp(run_at: dt.datetime) -> str:
     return run_at.strftime("%Y%m%dT%H%M%S")
 
@@ -172,9 +179,51 @@ class TableStore:
 
     def read_entry(self, entry: LogEntry | Pending) -> DataFrame:
         schema = entry.schema
+        if entry.step in APPEND_STEPS:
+            return self._read_appended(entry.table_name, schema)
         df = self.spark.read.schema(schema).parquet(entry.location)
         return df.select(*schema.fieldNames())
 
+    def _read_appended(self, table_name: str, schema: T.StructType) -> DataFrame:
+        """An append-only table: its folders, each up to the last load logged for it.
+
+        A store forked from another keeps reading the parent's folder for the
+        loads before the fork (rows stamped later are not its own) and appends
+        to a folder of its own.
+        """
+        last: dict[str, dt.datetime] = {}
+        for e in list(self.entries) + list(self.staged):
+            if e.table_name == table_name:
+                run = getattr(e, "run_at", None)
+                last[e.location] = max(last.get(e.location, run), run) if run else last.get(e.location)
+        parts = []
+        for location, run in last.items():
+            df = self.spark.read.schema(schema).parquet(location)
+            if run is not None and location != f"{self.root}/{table_name}":
+                stamp = F.lit(run).cast("timestamp")
+                df = df.where((F.col(LOAD_DATE) <= F.to_date(stamp)) & (F.col(LOAD_CLOCK) <= stamp))
+            parts.append(df.select(*schema.fieldNames()))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def fork(self, root: str, upto: dt.datetime) -> TableStore:
+        """A new store that starts from this one's state after the run ``upto``.
+
+        Table versions are immutable folders, so the fork only copies the
+        load log up to that run; its own writes go below ``root``.
+        """
+        child = TableStore(self.spark, root)
+        kept = [e for e in self.entries if e.run_at <= upto]
+        rows = [
+            (e.seq, e.run_at, e.step, e.table_name, e.location, e.schema_json, json.dumps(e.metrics, default=str))
+            for e in kept
+        ]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(child.log_path)
+        child.entries = list(kept)
+        return child
+
     def write_version(
         self,
         df: DataFrame,
