@@ -318,7 +318,7 @@ def history_by_runs(
     )
 
 
-# -- reference SQL (DuckDB, over the staging tables as views) ----------------------------
+# -- the same queries in plain SQL (DuckDB, staging tables as views) --------------------
 BOOKINGS_AS_OF_SQL = """
 SELECT booking_id, listing_id, booking_date, nights_booked, booking_amount, cleaning_fee,
        service_fee, booking_status, created_at

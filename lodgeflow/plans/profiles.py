@@ -185,8 +185,8 @@ def approx_heavy_hitter_listings(spark: SparkSession, staging_dir: str, share: f
     """Listings named by at least ``share`` of all bookings rows.
 
     Counting per listing with map-side partial aggregation is already one
-    pass over the rows; the counts are exact, which the approximate contract
-    allows. NULL listings never qualify.
+    pass over the rows; exact counts are well inside any approximation
+    error a heavy-hitter report tolerates. NULL listings never qualify.
     """
     b = Staging(spark, staging_dir).bookings.select("listing_id")
     counts = b.groupBy("listing_id").agg(F.count(F.lit(1)).alias("est_rows"))
@@ -320,7 +320,7 @@ def orphan_bookings(spark: SparkSession, staging_dir: str) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB, over the staging tables as views) ----------------------------
+# -- the same queries in plain SQL (DuckDB, staging tables as views) --------------------
 # Each constant states in plain SQL what the query of the same name returns;
 # the tests compare both on small data.
 _CURRENT_BOOKINGS_SQL = """

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodgeflow.operators.ranking import dense_rank_desc
 from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.layers import CALENDAR_END, CALENDAR_START
 
@@ -115,15 +116,16 @@ def daily_booking_counts_with_zero_days(
 def host_revenue_ranking(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Every host with fact rows, ranked by the revenue attributed to them.
 
-    The rank is a global ordering; Spark sorts the (one row per host)
-    aggregate by range partitions, so no single task holds all hosts.
+    The dense rank is global; it is computed over range partitions of the
+    distinct revenues (see ``dense_rank_desc``), so no single task holds all
+    hosts.
     """
     s = star(spark, staging_dir).where(F.col("h_host_id").isNotNull())
     per_host = s.groupBy(F.col("h_host_id").alias("host_id")).agg(
         F.count(F.lit(1)).alias("bookings"), _sum_money("total_revenue").alias("revenue")
     )
-    rank = F.dense_rank().over(Window.orderBy(F.col("revenue").desc_nulls_last()))
-    return per_host.select("host_id", "bookings", "revenue", rank.cast("int").alias("revenue_rank"))
+    ranked = dense_rank_desc(per_host, "revenue", "revenue_rank")
+    return ranked.select("host_id", "bookings", "revenue", "revenue_rank")
 
 
 def host_tenure_cohorts(spark: SparkSession, staging_dir: str) -> DataFrame:

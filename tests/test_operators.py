@@ -21,6 +21,7 @@ from lodgeflow.operators import (
     scd2_check,
 )
 from lodgeflow.operators.merge import DuplicateSourceKeys
+from lodgeflow.operators.ranking import dense_rank_desc
 
 UTC = dt.timezone.utc
 
@@ -206,3 +207,14 @@ def test_checks_find_seeded_faults(spark):
     r = check_count_match(df, other).first()
     assert (r.source_count, r.bronze_count, r.difference) == (4, 1, 3)
     assert check_count_match(df, df).count() == 0
+
+
+def test_dense_rank_matches_brute_force(spark):
+    rnd = random.Random(11)
+    values = [rnd.choice([None, *range(40)]) for _ in range(300)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
+    got = {r.id: r.rank for r in dense_rank_desc(df, "v", "rank", partitions=5).collect()}
+    distinct = sorted({v for v in values if v is not None}, reverse=True)
+    position = {v: i + 1 for i, v in enumerate(distinct)}
+    expected = {i: position.get(v, len(distinct) + 1) for i, v in enumerate(values)}
+    assert got == expected

@@ -139,3 +139,50 @@ def test_rerun_changes_only_watermarks(spark, folder):
         before = wh.table(spark, folder, table)
         after = wh.table(spark, folder, table, variant="rerun")
         assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0, table
+
+
+def model_marks(rows):
+    """Mark each bronze run filtered on, and the reason a staging row is never appended."""
+    marks, mark = {}, None
+    for i, run in enumerate(wh.QUARTERLY_RUNS):
+        marks[run] = mark
+        visible = [r for r in rows if r["landed_at"] <= run]
+        if i == 0:
+            appended = visible
+        else:
+            floor = mark or dt.datetime(1900, 1, 1, tzinfo=UTC)
+            appended = [r for r in visible if r["created_at"] is not None and r["created_at"] > floor]
+        seen = [r["created_at"] for r in appended if r["created_at"] is not None]
+        if seen:
+            mark = max([mark] + seen) if mark else max(seen)
+    reasons: dict = {}
+    for r in rows:
+        first = next(run for run in wh.QUARTERLY_RUNS if r["landed_at"] <= run)
+        if first == wh.QUARTERLY_RUNS[0]:
+            continue
+        m = marks[first] or dt.datetime(1900, 1, 1, tzinfo=UTC)
+        if r["created_at"] is None:
+            reason = "null_created_at"
+        elif r["created_at"] == m:
+            reason = "equals_mark"
+        elif r["created_at"] < m:
+            reason = "late"
+        else:
+            continue
+        reasons[reason] = reasons.get(reason, 0) + 1
+    return marks, reasons
+
+
+def test_load_audits_match_model(spark, folder, staging_rows):
+    marks_table = {(r.table_name, utc(r.run_at)): r for r in jobs.staging_high_water_marks(spark, folder).collect()}
+    assert len(marks_table) == 27
+    dropped = {(r.table_name, r.reason): r.dropped_rows for r in jobs.late_rows_dropped_by_bronze(spark, folder).collect()}
+    for name in ("bookings", "hosts", "listings"):
+        marks, reasons = model_marks(staging_rows[name])
+        for run, mark in marks.items():
+            got = utc(marks_table[(name, run)].high_water_mark)
+            assert got == (mark or dt.datetime(1900, 1, 1, tzinfo=UTC)), (name, run)
+        assert {k[1]: v for k, v in dropped.items() if k[0] == name} == reasons, name
+    audit = jobs.load_audit_by_run(spark, folder).collect()
+    assert len(audit) == 27
+    assert all(r.inserted_rows + r.updated_rows == r.deduplicated_rows for r in audit)

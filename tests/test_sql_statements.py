@@ -1,4 +1,4 @@
-"""Staging queries against their reference SQL, run by DuckDB on the same files."""
+"""Staging queries against their plain-SQL statements, run by DuckDB on the same files."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, folder, duck, name):
+def test_query_matches_its_sql(spark, folder, duck, name):
     query, sql = CASES[name]
     got = _sorted(query(spark, folder).collect())
     want = _sorted(duck.execute(sql).fetchall())
