@@ -5,51 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.session import shared_dir
 
-def connected_components(
-    edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 64
-) -> DataFrame:
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node id reachable.
 
-    Min-label propagation: every round each node takes the smallest label
-    among itself and its neighbours (one join and one aggregation, both
-    keyed by node), until no label changes. Rounds grow with the graph's
-    diameter, not its size. Each round's labels are checkpointed to the
-    session's checkpoint folder so the plan stays short and a lost executor
-    only recomputes one round. Nodes only appear through edges; NULL ends
-    are ignored.
+    Alternates two steps that keep all components as they are. The first links
+    every larger neighbour of a node to the smallest one around it; the second
+    does the same with the smaller neighbours and the node itself. Paths
+    shrink by a constant factor per round, so the number of rounds grows with
+    the logarithm of the longest path, until each component is a star around
+    its smallest node. Both steps are one aggregation and one join by node,
+    which Spark can split when a node has very many links. Every round is
+    checkpointed to the session's checkpoint folder, so the plan stays short
+    and a lost executor costs one round. Nodes only appear through edges;
+    NULL ends are ignored.
     """
-    spark = edges.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        from lodgeflow.session import shared_dir
-
-        shared_dir(spark)
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
+    shared_dir(edges.sparkSession)
+    low, high = F.least(F.col(src), F.col(dst)), F.greatest(F.col(src), F.col(dst))
+    links = (
+        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+        .select(high.alias("a"), low.alias("b"))
+        .distinct()
+        .checkpoint()
     )
-    undirected = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    undirected = undirected.distinct().checkpoint()
-    labels = undirected.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.col("a"), F.min("b")).alias("component")
-    ).checkpoint()
-    for _ in range(max_iterations):
-        offered = undirected.join(labels, undirected["b"] == labels["node"]).select(
-            undirected["a"].alias("node"), labels["component"]
-        )
-        nxt = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("component").alias("component"))
+    loops = links.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    links = links.where("a > b")
+    before = None
+    while True:
+        both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        around = both_ways.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        larger = (
+            both_ways.join(around, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        ).distinct()
+        below = larger.groupBy("a").agg(F.min("b").alias("low"))
+        links = (
+            larger.join(below, "a")
+            .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
+            .select("l.*")
+            .where("a > b")
+            .distinct()
             .checkpoint()
         )
-        changed = (
-            nxt.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = nxt
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            break
+        before = state
+    stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return stars.unionByName(roots).unionByName(loops).groupBy("node").agg(F.min("component").alias("component"))
