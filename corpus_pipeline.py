@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.llm import packing, quality, toxicity
+from lodgeflow.llm import near_duplicates, packing, quality, toxicity
 from lodgeflow.llm.batches import read_table
 from lodgeflow.llm.token_ids import VOCABULARY_FILE
 from lodgeflow.session import new_workspace
@@ -22,6 +22,11 @@ def clean_of_repetition(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.keep_varied(docs)
 
 
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group of near-duplicates."""
+    return near_duplicates.without_near_duplicates(docs)
+
+
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every remaining document in the training sequences."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
@@ -30,6 +35,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", clean_of_toxicity),
     ("quality rules", clean_of_repetition),
+    ("MinHash near-dedup", one_of_each_group),
     ("best-fit packing", packed),
 ]
 
