@@ -204,7 +204,7 @@ def duplicate_groups(
     )
 
     # Bands that two or more texts share, and in each the text with most company.
-    members = distinct.select("text_id", F.explode("bands").alias("band"))
+    members = distinct.select("text_id", F.posexplode("bands").alias("band_number", "band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(sizes, "band"), "shared")
     company = shared.groupBy("text_id").agg(F.sum("size").alias("company"))
@@ -216,7 +216,7 @@ def duplicate_groups(
     )
     sketches = stored(
         distinct.join(company, "text_id").select(
-            "text_id", "n_shingles", "samples", *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS))
+            "text_id", "n_shingles", "samples", "bands", *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS))
         ),
         "sketches",
     )
@@ -238,12 +238,14 @@ def duplicate_groups(
     # Then the texts of a band that are still in different groups, against each other.
     groups = connected_components(links, "a", "b")
     grouped = (
-        shared.select("band", "text_id")
+        shared.select("band", "band_number", "text_id")
         .join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
         .withColumn("component", F.coalesce("component", "text_id"))
     )
     open_bands = grouped.groupBy("band").agg(F.min("component").alias("l"), F.max("component").alias("h")).where("l != h")
     apart = stored(grouped.join(open_bands.select("band"), "band").join(sketches, "text_id"), "apart")
+    # A pair that shares several bands comes out of the first one only.
+    earlier_x, earlier_y = (F.slice(f"{side}.bands", F.lit(1), F.col("x.band_number")) for side in ("x", "y"))
     near = (
         apart.alias("x")
         .join(
@@ -251,10 +253,10 @@ def duplicate_groups(
             (F.col("x.band") == F.col("y.band"))
             & (F.col("x.text_id") < F.col("y.text_id"))
             & (F.col("x.component") != F.col("y.component"))
-            & may_be_similar("x", "y", percent),
+            & may_be_similar("x", "y", percent)
+            & ~F.arrays_overlap(earlier_x, earlier_y),
         )
         .select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b"))
-        .distinct()
     )
     more = stored(confirmed(near, texts, percent), "further-links")
     # A document whose id stands for several texts links them all.
