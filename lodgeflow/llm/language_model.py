@@ -31,7 +31,8 @@ END = b"\n"
 SOFTMAX_WORDS, SOFTMAX_CLASSES = 4096, 64
 #: Classes of all other words, by their last two bytes.
 SPELLING_CLASSES = 64
-#: Words whose counts every task holds. Counts of rarer ones are joined.
+#: At most this many frequent words have their counts in every task. Those of
+#: rarer ones are joined.
 KNOWN_WORDS = 200_000
 #: Every training text gives one in this many of its windows to the network.
 WINDOW_SHARE = 8
@@ -91,7 +92,17 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
-        top = counts.orderBy(F.desc("times"), "word").limit(KNOWN_WORDS).collect()
+        # Words by steps of their count; whole steps are taken from the top while
+        # they fit, so that only the words taken travel to the driver.
+        step = F.floor(16 * F.log2("times"))
+        taken, lowest = 0, None
+        for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+            taken += row["count"]
+            if taken > KNOWN_WORDS:
+                break
+            lowest = row["step"]
+        top = [] if lowest is None else counts.where(step >= lowest).collect()
+        top.sort(key=lambda r: (-r["times"], bytes(r["word"])))
         words, times = [bytes(r["word"]) for r in top], np.array([r["times"] for r in top], np.int64)
         softmax = min(SOFTMAX_WORDS, len(words))
         # Classes of about equal mass: few frequent words or many rarer ones.
