@@ -35,12 +35,14 @@ SPELLING_CLASSES = 64
 #: rarer ones are joined.
 KNOWN_WORDS = 200_000
 #: Every training text gives one in this many of its windows to the network.
-WINDOW_SHARE = 8
+WINDOW_SHARE = 16
 WINDOW = 64
 ROUNDS = 3
 #: Windows per trainer and round; more data means more trainers.
 TRAINER_WINDOWS = 8192
-MINIBATCH = 32
+MINIBATCH = 64
+#: Parameters are averaged in parts of this many, each by a task of its own.
+AVERAGED_TOGETHER = 8192
 #: Tokens scored together; they fill the lanes evenly.
 SCORED_TOGETHER = 3_000_000
 
@@ -188,14 +190,23 @@ def train(windows: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
                     trainer.learn(lanes[at : at + MINIBATCH])
                 seen += len(lanes)
             if seen:
-                learned = pa.array([recurrent.flatten(trainer.p)], pa.list_(pa.float32()))
-                yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), learned], names=["weight", "learned"])
+                learned = recurrent.flatten(trainer.p)
+                parts = np.split(learned, range(AVERAGED_TOGETHER, len(learned), AVERAGED_TOGETHER))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(range(len(parts)), pa.int32()),
+                        pa.array([float(seen)] * len(parts), pa.float64()),
+                        pa.array(parts, pa.list_(pa.float32())),
+                    ],
+                    names=["part", "weight", "learned"],
+                )
 
         trainers = math.ceil(sizes[number] / TRAINER_WINDOWS)
-        own = windows.where(F.col("round") == number).select("units").repartition(trainers, F.xxhash64("units"))
-        learned = map_batches(own, learn, "weight double, learned array<float>")
-        mean = learned.select(Summarizer.mean(array_to_vector("learned"), F.col("weight"))).first()[0]
-        parameters = recurrent.restore(mean.toArray(), parameters)
+        own = windows.where(F.col("round") == number).select("units").repartition(trainers)
+        learned = map_batches(own, learn, "part int, weight double, learned array<float>")
+        mean = Summarizer.mean(array_to_vector("learned"), F.col("weight")).alias("mean")
+        parts = learned.groupBy("part").agg(mean).orderBy("part").collect()
+        parameters = recurrent.restore(np.concatenate([p["mean"].toArray() for p in parts]), parameters)
     return parameters
 
 
