@@ -11,6 +11,9 @@ from lodgeflow.llm.batches import Remembered, words_of
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Id that closes every document.
 END_ID = 0
+#: Words a task remembers, about 200 bytes each. Encoding a new word costs a
+#: hundred times as much as looking one up.
+REMEMBERED_WORDS = 1_200_000
 
 
 @cache
@@ -29,7 +32,7 @@ def word_encoder(vocabulary_path: str) -> Remembered:
         ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
         return b"".join(i.to_bytes(4, "little") for i in ids)
 
-    return Remembered(encode)
+    return Remembered(encode, REMEMBERED_WORDS)
 
 
 def encode_document(text: bytes, encoder: Remembered) -> bytes:
