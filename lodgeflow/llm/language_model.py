@@ -157,13 +157,13 @@ def training_windows(documents: DataFrame, vocabulary) -> DataFrame:
         for batch in batches:
             rounds, windows = [], []
             for text in utf8(batch.column("text")):
-                units = coder.units[coder.numbers(tokens_of(text))]
-                seed = zlib.crc32(text)
-                for number, at in enumerate(range(0, len(units), WINDOW)):
+                tokens, seed = tokens_of(text), zlib.crc32(text)
+                for number, at in enumerate(range(0, len(tokens), WINDOW)):
                     chosen = zlib.crc32(number.to_bytes(8, "little"), seed)
                     if chosen % WINDOW_SHARE == 0:
+                        units = coder.units[coder.numbers(tokens[at : at + WINDOW])]
                         window = np.full(WINDOW, -1, np.int32)
-                        window[: len(units) - at] = units[at : at + WINDOW]
+                        window[: len(units)] = units
                         rounds.append(chosen // WINDOW_SHARE % ROUNDS)
                         windows.append(window.tobytes())
             yield pa.RecordBatch.from_arrays(
