@@ -196,10 +196,12 @@ def duplicate_groups(
     filled = signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
 
     # One text per distinct shingle set, named by its smallest document.
-    named = filled.groupBy("set_key").agg(F.min("doc_id").alias("text_id"))
+    # It is read back from storage below, so that Spark can split the joins of a
+    # set that very many documents share.
+    named = stored(filled.groupBy("set_key").agg(F.min("doc_id").alias("text_id")), "named")
     distinct = (
         filled.withColumnRenamed("doc_id", "text_id")
-        .join(named, ["set_key", "text_id"])
+        .join(named.select("text_id").distinct(), "text_id", "left_semi")
         .dropDuplicates(["text_id", "set_key"])
     )
 
