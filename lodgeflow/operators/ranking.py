@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.session import shared_dir
+
 
 def dense_rank_desc(df: DataFrame, column: str, rank_name: str, partitions: int | None = None) -> DataFrame:
     """``df`` with ``rank_name`` = dense rank of ``column``, highest first, NULLs last.
@@ -24,6 +26,10 @@ def dense_rank_desc(df: DataFrame, column: str, rank_name: str, partitions: int
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_id"),
     ).select("_v", "_part", (F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33) + 1).alias("_pos"))
+    # Range borders come from a sample that differs between runs, so the
+    # partitions are settled before both the counts and the ranks use them.
+    shared_dir(spark)
+    placed = placed.checkpoint()
     counts = sorted((r["_part"], r["n"]) for r in placed.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, total = [], 0
     for part, count in counts:

@@ -22,6 +22,7 @@ from lodgeflow.operators.components import connected_components
 from lodgeflow.operators.dedup import dedup_latest
 from lodgeflow.operators.joins import in_interval
 from lodgeflow.operators.scd2 import history_from_changes
+from lodgeflow.session import shared_dir
 from lodgeflow.sources.staging import Staging
 
 UTC = dt.timezone.utc
@@ -152,13 +153,18 @@ def superhost_transitions_by_quarter(spark: SparkSession, staging_dir: str) -> D
 def _versions_at(
     facts: DataFrame, history: DataFrame, fact_key: str, key: str, at, take: dict[str, str]
 ) -> DataFrame:
-    """Left join facts to the history version of ``key`` valid at ``at``."""
+    """Left join facts to the history version of ``key`` valid at ``at``.
+
+    The history is settled first. Both sides then meet in a shuffle of their
+    own, which adaptive execution can split where one key has very many facts.
+    """
+    shared_dir(history.sparkSession)
     h = history.select(
         F.col(key).alias("_h_key"),
         F.col("valid_from").alias("_h_from"),
         F.col("valid_to").alias("_h_to"),
         *[F.col(c).alias(n) for c, n in take.items()],
-    )
+    ).checkpoint()
     f = facts.withColumn("_h_at", at)
     cond = (f[fact_key] == h["_h_key"]) & in_interval(f["_h_at"], h["_h_from"], h["_h_to"])
     return f.join(h, cond, "left").drop("_h_key", "_h_from", "_h_to", "_h_at")

@@ -14,7 +14,7 @@ from lodgeflow import schemas
 from lodgeflow.operators.checks import interval_report, row_counts
 from lodgeflow.operators.dedup import dedup_latest
 from lodgeflow.plans import warehouse as wh
-from lodgeflow.plans.refresh import bronze_table, silver_table
+from lodgeflow.plans.refresh import ENTITIES, bronze_table, silver_table
 from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.store import LOG_SCHEMA
 
@@ -289,6 +289,14 @@ def _metric(name: str, kind: str = "bigint"):
 def staging_high_water_marks(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Per bronze run and table: the mark filtered on, rows visible and appended."""
     log = _log(spark, staging_dir).where((F.col("step") == "bronze") & F.col("table_name").isNotNull())
+    # One pass over each table's landing times counts what every run could see.
+    runs = [r["run_at"] for r in log.select("run_at").distinct().collect()]
+    staging = Staging(spark, staging_dir)
+    seen = []
+    for name in (e.name for e in ENTITIES):
+        counts = staging.table(name).agg(*(F.count_if(F.col("landed_at") <= F.lit(r)) for r in runs)).first()
+        seen += [(f"bronze_{name}", r, n) for r, n in zip(runs, counts)]
+    log = log.join(spark.createDataFrame(seen, "table_name string, run_at timestamp, visible_rows long"), ["table_name", "run_at"])
     mark = F.coalesce(
         F.to_timestamp(F.get_json_object("metrics_json", "$.high_water_mark")),
         F.lit(EMPTY_MARK).cast("timestamp"),
@@ -297,7 +305,7 @@ def staging_high_water_marks(spark: SparkSession, staging_dir: str) -> DataFrame
         F.regexp_replace("table_name", "^bronze_", "").alias("table_name"),
         F.col("run_at"),
         mark.alias("high_water_mark"),
-        _metric("visible_rows").alias("visible_rows"),
+        "visible_rows",
         _metric("appended_rows").alias("appended_rows"),
     )
 

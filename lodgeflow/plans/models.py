@@ -10,7 +10,7 @@ logistic regression, so nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lodgeflow import functions as lf
 from lodgeflow.functions.text import CANCELLED_STATUSES
 from lodgeflow.plans.changelog import _versions_at, current_bookings, listing_history
+from lodgeflow.session import new_workspace
 
 OPEN_STATUSES = ("PENDING", "CONFIRMED", "CHECKED_IN")
 STAYED_STATUSES = ("COMPLETED", "CHECKED_OUT")
@@ -69,8 +70,10 @@ def booking_cancellation_propensity(spark: SparkSession, staging_dir: str) -> Da
     """Open bookings with the model's probability that they end cancelled."""
     features = booking_features(spark, staging_dir)
     known = features.where(F.col("label").isNotNull())
-    fitted = propensity_pipeline().fit(known)
-    scored = fitted.transform(features.where("is_open"))
+    # The stored model carries no training summary, which would hold on to the session.
+    path = new_workspace(spark, "cancellation-model")
+    propensity_pipeline().fit(known).save(path)
+    scored = PipelineModel.load(path).transform(features.where("is_open"))
     return scored.select(
         "booking_id",
         F.col("status").alias("current_status"),

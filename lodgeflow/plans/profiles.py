@@ -7,6 +7,8 @@ landing delays, orphans, watermarks, heavy keys.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,9 @@ from lodgeflow.operators.increments import get_watermark, watermarks
 from lodgeflow.plans.changelog import current_bookings
 from lodgeflow.sources.staging import Staging
 
+#: Items a frequent-items sketch tracks; counts are then off by less than 0.1% of all rows.
+HEAVY_HITTER_ITEMS = 10_000
+
 TABLE_KEYS = (("bookings", "booking_id"), ("hosts", "host_id"), ("listings", "listing_id"))
 
 
@@ -168,7 +173,7 @@ def top_listings_by_booking_rows(spark: SparkSession, staging_dir: str, top: int
     """
     b = Staging(spark, staging_dir).bookings.select("listing_id")
     counts = b.groupBy("listing_id").agg(F.count(F.lit(1)).alias("row_count"))
-    total = counts.agg(F.sum("row_count")).first()[0] or 0
+    total = b.count()
     best = counts.where(F.col("listing_id").isNotNull()).orderBy(
         F.col("row_count").desc(), F.col("listing_id").asc()
     ).limit(top)
@@ -182,17 +187,20 @@ def top_listings_by_booking_rows(spark: SparkSession, staging_dir: str, top: int
 
 
 def approx_heavy_hitter_listings(spark: SparkSession, staging_dir: str, share: float = 0.01) -> DataFrame:
-    """Listings named by at least ``share`` of all bookings rows.
+    """Listings named by at least ``share`` of all bookings rows, from one pass.
 
-    Counting per listing with map-side partial aggregation is already one
-    pass over the rows; exact counts are well inside any approximation
-    error a heavy-hitter report tolerates. NULL listings never qualify.
+    A frequent-items sketch of fixed size keeps the candidates, merged over
+    all tasks, beside the plain row count. NULL listings never qualify.
     """
-    b = Staging(spark, staging_dir).bookings.select("listing_id")
-    counts = b.groupBy("listing_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = counts.agg(F.sum("est_rows")).first()[0] or 0
-    return counts.where(F.col("listing_id").isNotNull() & (F.col("est_rows") >= F.lit(share * total))).select(
-        "listing_id", F.col("est_rows").cast("bigint")
+    most = math.ceil(1 / share) + 1
+    found = Staging(spark, staging_dir).bookings.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(listing_id, {most}, {HEAVY_HITTER_ITEMS}) FILTER (WHERE listing_id IS NOT NULL)").alias("top"),
+    )
+    return (
+        found.select("total", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= share * F.col("total"))
+        .select(F.col("t.item").alias("listing_id"), F.col("t.count").alias("est_rows"))
     )
 
 

@@ -18,7 +18,9 @@ written; the later layers commit together at the end of the run, with the
 run's completion marker. If a run stops part-way, the next run (with a later
 clock) skips the layers the unfinished run committed and resumes at the first
 one it did not; uncommitted versions are simply never read.
-Load metrics (rows seen, appended, inserted, updated) are gathered with
+A table whose source did not change since it was built is logged again with
+the files it has; only the control table and the two lookups are always
+written. Load metrics (rows appended, inserted, updated) are gathered with
 ``DataFrame.observe`` while the tables are written, so they cost no extra
 pass over the data.
 """
@@ -32,7 +34,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -168,28 +169,13 @@ class Refresh:
     def _bronze_mark(self, entity: schemas.Entity):
         """Largest ``created_at`` in bronze; 1900-01-01 if it has no rows; None if it does not exist.
 
-        Kept in the load log, so no run rescans bronze for it. Only when the
-        log may lag the data (the last run died before logging bronze) is it
-        recomputed from bronze itself.
+        It is kept in the load log, so no run rescans bronze for it.
         """
-        table = bronze_table(entity)
-        entry = self.store.current(table)
-        runs = self.store.runs()
-        last_steps = self.store.steps_of(runs[-1]) if runs else []
-        trusted = not runs or "complete" in last_steps or "bronze" in last_steps
-        if entry is not None and trusted:
-            mark = _from_iso(entry.metrics.get("next_mark"))
-            return EMPTY_TABLE_MARK if mark is None else mark
-        if trusted:
-            return None
-        try:
-            df = self.store.read(table) if entry is not None else self.spark.read.parquet(
-                f"{self.store.root}/{table}"
-            )
-        except AnalysisException:
+        entry = self.store.current(bronze_table(entity))
+        if entry is None:
             return None
-        found = _utc(df.agg(F.max("created_at")).first()[0])
-        return EMPTY_TABLE_MARK if found is None else found
+        mark = _from_iso(entry.metrics.get("next_mark"))
+        return EMPTY_TABLE_MARK if mark is None else mark
 
     def _bronze(self, run_at, visible_until, report: RunReport) -> None:
         staged = concurrently([lambda e=e: self._bronze_one(e, run_at, visible_until) for e in self.entities])
@@ -199,22 +185,16 @@ class Refresh:
 
     def _bronze_one(self, entity: schemas.Entity, run_at, visible_until):
         mark = self._bronze_mark(entity)
-        visible = self.staging.visible(entity.name, visible_until)
-        seen_exprs = [F.count(F.lit(1)).alias("rows")]
-        seen = Observation(f"visible_{entity.name}_{uuid.uuid4().hex[:8]}")
-        rows = layers.bronze_rows(visible, entity, mark, run_at)
-        kept_exprs = [F.count(F.lit(1)).alias("rows"), F.max("created_at").alias("max_created_at")]
+        rows = layers.bronze_rows(self.staging.visible(entity.name, visible_until), entity, mark, run_at)
         kept = Observation(f"appended_{entity.name}_{uuid.uuid4().hex[:8]}")
-        observed = layers.bronze_rows(visible.observe(seen, *seen_exprs), entity, mark, run_at)
-        p = self.store.append(observed.observe(kept, *kept_exprs), bronze_table(entity), ("_bronze_load_date",))
-        appended = observed_metrics(kept, rows, kept_exprs)
-        top = _utc(appended["max_created_at"])
+        observed = rows.observe(kept, F.count(F.lit(1)).alias("rows"), F.max("created_at").alias("max_created_at"))
+        p = self.store.append(observed, bronze_table(entity), run_at, ("_bronze_load_date",))
+        top = _utc(kept.get["max_created_at"])
         next_mark = mark if top is None else (top if mark is None else max(mark, top))
         metrics = {
             "high_water_mark": _iso(mark),
             "next_mark": _iso(next_mark),
-            "visible_rows": observed_metrics(seen, visible, seen_exprs)["rows"],
-            "appended_rows": appended["rows"],
+            "appended_rows": kept.get["rows"],
         }
         return replace(p, metrics=metrics)
 
@@ -248,31 +228,34 @@ class Refresh:
         mark = _from_iso(previous.metrics.get("silver_mark")) if previous else None
         bronze = self.store.read(bronze_table(entity))
         increment = layers.silver_increment(bronze, mark)
-        inc_exprs = [F.count(F.lit(1)).alias("rows")]
-        inc = Observation(f"increment_{entity.name}_{uuid.uuid4().hex[:8]}")
-
-        def merged_from(inc_df):
-            rows = layers.silver_rows(layers.silver_dedup(inc_df, entity), entity, run_at)
-            return layers.silver_upsert(self.store.read(table), rows, entity, with_action=True)
-
-        act_exprs = [
+        empty = increment.isEmpty()
+        if empty:
+            counts = dict.fromkeys(("increment_rows", "deduplicated_rows", "inserted_rows", "updated_rows"), 0)
+            metrics = {**counts, "rows": previous.metrics["rows"] if previous else 0, "silver_mark": _iso(mark)}
+            if previous:
+                return self.store.again(previous, metrics)
+        seen = Observation(f"increment_{entity.name}_{uuid.uuid4().hex[:8]}")
+        counted = increment.observe(seen, F.count(F.lit(1)).alias("rows"))
+        rows = layers.silver_rows(layers.silver_dedup(counted, entity), entity, run_at)
+        done = Observation(f"merge_{entity.name}_{uuid.uuid4().hex[:8]}")
+        merged = layers.silver_upsert(self.store.read(table), rows, entity, with_action=True).observe(
+            done,
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col(ACTION) == "insert").alias("inserted"),
             F.count_if(F.col(ACTION) == "update").alias("updated"),
-        ]
-        act = Observation(f"merge_{entity.name}_{uuid.uuid4().hex[:8]}")
-        merged = merged_from(increment.observe(inc, *inc_exprs)).observe(act, *act_exprs)
+        )
         p = self.store.write_version(merged.drop(ACTION), table, run_at, SILVER_PARTITIONS)
-        m = observed_metrics(act, merged_from(increment), act_exprs)
-        deduplicated = m["inserted"] + m["updated"]
-        metrics = {
-            "increment_rows": observed_metrics(inc, increment, inc_exprs)["rows"],
-            "deduplicated_rows": deduplicated,
-            "inserted_rows": m["inserted"],
-            "updated_rows": m["updated"],
-            "rows": m["rows"],
-            "silver_mark": _iso(run_at if deduplicated else mark),
-        }
+        if not empty:
+            m = done.get
+            deduplicated = m["inserted"] + m["updated"]
+            metrics = {
+                "increment_rows": seen.get["rows"],
+                "deduplicated_rows": deduplicated,
+                "inserted_rows": m["inserted"],
+                "updated_rows": m["updated"],
+                "rows": m["rows"],
+                "silver_mark": _iso(run_at if deduplicated else mark),
+            }
         return replace(p, metrics=metrics)
 
     def key_checks(self) -> DataFrame:
@@ -336,10 +319,24 @@ class Refresh:
 
     def _snapshot(self, entity: schemas.Entity, run_at) -> None:
         table = snapshot_table(entity)
+        if self._unchanged(table, silver_table(entity), "snapshot"):
+            return
         history = layers.snapshot(
             self.store.read(table), self.store.read(silver_table(entity)), entity, run_at
         )
-        self.store.stage(self.store.write_version(history, table, run_at), "snapshot")
+        self._stage_built(self.store.write_version(history, table, run_at), silver_table(entity), "snapshot")
+
+    def _unchanged(self, table: str, source: str, step: str) -> bool:
+        """Whether ``table`` was built from the current version of ``source``; if so it is logged again as it is."""
+        built = self.store.current(table)
+        if built is None or built.metrics.get("source") != self.store.current(source).location:
+            return False
+        self.store.stage(self.store.again(built), step)
+        return True
+
+    def _stage_built(self, written, source: str, step: str) -> None:
+        """Stage a new version together with the version of ``source`` it was built from."""
+        self.store.stage(replace(written, metrics={"source": self.store.current(source).location}), step)
 
     def _dim_date(self, run_at):
         def work():
@@ -362,13 +359,18 @@ class Refresh:
         return get_watermark(self.store.read("control_table"), wf_name)
 
     def _dimension(self, entity: schemas.Entity, wf_name: str, mark, run_at, partition_by=()) -> None:
+        if self._unchanged(wf_name, snapshot_table(entity), wf_name):
+            return
         rows = layers.dimension_rows(
             self.store.read(snapshot_table(entity)), entity, mark, as_written=self.as_written_dims
         )
         dim = layers.dimension_upsert(self.store.read(wf_name), rows, entity)
-        self.store.stage(self.store.write_version(dim, wf_name, run_at, partition_by), wf_name)
+        written = self.store.write_version(dim, wf_name, run_at, partition_by)
+        self._stage_built(written, snapshot_table(entity), wf_name)
 
     def _fct_bookings(self, mark, run_at) -> None:
+        if self._unchanged("fct_bookings", silver_table(schemas.BOOKING), "fct_bookings"):
+            return
         silver = self.store.read(silver_table(schemas.BOOKING))
         if mark is not None:
             silver = silver.where(F.col("_silver_loaded_at") > F.lit(mark).cast("timestamp"))
@@ -381,7 +383,7 @@ class Refresh:
         )
         fact = layers.fact_upsert(self.store.read("fct_bookings"), rows)
         written = self.store.write_version(fact, "fct_bookings", run_at, self.fact_partitions)
-        self.store.stage(written, "fct_bookings")
+        self._stage_built(written, silver_table(schemas.BOOKING), "fct_bookings")
 
 
 def concurrently(tasks: list) -> list:
@@ -398,18 +400,6 @@ def concurrently(tasks: list) -> list:
         return [f.result() for f in futures]
 
 
-def observed_metrics(observation: Observation, df: DataFrame, exprs) -> dict:
-    """Metrics an observation gathered during a write.
-
-    Spark reports nothing for an observed plan that produced no rows; in that
-    case (only) the same aggregates are computed directly.
-    """
-    try:
-        return observation.get
-    except Exception:
-        return df.agg(*exprs).first().asDict()
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators.ranking import dense_rank_desc
 from lodgeflow.plans import warehouse as wh
-from lodgeflow.plans.layers import CALENDAR_END, CALENDAR_START
+from lodgeflow.session import shared_dir
 
 
 def star(spark: SparkSession, staging_dir: str) -> DataFrame:
@@ -124,7 +124,8 @@ def host_revenue_ranking(spark: SparkSession, staging_dir: str) -> DataFrame:
     per_host = s.groupBy(F.col("h_host_id").alias("host_id")).agg(
         F.count(F.lit(1)).alias("bookings"), _sum_money("total_revenue").alias("revenue")
     )
-    ranked = dense_rank_desc(per_host, "revenue", "revenue_rank")
+    shared_dir(spark)
+    ranked = dense_rank_desc(per_host.checkpoint(), "revenue", "revenue_rank")
     return ranked.select("host_id", "bookings", "revenue", "revenue_rank")
 
 
@@ -139,8 +140,11 @@ def host_tenure_cohorts(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 
 def monthly_revenue_and_nights(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Bookings, completed bookings, nights and revenue per stay month."""
-    s = star(spark, staging_dir).where(F.col("full_date").isNotNull())
+    """Bookings, completed bookings, nights and revenue per stay month.
+
+    Bookings without a known stay date form a group of their own, with NULLs.
+    """
+    s = star(spark, staging_dir)
     return s.groupBy("year", "month_number").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.count_if(F.col("is_completed")).alias("completed_bookings"),
@@ -155,10 +159,9 @@ def superhost_revenue_share(spark: SparkSession, staging_dir: str) -> DataFrame:
     per_group = s.groupBy("is_superhost").agg(
         F.count(F.lit(1)).alias("bookings"), _sum_money("total_revenue").alias("revenue")
     )
-    total = s.agg(F.sum("total_revenue")).first()[0]
-    share = (
-        F.col("revenue").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
-    )
+    # At most three group rows are left to sum.
+    total = F.sum("revenue").over(Window.partitionBy(F.lit(1))).cast("double")
+    share = F.try_divide(F.col("revenue").cast("double"), total)
     return per_group.select("is_superhost", "bookings", "revenue", share.alias("revenue_share"))
 
 
@@ -186,7 +189,3 @@ def weekend_vs_weekday_bookings(spark: SparkSession, staging_dir: str) -> DataFr
         F.sum("nights_booked").cast("bigint").alias("nights"),
         F.avg(F.col("total_revenue").cast("double")).alias("avg_total_revenue"),
     )
-
-
-def calendar_bounds() -> tuple:
-    return CALENDAR_START, CALENDAR_END

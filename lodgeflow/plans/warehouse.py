@@ -11,7 +11,6 @@ rebuilding them per report.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +90,17 @@ def build(
     return store
 
 
+def staging_state(spark: SparkSession, staging_dir: str) -> tuple:
+    """Files of the staging tables with their sizes and times, to notice new rows."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    state = []
+    for entity in ENTITIES:
+        path = hadoop.Path(f"{staging_dir.rstrip('/')}/{entity.name}.parquet")
+        for file in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path):
+            state.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(state))
+
+
 def warehouse(spark: SparkSession, staging_dir: str, variant: str = "quarterly") -> TableStore:
     """The warehouse built by a named variant of the schedule, reused per application.
 
@@ -119,7 +129,7 @@ def warehouse(spark: SparkSession, staging_dir: str, variant: str = "quarterly")
     }[variant]
     if variant in ("restart", "rerun"):
         options["start_from"] = warehouse(spark, staging_dir, "quarterly")
-    key = (spark.sparkContext.applicationId, os.path.abspath(staging_dir), variant)
+    key = (spark.sparkContext.applicationId, staging_dir.rstrip("/"), staging_state(spark, staging_dir), variant)
     with _lock:
         store = _built.get(key)
     if store is None:

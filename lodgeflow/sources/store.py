@@ -5,7 +5,8 @@ keeps tables copy-on-write:
 
 * an upserted table is written whole to a new folder ``<table>/<stamp>-<id>``
   and becomes current only when the load log records it;
-* an append-only table (bronze) grows in one folder, partitioned by load date;
+* an append-only table (bronze) gets one folder per load, partitioned by load
+  date; only folders that the load log records belong to the table;
 * the load log ``_load_log`` is itself an append-only parquet table with one
   row per committed table version, in commit order.
 
@@ -25,7 +26,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType(
@@ -67,10 +67,8 @@ class Pending:
     step: str = ""
 
 
-# Steps whose tables are append-only (one folder, rows stamped with their load clock).
+# Steps whose tables are append-only: one folder per load.
 APPEND_STEPS = ("bronze",)
-LOAD_CLOCK = "_bronze_loaded_at"
-LOAD_DATE = "_bronze_load_date"
 
 
 def _stamp(run_at: dt.datetime) -> str:
@@ -185,27 +183,22 @@ class TableStore:
         return df.select(*schema.fieldNames())
 
     def _read_appended(self, table_name: str, schema: T.StructType) -> DataFrame:
-        """An append-only table: its folders, each up to the last load logged for it.
+        """An append-only table: the folders of all its logged loads.
 
-        A store forked from another keeps reading the parent's folder for the
-        loads before the fork (rows stamped later are not its own) and appends
-        to a folder of its own.
+        Folders of one store share a base path, below which the load and the
+        load date are partitions; a forked store has loads below two.
         """
-        last: dict[str, dt.datetime] = {}
-        for e in list(self.entries) + list(self.staged):
-            if e.table_name == table_name:
-                run = getattr(e, "run_at", None)
-                last[e.location] = max(last.get(e.location, run), run) if run else last.get(e.location)
-        parts = []
-        for location, run in last.items():
-            df = self.spark.read.schema(schema).parquet(location)
-            if run is not None and location != f"{self.root}/{table_name}":
-                stamp = F.lit(run).cast("timestamp")
-                df = df.where((F.col(LOAD_DATE) <= F.to_date(stamp)) & (F.col(LOAD_CLOCK) <= stamp))
-            parts.append(df.select(*schema.fieldNames()))
+        bases: dict[str, list[str]] = {}
+        for entry in [*self.entries, *self.staged]:
+            if entry.table_name == table_name:
+                bases.setdefault(entry.location.rpartition("/")[0], []).append(entry.location)
+        parts = [
+            self.spark.read.schema(schema).option("basePath", base).parquet(*folders).select(*schema.fieldNames())
+            for base, folders in bases.items()
+        ]
         out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        for part in parts[1:]:
+            out = out.unionByName(part)
         return out
 
     def fork(self, root: str, upto: dt.datetime) -> TableStore:
@@ -242,17 +235,13 @@ class TableStore:
         return Pending(table_name, location, df.schema, dict(metrics or {}))
 
     def append(
-        self,
-        df: DataFrame,
-        table_name: str,
-        partition_by: tuple[str, ...] = (),
-        metrics: dict | None = None,
+        self, df: DataFrame, table_name: str, run_at: dt.datetime, partition_by: tuple[str, ...] = ()
     ) -> Pending:
-        """Append ``df`` to the table's single folder (append-only tables)."""
-        location = f"{self.root}/{table_name}"
-        writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = writer_df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
-        return Pending(table_name, location, df.schema, dict(metrics or {}))
+        """Write one load of an append-only table to its own folder; it counts once committed."""
+        location = f"{self.root}/{table_name}/load={_stamp(run_at)}-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(*partition_by).parquet(location)
+        return Pending(table_name, location, df.schema, {})
+
+    def again(self, entry: LogEntry | Pending, metrics: dict | None = None) -> Pending:
+        """The same stored version once more, for a run that changes nothing in it."""
+        return Pending(entry.table_name, entry.location, entry.schema, dict(entry.metrics if metrics is None else metrics))
