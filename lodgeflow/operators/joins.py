@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,8 +80,3 @@ def lookup_with_default(
     return joined.withColumn(name, F.coalesce(F.col("_lk_value"), F.lit(default))).drop(
         "_lk_on", "_lk_value"
     )
-
-
-def semi_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], anti: bool = False):
-    """Rows of ``left`` whose keys do (or, with ``anti``, do not) occur in ``right``."""
-    return left.join(right.select(*keys).distinct(), list(keys), "left_anti" if anti else "left_semi")

@@ -76,6 +76,31 @@ def booking_revenue_measures(spark: SparkSession, staging_dir: str) -> DataFrame
     )
 
 
+def listing_occupancy_by_month(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Nights sold, nights with guests and the most overlapping stays, per listing and month.
+
+    Cancelled stays do not count. Every night belongs to the month of its own
+    date. Counts per listing and date are summed within each task first, so a
+    listing with very many bookings stays cheap.
+    """
+    status = lf.normalise_status("booking_status")
+    stays = current_bookings(spark, staging_dir).where(
+        F.col("listing_id").isNotNull()
+        & F.col("booking_date").isNotNull()
+        & (F.col("nights_booked") > 0)
+        & ~F.coalesce(status.isin(*CANCELLED_STATUSES), F.lit(False))
+    )
+    last_night = F.date_add("booking_date", F.col("nights_booked") - 1)
+    nights = stays.select("listing_id", F.explode(F.sequence("booking_date", last_night)).alias("night"))
+    taken = nights.groupBy("listing_id", "night").agg(F.count(F.lit(1)).alias("stays"))
+    return taken.groupBy("listing_id", F.year("night").alias("year"), F.month("night").alias("month")).agg(
+        F.sum("stays").alias("booked_nights"),
+        F.count(F.lit(1)).alias("occupied_nights"),
+        F.max("stays").alias("peak_stays"),
+        (F.count(F.lit(1)) / F.dayofmonth(F.last_day(F.min("night")))).alias("occupancy"),
+    )
+
+
 # -- histories -----------------------------------------------------------------
 def host_history(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Type-2 host history from the change log, validity from ``created_at``."""

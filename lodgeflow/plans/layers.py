@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lodgeflow import functions as lf
 from lodgeflow import schemas
 from lodgeflow.operators.dedup import dedup_latest
+from lodgeflow.operators.increments import filter_high_water_mark
 from lodgeflow.operators.joins import current_version_join, lookup_with_default, point_in_time_join
 from lodgeflow.operators.merge import merge_upsert
 from lodgeflow.operators.scd2 import scd2_check, scd2_dimension
@@ -55,7 +56,7 @@ def bronze_rows(visible: DataFrame, entity: schemas.Entity, mark, run_at: dt.dat
     """
     rows = visible.select(*entity.columns)
     if mark is not None:
-        rows = rows.where(F.col("created_at") > F.lit(mark))
+        rows = filter_high_water_mark(rows, "created_at", mark)
     return add_ingest_metadata(rows, run_at)
 
 
@@ -123,16 +124,17 @@ def snapshot(history: DataFrame | None, silver: DataFrame, entity: schemas.Entit
 def dim_date(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
     """Calendar dimension, one row per day in ``[start, end)``."""
     d = F.col("date_day")
+    parts = lf.date_parts(d)
     return date_spine(spark, start, end).select(
         lf.date_key(d).alias("date_key"),
         d.alias("full_date"),
         lf.day_of_week(d).alias("day_of_week"),
         lf.day_name(d).alias("day_name"),
-        F.dayofmonth(d).alias("day_of_month"),
-        F.month(d).alias("month_number"),
+        parts["day"].alias("day_of_month"),
+        parts["month"].alias("month_number"),
         lf.month_name(d).alias("month_name"),
-        F.quarter(d).alias("quarter"),
-        F.year(d).alias("year"),
+        parts["quarter"].alias("quarter"),
+        parts["year"].alias("year"),
         lf.week_of_year(d).alias("week_of_year"),
         lf.is_weekend(d).alias("is_weekend"),
         lf.fiscal_year(d).alias("fiscal_year"),

@@ -189,3 +189,23 @@ def weekend_vs_weekday_bookings(spark: SparkSession, staging_dir: str) -> DataFr
         F.sum("nights_booked").cast("bigint").alias("nights"),
         F.avg(F.col("total_revenue").cast("double")).alias("avg_total_revenue"),
     )
+
+
+def revenue_pickup_by_refresh(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Revenue on the books per stay month after each run, and what the run added to it.
+
+    Every run's version of the fact is still stored, so each is summed as it
+    stood then. Bookings without a stay date form a month of their own.
+    """
+    store = wh.warehouse(spark, staging_dir)
+    months = None
+    for entry in store.history("fct_bookings"):
+        one = (
+            store.read_entry(entry)
+            .groupBy(F.floor(F.col("booking_date_key") / 100).cast("int").alias("stay_month"))
+            .agg(F.count(F.lit(1)).alias("bookings"), F.coalesce(_sum_money("total_revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue"))
+            .select(F.lit(entry.run_at).cast("timestamp").alias("run_at"), "*")
+        )
+        months = one if months is None else months.unionByName(one)
+    before = F.lag("revenue", 1).over(Window.partitionBy("stay_month").orderBy("run_at"))
+    return months.withColumn("pickup", (F.col("revenue") - F.coalesce(before, F.lit(0))).cast("decimal(24,2)"))

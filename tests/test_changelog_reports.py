@@ -121,6 +121,11 @@ def test_country_months_join_spellings(report):
     assert {r[1:] for r in found} == {(2024, 3, 2), (2023, 12, 1)} and len(found) == 2
 
 
+def test_occupancy_puts_each_night_in_its_own_month(report):
+    # The cancelled stay of listing 10 and the stay without a date do not count.
+    assert report(changelog.listing_occupancy_by_month, "*") == {(10, 2024, 3, 2, 2, 1, 2 / 31), (12, 2023, 12, 1, 1, 1, 1 / 31)}
+
+
 def test_heavy_hitters_and_distinct_listings(report):
     assert report(profiles.approx_heavy_hitter_listings, "listing_id", "est_rows") == {(10, 3), (12, 1), (99, 1)}
     assert report(profiles.approx_distinct_listings_booked_by_month, "year", "month", "approx_listings") == {

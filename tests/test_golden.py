@@ -14,6 +14,7 @@ import pytest
 
 from lodgeflow import schemas
 from lodgeflow.functions.keys import NULL_PART
+from lodgeflow.plans import star
 from lodgeflow.plans.refresh import Refresh
 from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.store import TableStore
@@ -104,6 +105,14 @@ def test_row_counts(store):
         assert store.read(t).where("is_current").count() == 2
 
 
+def test_pickups_add_up_to_the_revenue_on_the_books(spark, store, monkeypatch):
+    monkeypatch.setattr(star.wh, "warehouse", lambda *_: store)
+    found = {(r.run_at.month, r.stay_month): r[2:] for r in star.revenue_pickup_by_refresh(spark, "unused").collect()}
+    assert found[1, 202401] == (3, D("345.00"), D("345.00"))
+    assert found[2, 202401] == (3, D("345.00"), D("0.00"))
+    assert found[2, 202402] == (2, D("82.01"), D("82.01"))
+
+
 def test_count_check_reports_the_dropped_host(store):
     failures = store.reports[1].check_failures
     counts = [(f["table_name"], f["source_count"], f["bronze_count"], f["failures"]) for f in failures

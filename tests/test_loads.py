@@ -9,9 +9,11 @@ import pytest
 
 from lodgeflow import schemas
 from lodgeflow.operators.components import connected_components
+from lodgeflow.operators.increments import max_or_default
 from lodgeflow.operators.ranking import dense_rank_desc
 from lodgeflow.plans import layers
 from lodgeflow.plans.refresh import BRONZE_AND_SILVER, Refresh
+from lodgeflow.sources.seeds import load_seed
 from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.store import TableStore
 
@@ -67,6 +69,21 @@ def test_the_mark_reaches_the_scan(spark, data_dir):
     assert "GreaterThan(created_at" in plan and "LessThanOrEqual(landed_at" in plan
 
 
+def test_seed_reader_rejects_misfits(spark, tmp_path):
+    good, bad = tmp_path / "good.csv", tmp_path / "bad.csv"
+    good.write_text("code,active\n1,true\n2,\n")
+    bad.write_text("code,active\nx,true\n")
+    schema = "code int, active boolean"
+    assert [tuple(r) for r in load_seed(spark, str(good), schema).collect()] == [(1, True), (2, None)]
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        load_seed(spark, str(bad), schema).collect()
+
+
+def test_largest_value_or_default(spark):
+    assert max_or_default(spark.range(5), "id", -1) == 4
+    assert max_or_default(spark.range(0), "id", -1) == max_or_default(None, "id", -1) == -1
+
+
 def test_ranks_have_no_gaps_at_size(spark):
     n = 250_000
     values = spark.range(n).selectExpr("xxhash64(id) AS v")
