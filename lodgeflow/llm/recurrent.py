@@ -100,6 +100,13 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
+def log_share(logits: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The log softmax at one column of each row; ``logits`` serve as scratch space."""
+    logits -= logits.max(axis=1, keepdims=True)
+    chosen = logits[np.arange(len(column)), column]
+    return chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
 def by_class(layout: Layout, classes: np.ndarray):
     """``(class, positions)`` of the softmax classes with more than one word."""
     order = np.argsort(classes.astype(np.int16), kind="stable")
@@ -112,11 +119,11 @@ def by_class(layout: Layout, classes: np.ndarray):
 def log_probabilities(p: dict, layout: Layout, states: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Natural log probability of each word; of its class alone for spelling classes."""
     classes = layout.classes(words)
-    found = log_softmax(states @ p["class_weights"] + p["class_bias"])[np.arange(len(words)), classes]
+    found = log_share(states @ p["class_weights"] + p["class_bias"], classes)
     for c, at in by_class(layout, classes):
         own = slice(layout.first[c], layout.first[c + 1])
-        inner = log_softmax(states[at] @ p["word_weights"][own].T + p["word_bias"][own])
-        found[at] += inner[np.arange(len(at)), words[at] - layout.first[c]]
+        logits = states[at] @ p["word_weights"][own].T + p["word_bias"][own]
+        found[at] += log_share(logits, words[at] - layout.first[c])
     return found
 
 
