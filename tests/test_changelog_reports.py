@@ -82,7 +82,7 @@ def test_host_through_the_current_owner(report):
     found = report(
         changelog.booking_host_via_current_owner,
         "booking_id", "current_host_id", "host_id_at_booking", F.col("host_valid_from").isNotNull(), "ownership_changed",
-    )
+    )
     assert found == {
         (100, 2, 2, True, False),
         (101, 2, 2, True, False),
