@@ -1,8 +1,8 @@
 """Log-likelihood of whole documents under a recurrent language model trained on the corpus.
 
 Word counts over all training texts give the vocabulary, the output classes and
-the shares of rare words. The network learns from windows of every training
-text, on many tasks at once, with the parameters averaged after each round.
+the shares of rare words. The network learns from every window of every
+training text, on many tasks at once, with the parameters averaged after each round.
 """
 
 from __future__ import annotations
@@ -34,12 +34,11 @@ SPELLING_CLASSES = 64
 #: At most this many frequent words have their counts in every task. Those of
 #: rarer ones are joined.
 KNOWN_WORDS = 200_000
-#: Every training text gives one in this many of its windows to the network.
-WINDOW_SHARE = 16
 WINDOW = 64
 ROUNDS = 3
-#: Windows per trainer and round; more data means more trainers.
-TRAINER_WINDOWS = 8192
+#: Windows per trainer and round; more data means more trainers. Each sends all
+#: its parameters to be averaged, which should stay small next to its windows.
+TRAINER_WINDOWS = 32768
 MINIBATCH = 64
 #: Parameters are averaged in parts of this many, each by a task of its own.
 AVERAGED_TOGETHER = 8192
@@ -150,22 +149,19 @@ class Coder(dict):
 
 
 def training_windows(documents: DataFrame, vocabulary) -> DataFrame:
-    """``(round, units)``: a fixed share of the windows of every text, dealt over the rounds."""
+    """``(round, units)``: all windows of every text, dealt in turn over the rounds."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Coder(vocabulary.value)
+        coder, dealt = Coder(vocabulary.value), 0
         for batch in batches:
-            rounds, windows = [], []
+            windows = []
             for text in utf8(batch.column("text")):
-                tokens, seed = tokens_of(text), zlib.crc32(text)
-                for number, at in enumerate(range(0, len(tokens), WINDOW)):
-                    chosen = zlib.crc32(number.to_bytes(8, "little"), seed)
-                    if chosen % WINDOW_SHARE == 0:
-                        units = coder.units[coder.numbers(tokens[at : at + WINDOW])]
-                        window = np.full(WINDOW, -1, np.int32)
-                        window[: len(units)] = units
-                        rounds.append(chosen // WINDOW_SHARE % ROUNDS)
-                        windows.append(window.tobytes())
+                units = coder.units[coder.numbers(tokens_of(text))]
+                own = np.full((math.ceil(len(units) / WINDOW), WINDOW), -1, np.int16)
+                own.ravel()[: len(units)] = units
+                windows += [window.tobytes() for window in own]
+            rounds = (dealt + np.arange(len(windows))) % ROUNDS
+            dealt += len(windows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rounds, pa.int32()), pa.array(windows, pa.binary())], names=["round", "units"]
             )
@@ -185,7 +181,7 @@ def train(windows: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             trainer, seen = recurrent.Trainer(start.value, layout), 0
             for batch in batches:
-                lanes = np.frombuffer(b"".join(batch.column("units").to_pylist()), np.int32).reshape(-1, WINDOW)
+                lanes = np.frombuffer(b"".join(batch.column("units").to_pylist()), np.int16).reshape(-1, WINDOW)
                 for at in range(0, len(lanes), MINIBATCH):
                     trainer.learn(lanes[at : at + MINIBATCH])
                 seen += len(lanes)
@@ -206,7 +202,8 @@ def train(windows: DataFrame, vocabulary: Vocabulary) -> dict[str, np.ndarray]:
         learned = map_batches(own, learn, "part int, weight double, learned array<float>")
         mean = Summarizer.mean(array_to_vector("learned"), F.col("weight")).alias("mean")
         parts = learned.groupBy("part").agg(mean).orderBy("part").collect()
-        parameters = recurrent.restore(np.concatenate([p["mean"].toArray() for p in parts]), parameters)
+        mean_of_all = np.concatenate([p["mean"].toArray() for p in parts]).astype(np.float32)
+        parameters = recurrent.restore(mean_of_all, parameters)
     return parameters
 
 

@@ -8,6 +8,7 @@ classes whose inner shares come from corpus counts, outside this module.
 from __future__ import annotations
 
 import heapq
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,9 +62,10 @@ def flatten(parameters: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def restore(vector: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The named parts of a flat vector, as views of it."""
     found, at = {}, 0
     for name, x in like.items():
-        found[name] = vector[at : at + x.size].reshape(x.shape).astype(np.float32)
+        found[name] = vector[at : at + x.size].reshape(x.shape)
         at += x.size
     return found
 
@@ -95,9 +97,12 @@ def run_states(p: dict, words: np.ndarray, state: np.ndarray, starts: np.ndarray
     return before, state
 
 
-def log_softmax(logits: np.ndarray) -> np.ndarray:
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """The softmax of each row, in place."""
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    np.exp(logits, out=logits)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
 
 
 def log_share(logits: np.ndarray, column: np.ndarray) -> np.ndarray:
@@ -127,42 +132,50 @@ def log_probabilities(p: dict, layout: Layout, states: np.ndarray, words: np.nda
     return found
 
 
-def gradients(p: dict, layout: Layout, words: np.ndarray, used: np.ndarray, state: np.ndarray):
-    """Gradient of the mean loss over one truncated stretch, and the state after it."""
+def gradients(p: dict, layout: Layout, words: np.ndarray, used: np.ndarray, state: np.ndarray, g: dict | None = None):
+    """Gradient of the mean loss over one truncated stretch, and the state after it.
+
+    ``g`` are zeros to write the gradient to.
+    """
     keep: list = []
     before, after = run_states(p, words, state, None, keep)
     steps, lanes = words.shape
     flat, target = before.reshape(-1, STATE), words.ravel()
     weight = (used.ravel() / max(1, used.sum())).astype(np.float32)
     classes = layout.classes(target)
-    g = {name: np.zeros_like(x) for name, x in p.items()}
+    g = g or {name: np.zeros_like(x) for name, x in p.items()}
 
-    error = np.exp(log_softmax(flat @ p["class_weights"] + p["class_bias"]))
+    error = softmax(flat @ p["class_weights"] + p["class_bias"])
     error[np.arange(len(target)), classes] -= 1
     error *= weight[:, None]
-    g["class_weights"], g["class_bias"] = flat.T @ error, error.sum(axis=0)
+    g["class_weights"][:], g["class_bias"][:] = flat.T @ error, error.sum(axis=0)
     to_states = error @ p["class_weights"].T
     for c, at in by_class(layout, classes):
         own = slice(layout.first[c], layout.first[c + 1])
-        error = np.exp(log_softmax(flat[at] @ p["word_weights"][own].T + p["word_bias"][own]))
+        states = flat[at]
+        error = softmax(states @ p["word_weights"][own].T + p["word_bias"][own])
         error[np.arange(len(at)), target[at] - layout.first[c]] -= 1
         error *= weight[at, None]
-        g["word_weights"][own], g["word_bias"][own] = error.T @ flat[at], error.sum(axis=0)
+        g["word_weights"][own], g["word_bias"][own] = error.T @ states, error.sum(axis=0)
         to_states[at] += error @ p["word_weights"][own]
 
     to_states = to_states.reshape(steps, lanes, STATE)
-    to_fed = np.empty((steps, lanes, 3 * STATE), np.float32)
-    later = np.zeros((lanes, STATE), np.float32)
+    to_fed, to_inner = (np.empty((steps, lanes, 3 * STATE), before.dtype) for _ in range(2))
+    later, back = np.zeros((lanes, STATE), np.float32), np.ascontiguousarray(p["recurrent"].T)
     for t in reversed(range(steps)):
         hold, reset, fresh, inner = keep[t]
-        to_fresh = later * (1 - hold) * (1 - fresh * fresh)
-        to_hold = later * (before[t] - fresh) * hold * (1 - hold)
-        to_reset = to_fresh * inner * reset * (1 - reset)
-        to_fed[t] = np.hstack([to_hold, to_reset, to_fresh])
-        to_inner = np.hstack([to_hold, to_reset, to_fresh * reset])
-        g["recurrent"] += before[t].T @ to_inner
-        later = later * hold + to_inner @ p["recurrent"].T + to_states[t]
-    np.add.at(g["input"], target, to_fed.reshape(-1, 3 * STATE))
+        to_hold = later * (1 - hold)
+        to_fresh = to_hold * (1 - fresh * fresh)
+        to_fed[t, :, :STATE] = to_hold * (before[t] - fresh) * hold
+        to_fed[t, :, STATE : 2 * STATE] = to_fresh * inner * reset * (1 - reset)
+        to_fed[t, :, 2 * STATE :] = to_fresh
+        to_inner[t] = to_fed[t]
+        to_inner[t, :, 2 * STATE :] *= reset
+        later = later * hold + to_inner[t] @ back + to_states[t]
+    g["recurrent"][:] = flat.T @ to_inner.reshape(-1, 3 * STATE)
+    order = np.argsort(target, kind="stable")
+    first = np.flatnonzero(np.diff(target[order], prepend=-1))
+    g["input"][target[order[first]]] = np.add.reduceat(to_fed.reshape(-1, 3 * STATE)[order], first)
     return g, after
 
 
@@ -170,10 +183,11 @@ class Trainer:
     """Adam over minibatches of windows."""
 
     def __init__(self, parameters: dict, layout: Layout, rate: float = LEARNING_RATE):
-        self.p = {name: x.copy() for name, x in parameters.items()}
+        self.vector = flatten(parameters)
+        self.p = restore(self.vector, parameters)
         self.layout, self.rate, self.steps = layout, rate, 0
-        self.mean = {name: np.zeros_like(x) for name, x in self.p.items()}
-        self.square = {name: np.zeros_like(x) for name, x in self.p.items()}
+        self.mean, self.square, self.gradient = (np.zeros_like(self.vector) for _ in range(3))
+        self.g = restore(self.gradient, parameters)
 
     def learn(self, windows: np.ndarray) -> None:
         """One pass over windows (lanes x steps; -1 after a text's end)."""
@@ -183,13 +197,26 @@ class Trainer:
             stretch = slice(at, at + TRUNCATION)
             if not used[stretch].any():
                 break
-            g, state = gradients(self.p, self.layout, words[stretch], used[stretch], state)
+            self.gradient.fill(0)
+            _, state = gradients(self.p, self.layout, words[stretch], used[stretch], state, self.g)
             self.steps += 1
-            rate = self.rate * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-            for name, x in self.p.items():
-                self.mean[name] += 0.1 * (g[name] - self.mean[name])
-                self.square[name] += 0.01 * (g[name] ** 2 - self.square[name])
-                x -= (rate * self.mean[name] / (np.sqrt(self.square[name]) + 1e-6)).astype(np.float32)
+            self.step(self.rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps))
+
+    def step(self, rate: float) -> None:
+        """Move all parameters, in parts that stay in the processor's cache."""
+        for at in range(0, len(self.vector), 16384):
+            x, g, mean, square = (v[at : at + 16384] for v in (self.vector, self.gradient, self.mean, self.square))
+            mean *= 0.9
+            mean += 0.1 * g
+            g *= g
+            g *= 0.01
+            square *= 0.99
+            square += g
+            np.sqrt(square, out=g)
+            g += 1e-6
+            np.divide(mean, g, out=g)
+            g *= rate
+            x -= g
 
 
 def score_texts(p: dict, layout: Layout, texts: list[np.ndarray], lanes: int = 256, window: int = 64) -> np.ndarray:

@@ -97,6 +97,17 @@ def test_state_is_carried_and_texts_stay_apart():
     assert np.allclose(together, alone, rtol=1e-4)
 
 
+def test_network_learns_from_every_token(spark):
+    texts = ["a b c"] * 30 + [" ".join(f"w{i}" for i in range(n)) for n in (63, 64, 700)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    vocabulary = language_model.Vocabulary.of(language_model.word_counts(table))
+    windows = language_model.training_windows(table, spark.sparkContext.broadcast(vocabulary)).collect()
+    learned = sum((np.frombuffer(w.units, np.int16) >= 0).sum() for w in windows)
+    assert learned == vocabulary.tokens == sum(len(t.split()) + 1 for t in texts)
+    in_round = Counter(w["round"] for w in windows).values()
+    assert len(in_round) == language_model.ROUNDS and max(in_round) - min(in_round) <= 1
+
+
 def test_likelihoods(spark, odd, nothing):
     draw = random.Random(1)
     tongues = [[f"{c}{i}" for i in range(40)] for c in "ab"]
