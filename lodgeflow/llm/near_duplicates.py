@@ -144,12 +144,15 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
     union_samples = bits * (1 - F.exp(-union / bits))
     expected = 2 * (1 - similar) * union_samples
     sampling = union_samples * similar * (1 - similar) * F.greatest(1 - union_samples / union, F.lit(0))
+    # How many ranges the union fills varies too, and the equal samples with it.
+    empty = F.exp(-union / bits)
+    filling = similar**2 * bits * empty * (1 - (1 + union / bits) * empty)
     folding = (bits / 4 * (F.exp(4 * expected / bits) - 1) - expected) / 4
     near_in_size = (100 * left("n_shingles") >= percent * right("n_shingles")) & (
         100 * right("n_shingles") >= percent * left("n_shingles")
     )
     return near_in_size & (
-        equal >= similar * union_samples - TOLERANCE * F.sqrt(sampling + folding) - 1
+        equal >= similar * union_samples - TOLERANCE * F.sqrt(sampling + filling + folding) - 1
     )
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lodgeflow.llm import language_model, licences, near_duplicates, quality, recurrent, topk, toxicity
 
@@ -65,6 +66,22 @@ def test_odd_sketch_estimates_the_difference():
     assert abs(differing - 110 * n_a / 950) < 35 and n_b > 700
 
 
+def test_sketches_let_pairs_at_the_threshold_pass(spark):
+    draw = np.random.default_rng(5)
+    rows = []
+    for pair in range(3000):
+        union = draw.integers(0, 2**64, (100, 300, 1000)[pair % 3], np.uint64)
+        shared, own = np.split(union, [len(union) * 85 // 100])
+        sides = [np.sort(np.concatenate([shared, part])) for part in np.array_split(own, 2)]
+        rows.append([x for side in sides for n, bits in [near_duplicates.odd_sketch(side)] for x in (len(side), n, bits.tolist())])
+    table = spark.createDataFrame(rows, "n_a long, m_a int, s_a array<long>, n_b long, m_b int, s_b array<long>")
+    for x in "ab":
+        words = [F.col(f"s_{x}")[i].alias(f"s{i}") for i in range(near_duplicates.SKETCH_WORDS)]
+        side = F.struct(F.col(f"n_{x}").alias("n_shingles"), F.col(f"m_{x}").alias("samples"), *words)
+        table = table.withColumn(x, side)
+    assert table.where(~near_duplicates.may_be_similar("a", "b", 85)).count() <= 3
+
+
 def test_network_gradient():
     layout, draw = recurrent.Layout(np.array([0, 1, 4, 9])), np.random.default_rng(0)
     p = recurrent.initial(layout, draw.integers(1, 50, 12))
