@@ -11,6 +11,9 @@ from lodgeflow.llm.batches import read_table
 from lodgeflow.llm.token_ids import VOCABULARY_FILE
 from lodgeflow.session import new_workspace
 
+#: Of documents that share this percentage of their shingles, the corpus keeps one.
+SIMILAR_PERCENT = 80
+
 
 def clean_of_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity cut-off; the lexicon is learned from the labelled rows."""
@@ -24,7 +27,7 @@ def clean_of_repetition(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near-duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    return near_duplicates.without_near_duplicates(docs, SIMILAR_PERCENT)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

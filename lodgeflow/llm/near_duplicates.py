@@ -27,9 +27,9 @@ SHINGLE_WORDS = 5
 #: Two texts are linked when they share this percentage of their shingles.
 SIMILAR_PERCENT = 85
 
-#: A pair at the threshold meets in at least one band but for 1 case in 2,000
-#: per 24 bands; each further band divides that by 1.4.
-BANDS, BAND_ROWS = 32, 8
+#: MinHash values per band, and the share of pairs at the threshold that may
+#: meet in no band. A lower threshold needs more bands for that.
+BAND_ROWS, UNMET = 8, 1 / 25_000
 #: Samples, and bits, of an odd sketch.
 SKETCH_BITS = 2048
 SKETCH_WORDS = SKETCH_BITS // 64
@@ -38,9 +38,20 @@ TOLERANCE = 3.5
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _HALF = np.uint64(32)
-_RANDOM = np.random.default_rng(20)
-_MULTIPLIERS = _RANDOM.integers(0, 2**32, BANDS * BAND_ROWS, np.uint32) | np.uint32(1)
-_MASKS = _RANDOM.integers(0, 2**32, BANDS * BAND_ROWS, np.uint32)
+
+
+def bands_for(percent: int) -> int:
+    """Bands that pairs of this similarity need to meet in one of them."""
+    apart = 1 - (percent / 100) ** BAND_ROWS
+    return math.ceil(math.log(UNMET) / math.log(apart)) if apart else 1
+
+
+@cache
+def hash_functions(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Masks and odd multipliers, one of each per MinHash value."""
+    draw = np.random.default_rng(20)
+    multipliers = draw.integers(0, 2**32, bands * BAND_ROWS, np.uint32) | np.uint32(1)
+    return draw.integers(0, 2**32, bands * BAND_ROWS, np.uint32), multipliers
 
 
 @cache
@@ -67,17 +78,18 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(mixed)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
+def band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key per band of MinHash values."""
     halves = (shingles >> _HALF).astype(np.uint32)
-    lowest = np.full(len(_MASKS), 2**32 - 1, np.uint32)
+    masks, multipliers = hash_functions(bands)
+    lowest = np.full(len(masks), 2**32 - 1, np.uint32)
     for at in range(0, len(halves), 512):
         np.minimum(
-            lowest, ((halves[at : at + 512, None] ^ _MASKS) * _MULTIPLIERS).min(axis=0), out=lowest
+            lowest, ((halves[at : at + 512, None] ^ masks) * multipliers).min(axis=0), out=lowest
         )
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
+    keys = np.arange(1, bands + 1, dtype=np.uint64)
     with np.errstate(over="ignore"):
-        for row in lowest.reshape(BANDS, BAND_ROWS).T.astype(np.uint64):
+        for row in lowest.reshape(bands, BAND_ROWS).T.astype(np.uint64):
             keys = (keys ^ row) * _MIX
             keys ^= keys >> _HALF
     return keys.view(np.int64)
@@ -100,7 +112,7 @@ def odd_sketch(shingles: np.ndarray) -> tuple[int, np.ndarray]:
     return len(samples), np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def signatures(documents: DataFrame) -> DataFrame:
+def signatures(documents: DataFrame, bands: int) -> DataFrame:
     """``(doc_id, n_shingles, set_key, samples, sketch, bands)`` per document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +122,7 @@ def signatures(documents: DataFrame) -> DataFrame:
                 shingles = shingle_set(text)
                 if len(shingles):
                     key = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                    rows.append((len(shingles), key, *odd_sketch(shingles), band_keys(shingles)))
+                    rows.append((len(shingles), key, *odd_sketch(shingles), band_keys(shingles, bands)))
                 else:
                     rows.append((0, None, 0, None, None))
             columns = list(zip(*rows)) or [()] * 5
@@ -195,7 +207,7 @@ def duplicate_groups(
         return spark.read.parquet(f"{folder}/{name}")
 
     documents = id_and_text(documents, id_col, text_col)
-    signed = stored(signatures(documents), "signatures")
+    signed = stored(signatures(documents, bands_for(percent)), "signatures")
     filled = signed.where("doc_id IS NOT NULL AND set_key IS NOT NULL")
 
     # One text per distinct shingle set, named by its smallest document.
@@ -280,9 +292,11 @@ def duplicate_groups(
     )
 
 
-def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_near_duplicates(
+    documents: DataFrame, percent: int = SIMILAR_PERCENT, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """One document of each group, with all its columns."""
-    dropped = duplicate_groups(documents, id_col=id_col, text_col=text_col).where("NOT kept")
+    dropped = duplicate_groups(documents, percent, id_col, text_col).where("NOT kept")
     return documents.join(dropped.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti")
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lodgeflow.llm import language_model, licences, near_duplicates, quality, recurrent, topk, toxicity
 
 from .conftest import ODD_ROWS
@@ -57,6 +58,17 @@ def test_near_duplicates_of_odd_rows(odd, nothing):
     assert near_duplicates.duplicate_groups(nothing).count() == 0
 
 
+def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(400)]
+    near = [f"x{i}" if i % 50 == 25 else w for i, w in enumerate(words)]  # 356 of 436 shingles are shared
+    far = [f"y{i}" if i % 40 == 20 else w for i, w in enumerate(words)]  # 346 of 446 with the first text
+    rows = [(1, " ".join(words)), (2, " ".join(near)), (3, " ".join(far))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, table, "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}
+    assert near_duplicates.without_near_duplicates(table).count() == 3
+
+
 def test_odd_sketch_estimates_the_difference():
     draw = np.random.default_rng(2)
     common, a, b = (np.unique(draw.integers(0, 2**64, n, np.uint64)) for n in (900, 50, 60))
