@@ -67,7 +67,11 @@ RULES = [
 ]
 
 VERSION = re.compile(r"\b\d+(?:\.\d+)*\b")
-NOT_WORDS = re.compile(r"[^\w#]+")
+#: Stands for a number in lower-cased text, where no capital can occur.
+NUMBER = "V"
+NOT_WORDS = re.compile(r"[\W_]+")
+#: What begins the lines of a comment in source code.
+COMMENT_MARK = re.compile(r"^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+)", re.MULTILINE)
 #: A sentence ends at a stop or colon before white space, or at an empty line.
 SENTENCE_END = re.compile(r"(?<=[.:;,])\s+|\n\s*\n")
 
@@ -75,7 +79,7 @@ SENTENCE_END = re.compile(r"(?<=[.:;,])\s+|\n\s*\n")
 def normalise(sentence: str) -> tuple[str, str]:
     """The sentence without case, punctuation and numbers, and its first number."""
     version = VERSION.search(sentence)
-    plain = NOT_WORDS.sub(" ", VERSION.sub("#", sentence.lower())).strip()
+    plain = NOT_WORDS.sub(" ", VERSION.sub(NUMBER, sentence.lower())).strip()
     return plain, version[0] if version else ""
 
 
@@ -94,7 +98,7 @@ class SentenceTable:
     def identify(self, text: str) -> list[tuple[str, str]]:
         """``(sentence identifier, version)`` of the known sentences, in text order."""
         found: list[tuple[str, str]] = []
-        for block in re.split(r"\n\s*\n", text):
+        for block in re.split(r"\n\s*\n", COMMENT_MARK.sub("", text)):
             whole = self._scan(SENTENCE_END.split(block))
             if "\n" in block:
                 lines = [c for line in block.split("\n") for c in SENTENCE_END.split(line)]

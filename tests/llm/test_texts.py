@@ -178,6 +178,19 @@ def test_licences(spark, odd, nothing):
     assert licences.licence_scan(nothing).count() == 0
 
 
+def test_licences_in_source_comments():
+    header = [
+        "Copyright 2020 Somebody",
+        "",
+        'Licensed under the Apache License, Version 2.0 (the "License");',
+        "you may not use this file except in compliance with the License.",
+    ]
+    for mark in ("# ", "// ", " * ", "-- ", ""):
+        found = licences.SentenceTable().identify("\n".join(mark + line for line in header))
+        assert found == [("apache-notice-defined", "2.0"), ("apache-compliance", "")]
+        assert licences.match_rules(found) == ["Apache-2.0"]
+
+
 def repeated_by_brute_force(words: list[str]) -> int:
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     times = Counter(windows)
