@@ -39,6 +39,29 @@ SENTENCES = {
     " distribution",
     "bsd-no-endorsement": "Neither the name of the copyright holder nor the names of its contributors may be used"
     " to endorse or promote products derived from this software without specific prior written permission",
+    "lgpl-redistribute": "This library is free software; you can redistribute it and/or modify it under the terms"
+    " of the GNU Lesser General Public License as published by the Free Software Foundation; either version # of the"
+    " License, or (at your option) any later version",
+    "lgpl-redistribute-program": "This program is free software: you can redistribute it and/or modify it under the"
+    " terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version #"
+    " of the License, or (at your option) any later version",
+    "agpl-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms"
+    " of the GNU Affero General Public License as published by the Free Software Foundation, either version # of the"
+    " License, or (at your option) any later version",
+    "gpl-title": "GNU General Public License Version #, # June #",
+    "gpl-title-month": "GNU General Public License Version #, June #",
+    "lgpl-title": "GNU Lesser General Public License Version #, # June #",
+    "lgpl-title-february": "GNU Lesser General Public License Version #, February #",
+    "agpl-title": "GNU Affero General Public License Version #, # November #",
+    "apache-title": "Apache License Version #, January #",
+    "mpl-title": "Mozilla Public License Version #",
+    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. #",
+    "epl-title": "Eclipse Public License - v #",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+    " is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without"
+    " fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "unlicense-release": "This is free and unencumbered software released into the public domain",
     "cc-by-notice": "Licensed under CC BY #",
     "cc-by-sa-notice": "Licensed under CC BY-SA #",
     "cc-by-nc-notice": "Licensed under CC BY-NC #",
@@ -64,8 +87,44 @@ RULES = [
     ("CC-BY-SA-#", ("cc-by-sa-notice",)),
     ("CC-BY-#", ("cc-by-notice",)),
     ("CC0-1.0", ("cc-zero-notice",)),
+    ("LGPL-#-or-later", ("lgpl-redistribute",)),
+    ("LGPL-#-or-later", ("lgpl-redistribute-program",)),
+    ("AGPL-#-or-later", ("agpl-redistribute",)),
+    ("GPL-#", ("gpl-title",)),
+    ("GPL-#", ("gpl-title-month",)),
+    ("LGPL-#", ("lgpl-title",)),
+    ("LGPL-#", ("lgpl-title-february",)),
+    ("AGPL-#", ("agpl-title",)),
+    ("Apache-#", ("apache-title",)),
+    ("MPL-#", ("mpl-title",)),
+    ("MPL-#", ("mpl-notice",)),
+    ("EPL-#", ("epl-title",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("Unlicense", ("unlicense-release",)),
 ]
 
+#: Names that follow "licensed under" and the like anywhere in a sentence.
+NAMES = {
+    "MIT": r"(?:mit|expat)",
+    "Apache-#": r"apache(?: software)?",
+    "LGPL-#": r"(?:gnu )?(?:lesser general public|lgpl)",
+    "AGPL-#": r"(?:gnu )?(?:affero general public|agpl)",
+    "GPL-#": r"(?:gnu )?(?:general public|gpl)",
+    "MPL-#": r"(?:mozilla public|mpl)",
+    "EPL-#": r"(?:eclipse public|epl)",
+    "BSD-3-Clause": r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
+    "BSD-2-Clause": r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "ISC": r"isc",
+    "Unlicense": r"unlicense",
+}
+NOTICE = re.compile(
+    r"(?<!\bnot )\b(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?(?:"
+    + "|".join(f"({name})" for name in NAMES.values())
+    + r")\b(?: licen[sc]e)?(?: ?(?:version |v ?)?(\d+(?:\.\d+)*))?( or (?:any )?later)?"
+)
+RULES += [(name + later, (f"{name}{later} by name",)) for name in NAMES for later in ("", "-or-later")]
+
 VERSION = re.compile(r"\b\d+(?:\.\d+)*\b")
 #: Stands for a number in lower-cased text, where no capital can occur.
 NUMBER = "V"
@@ -83,6 +142,19 @@ def normalise(sentence: str) -> tuple[str, str]:
     return plain, version[0] if version else ""
 
 
+def named_licence(clauses: list[str]) -> tuple[str, str] | None:
+    """The licence that the first clause names; its version may stand in the next one."""
+    first = re.sub(r"[^\w.]+", " ", clauses[0].lower())
+    if " under " not in first:
+        return None
+    found = NOTICE.search(re.sub(r"[^\w.]+", " ", " ".join(clauses).lower()))
+    if not found or found.start() >= len(first):
+        return None
+    *names, version, later = found.groups()
+    name = next(name for name, said in zip(NAMES, names) if said)
+    return f"{name}{'-or-later' if later and '#' in name else ''} by name", version or ""
+
+
 class SentenceTable:
     """Finds known sentences, whether one fills a line, wraps over lines or has commas inside."""
 
@@ -117,6 +189,9 @@ class SentenceTable:
                     found.append((name, normalise(" ".join(clauses[at : at + length]))[1]))
                     at += length - 1
                     break
+            else:
+                named = named_licence(clauses[at : at + 2])
+                found += [named] if named else []
             at += 1
         return found
 

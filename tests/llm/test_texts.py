@@ -191,6 +191,49 @@ def test_licences_in_source_comments():
         assert licences.match_rules(found) == ["Apache-2.0"]
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("This project is not licensed under the MIT License.", []),
+        ("The code is released under the terms of the Apache License, Version 2.0.", ["Apache-2.0"]),
+        ("It is distributed under the GNU GPL v3 or later.", ["GPL-3-or-later"]),
+        (
+            "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser"
+            " General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or"
+            " (at your option) any later version.",
+            ["LGPL-2.1-or-later"],
+        ),
+        (
+            "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero"
+            " General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n"
+            "(at your option) any later version.",
+            ["AGPL-3-or-later"],
+        ),
+        (
+            "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was"
+            " not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+            ["MPL-2.0"],
+        ),
+        (
+            "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby"
+            " granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+            ["ISC"],
+        ),
+        (
+            "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License"
+            " 2.0 which is available at\nhttps://www.eclipse.org/legal/epl-2.0/",
+            ["EPL-2.0"],
+        ),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nGNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", ["GPL-2", "GPL-3"]),
+    ],
+)
+def test_common_licences(text, expected):
+    assert licences.match_rules(licences.SentenceTable().identify(text)) == expected
+
+
 def repeated_by_brute_force(words: list[str]) -> int:
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     times = Counter(windows)
