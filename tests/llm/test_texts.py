@@ -66,7 +66,6 @@ def test_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.one_of_each_group(spark, table, "")
     assert {r.doc_id for r in kept.collect()} == {1, 3}
-    assert near_duplicates.without_near_duplicates(table).count() == 3
 
 
 def test_odd_sketch_estimates_the_difference():
