@@ -145,8 +145,6 @@ def normalise(sentence: str) -> tuple[str, str]:
 def named_licence(clauses: list[str]) -> tuple[str, str] | None:
     """The licence that the first clause names; its version may stand in the next one."""
     first = re.sub(r"[^\w.]+", " ", clauses[0].lower())
-    if " under " not in first:
-        return None
     found = NOTICE.search(re.sub(r"[^\w.]+", " ", " ".join(clauses).lower()))
     if not found or found.start() >= len(first):
         return None
@@ -190,7 +188,7 @@ class SentenceTable:
                     at += length - 1
                     break
             else:
-                named = named_licence(clauses[at : at + 2])
+                named = named_licence(clauses[at : at + 2]) if " under " in plain[at] else None
                 found += [named] if named else []
             at += 1
         return found
