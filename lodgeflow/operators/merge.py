@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACTION = "_merge_action"
+PARTITION = "partition"
 
 
 class DuplicateSourceKeys(ValueError):
@@ -102,3 +103,38 @@ def merge_upsert(
         action = F.when(in_t & in_s, "update").when(in_t, "keep").otherwise("insert")
         picked.append(action.alias(ACTION))
     return joined.select(*picked)
+
+
+def partition_name(columns: Sequence[str]) -> Column:
+    """A row's partition as JSON text, NULL values left out; ``{}`` in an unpartitioned table."""
+    return F.to_json(F.struct(*columns)) if columns else F.lit("{}")
+
+
+def partition_changes(
+    target: DataFrame | None, source: DataFrame, keys: Sequence[str], partition_by: Sequence[str]
+) -> DataFrame:
+    """``(partition, inserted_rows, updated_rows)``: what merging ``source`` does to each partition.
+
+    A matched key counts in the partition that holds it, a new or NULL key in
+    that of the source row. Of the target only the keys and partition columns
+    are read. Partitions that the merge leaves alone have no row.
+    """
+    keys, source = list(keys), source.select(*dict.fromkeys([*keys, *partition_by]))
+    new = source.select(partition_name(partition_by).alias(PARTITION), F.lit(None).cast("string").alias("stored"))
+    if target is not None:
+        stored = target.where(~_key_is_null(keys)).select(*keys, partition_name(partition_by).alias("stored"))
+        open_keys = source.where(~_key_is_null(keys))
+        matched = open_keys.join(stored, keys, "left").select(partition_name(partition_by).alias(PARTITION), "stored")
+        without_key = source.where(_key_is_null(keys))
+        new = matched.unionByName(
+            without_key.select(partition_name(partition_by).alias(PARTITION), F.lit(None).cast("string").alias("stored"))
+        )
+    return new.groupBy(F.coalesce("stored", PARTITION).alias(PARTITION)).agg(
+        F.count_if(F.col("stored").isNull()).alias("inserted_rows"),
+        F.count("stored").alias("updated_rows"),
+    )
+
+
+def in_partitions(table: DataFrame, partition_by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The rows of the named partitions; the condition prunes the scan, so no other partition is read."""
+    return table.where(partition_name(partition_by).isin(list(names))) if partition_by else table

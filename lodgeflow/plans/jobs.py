@@ -7,7 +7,7 @@ day of each quarter, 2023-04-01 to 2025-04-01, unless it names a variant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
@@ -18,7 +18,6 @@ from lodgeflow.plans.refresh import ENTITIES, bronze_table, silver_table
 from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.store import LOG_SCHEMA
 
-ENTITIES = (schemas.BOOKING, schemas.HOST, schemas.LISTING)
 EMPTY_MARK = "1900-01-01 00:00:00"
 
 WAREHOUSE_TABLES = (
@@ -286,23 +285,34 @@ def _metric(name: str, kind: str = "bigint"):
     return F.get_json_object("metrics_json", f"$.{name}").cast(kind)
 
 
-def staging_high_water_marks(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Per bronze run and table: the mark filtered on, rows visible and appended."""
-    log = _log(spark, staging_dir).where((F.col("step") == "bronze") & F.col("table_name").isNotNull())
-    # One pass over each table's landing times counts what every run could see.
-    runs = [r["run_at"] for r in log.select("run_at").distinct().collect()]
+def _visible_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """``(entity, run_at, visible_rows)``: staging rows that had landed by each logged run.
+
+    One pass over each table's landing times counts them for all runs.
+    """
+    runs = wh.warehouse(spark, staging_dir).runs()
     staging = Staging(spark, staging_dir)
     seen = []
     for name in (e.name for e in ENTITIES):
         counts = staging.table(name).agg(*(F.count_if(F.col("landed_at") <= F.lit(r)) for r in runs)).first()
-        seen += [(f"bronze_{name}", r, n) for r, n in zip(runs, counts)]
-    log = log.join(spark.createDataFrame(seen, "table_name string, run_at timestamp, visible_rows long"), ["table_name", "run_at"])
+        seen += [(name, r, n) for r, n in zip(runs, counts)]
+    return spark.createDataFrame(seen, "entity string, run_at timestamp, visible_rows long")
+
+
+def _bronze_log(spark: SparkSession, staging_dir: str) -> DataFrame:
+    log = _log(spark, staging_dir).where((F.col("step") == "bronze") & F.col("table_name").isNotNull())
+    return log.withColumn("entity", F.regexp_replace("table_name", "^bronze_", ""))
+
+
+def staging_high_water_marks(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Per bronze run and table: the mark filtered on, rows visible and appended."""
+    log = _bronze_log(spark, staging_dir).join(_visible_rows(spark, staging_dir), ["entity", "run_at"])
     mark = F.coalesce(
         F.to_timestamp(F.get_json_object("metrics_json", "$.high_water_mark")),
         F.lit(EMPTY_MARK).cast("timestamp"),
     )
     return log.select(
-        F.regexp_replace("table_name", "^bronze_", "").alias("table_name"),
+        F.col("entity").alias("table_name"),
         F.col("run_at"),
         mark.alias("high_water_mark"),
         "visible_rows",
@@ -310,6 +320,66 @@ def staging_high_water_marks(spark: SparkSession, staging_dir: str) -> DataFrame
     )
 
 
+def distinct_keys_by_run(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Estimated distinct keys of each bronze load and of the whole table after it.
+
+    Every load stores a sketch of its keys in the load log. Sketches merge
+    without counting a key twice, so the totals need no second look at bronze.
+    """
+    so_far = Window.partitionBy("entity").orderBy("run_at")
+    sketched = _bronze_log(spark, staging_dir).withColumn(
+        "sketch", F.unbase64(F.get_json_object("metrics_json", "$.key_sketch"))
+    )
+    return sketched.select(
+        F.col("entity").alias("table_name"),
+        "run_at",
+        _metric("appended_rows").alias("appended_rows"),
+        F.hll_sketch_estimate("sketch").alias("run_keys"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("total_keys"),
+    )
+
+
+LOG_STEPS_OF_LAYER = {
+    "bronze": ("bronze",),
+    "silver": ("silver",),
+    "snapshots": ("snapshot",),
+    "gold": ("calendar", "dim_host", "dim_listing", "fct_bookings"),
+}
+
+
+def warehouse_run_timings(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Seconds that each layer took in each run, beside the staging rows the run could see."""
+    loads = _log(spark, staging_dir).where("table_name IS NOT NULL")
+    layer = F.create_map(*(F.lit(x) for name, steps in LOG_STEPS_OF_LAYER.items() for step in steps for x in (step, name)))
+    started, ended = (F.unix_micros(F.to_timestamp(_metric(name, "string"))) for name in ("started_at", "ended_at"))
+    took = (
+        loads.withColumn("layer", layer[F.col("step")])
+        .where("layer IS NOT NULL")
+        .groupBy("run_at", "layer")
+        .agg(((F.max(ended) - F.min(started)) / 1e6).alias("seconds"))
+    )
+    staged = _visible_rows(spark, staging_dir).groupBy("run_at").agg(F.sum("visible_rows").alias("staging_rows"))
+    return took.join(staged, "run_at")
+
+
+def partition_changes_by_run(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Rows that each run inserted and updated, per stored partition of the upserted tables.
+
+    A copy of the warehouse needs to fetch only the partitions listed for a
+    run; all others kept their files.
+    """
+    change = "array<struct<partition: string, inserted_rows: long, updated_rows: long>>"
+    log = _log(spark, staging_dir).where(F.col("table_name").isin(*(silver_table(e) for e in ENTITIES), "dim_listing", "fct_bookings"))
+    changes = log.select("table_name", "run_at", F.explode(F.from_json(_metric("partitions", "string"), change)).alias("change"))
+    part = lambda column: F.get_json_object("change.partition", f"$.{column}")
+    value = (
+        F.when(F.col("table_name") == "dim_listing", part("country"))
+        .when(F.col("table_name") == "fct_bookings", part("booking_date_key"))
+        .otherwise(F.make_date(*(part(c).cast("int") for c in ("year", "month", "day"))).cast("string"))
+    )
+    return changes.select("table_name", "run_at", value.alias("partition_value"), "change.inserted_rows", "change.updated_rows")
+
+
 def load_audit_by_run(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Per silver run and table: increment, deduplicated, inserted, updated rows."""
     log = _log(spark, staging_dir).where((F.col("step") == "silver") & F.col("table_name").isNotNull())
@@ -333,10 +403,8 @@ def late_rows_dropped_by_bronze(spark: SparkSession, staging_dir: str) -> DataFr
     or below it (late).
     """
     staging = Staging(spark, staging_dir)
-    marks = _log(spark, staging_dir).where(
-        (F.col("step") == "bronze") & F.col("table_name").isNotNull()
-    ).select(
-        F.regexp_replace("table_name", "^bronze_", "").alias("table_name"),
+    marks = _bronze_log(spark, staging_dir).select(
+        F.col("entity").alias("table_name"),
         F.col("run_at").alias("first_run"),
         F.to_timestamp(F.get_json_object("metrics_json", "$.high_water_mark")).alias("mark"),
     )

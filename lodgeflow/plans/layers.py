@@ -8,6 +8,7 @@ silver bookings --point-in-time keys + upsert--> fct_bookings
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,28 @@ def silver_increment(bronze: DataFrame, mark) -> DataFrame:
     )
 
 
+def missing_rows(visible: DataFrame, bronze: DataFrame, entity: schemas.Entity) -> DataFrame:
+    """Visible staging rows that bronze lacks, repeats counted: of three equal rows and one stored, two are missing."""
+    return visible.select(*entity.columns).exceptAll(bronze.select(*entity.columns))
+
+
+def silver_repairs(bronze: DataFrame, silver: DataFrame, entity: schemas.Entity, run_at: dt.datetime) -> DataFrame:
+    """The newest bronze row of each key that the load at ``run_at`` touched, where silver lacks or contradicts it.
+
+    Newest is by ``created_at``, not by load time, so an older row that was
+    appended late never replaces a newer one. NULL keys are left out.
+    """
+    keys = bronze.where(F.col("_bronze_loaded_at") == ts(run_at)).select(entity.key).distinct()
+    others = [c for c in entity.columns if c not in (entity.key, "created_at")]
+    newest = dedup_latest(
+        bronze.join(keys, entity.key, "left_semi"), [entity.key], ["created_at", *others], rank_column="_rn"
+    )
+    same = F.lit(True)
+    for c in entity.silver_updates:
+        same = same & newest[c].eqNullSafe(silver[c])
+    return newest.join(silver, (newest[entity.key] == silver[entity.key]) & same, "left_anti")
+
+
 def silver_dedup(increment: DataFrame, entity: schemas.Entity, dedup_keys: list[str] | None = None) -> DataFrame:
     """Newest row per key of an increment, with ``_rn`` = 1.
 
@@ -100,12 +123,9 @@ def silver_rows(dedup: DataFrame, entity: schemas.Entity, run_at: dt.datetime) -
     )
 
 
-def silver_upsert(
-    silver: DataFrame | None, rows: DataFrame, entity: schemas.Entity, with_action: bool = False
-) -> DataFrame:
-    """Merge on the key; matched rows take only the updatable columns."""
-    updates = list(entity.silver_updates) + ["_silver_loaded_at"]
-    return merge_upsert(silver, rows, [entity.key], updates, with_action=with_action)
+def silver_updates(entity: schemas.Entity) -> list[str]:
+    """Columns that a newer row overwrites in silver; the others keep their first value."""
+    return [*entity.silver_updates, "_silver_loaded_at"]
 
 
 # -- snapshots ---------------------------------------------------------------
@@ -158,18 +178,17 @@ def dimension_rows(history: DataFrame, entity: schemas.Entity, watermark, as_wri
     return scd2_dimension(history, entity.key, DIM_KEYS[entity.name], entity.attributes)
 
 
-def dimension_upsert(dim: DataFrame | None, rows: DataFrame, entity: schemas.Entity) -> DataFrame:
-    key = DIM_KEYS[entity.name]
-    updates = [c for c in rows.columns if c != key]
-    return merge_upsert(dim, rows, [key], updates)
+#: What a load overwrites in a stored version; its attributes never change once it is opened.
+DIMENSION_UPDATES = ("effective_to", "is_current")
 
 
-def set_watermark(control: DataFrame | None, spark: SparkSession, wf_name: str, run_at: dt.datetime) -> DataFrame:
-    """Upsert ``(wf_name, run_at)`` into the control state."""
-    row = spark.createDataFrame([(wf_name, run_at)], schemas.CONTROL)
-    return merge_upsert(control, row, ["wf_name"], ["last_processed_at"])
+def set_watermarks(control: DataFrame | None, spark: SparkSession, workflows: Sequence[str], run_at: dt.datetime) -> DataFrame:
+    """Upsert ``(wf_name, run_at)`` for each workflow into the control state."""
+    rows = spark.createDataFrame([(name, run_at) for name in workflows], schemas.CONTROL)
+    return merge_upsert(control, rows, ["wf_name"], ["last_processed_at"])
 
 
+#: What a load overwrites in a stored fact row; the date key keeps its first value.
 FACT_UPDATES = (
     "listing_key",
     "host_key",
@@ -184,19 +203,12 @@ FACT_UPDATES = (
 )
 
 
-def fact_rows(
-    bookings: DataFrame,
-    dim_listing: DataFrame,
-    dim_host: DataFrame,
-    status: DataFrame,
-    run_at: dt.datetime,
-) -> DataFrame:
-    """Fact rows of silver bookings with keys resolved as of the booking date.
+def fact_keys(bookings: DataFrame, dim_listing: DataFrame, dim_host: DataFrame) -> DataFrame:
+    """Silver bookings with ``listing_key`` and ``host_key`` as of the booking date.
 
     * listing_key: the listing version valid at the booking date (midnight).
     * host_key: the version valid at that date of the host named by the
       listing's *current* version.
-    * booking_status_key: exact match in the status seed, else -1.
     """
     at = F.col("booking_date").cast("timestamp")
     keyed = point_in_time_join(
@@ -204,10 +216,24 @@ def fact_rows(
         {"listing_key": "listing_key"},
     )
     keyed = current_version_join(keyed, dim_listing, "listing_id", "listing_id", {"host_id": "_owner_id"})
-    keyed = point_in_time_join(
+    return point_in_time_join(
         keyed, dim_host, "_owner_id", "host_id", at, "effective_from", "effective_to",
         {"host_key": "host_key"},
     )
+
+
+def fact_rows(
+    bookings: DataFrame,
+    dim_listing: DataFrame,
+    dim_host: DataFrame,
+    status: DataFrame,
+    run_at: dt.datetime,
+) -> DataFrame:
+    """Fact rows of silver bookings: keys as of the booking date, status and measures.
+
+    ``booking_status_key`` is an exact match in the status seed, else -1.
+    """
+    keyed = fact_keys(bookings, dim_listing, dim_host)
     keyed = lookup_with_default(keyed, status, "booking_status", "booking_status_key", -1)
     return keyed.select(
         "booking_id",
@@ -223,8 +249,3 @@ def fact_rows(
         lf.per_night("booking_amount", "nights_booked").alias("avg_amount_per_night"),
         ts(run_at).alias("_gold_loaded_at"),
     )
-
-
-def fact_upsert(fact: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Merge on booking_id; the date key keeps its first value."""
-    return merge_upsert(fact, rows, ["booking_id"], list(FACT_UPDATES))

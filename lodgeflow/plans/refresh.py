@@ -3,10 +3,10 @@
 A run at clock ``R`` (stamped on every row it writes) does, in order:
 
 1. ``bronze``    append the visible staging rows newer than each bronze
-                 table's high-water mark; then compare staging and bronze
-                 row counts.
-2. ``silver``    deduplicate each bronze increment and upsert it on the key;
-                 then check keys for NULLs and repeats.
+                 table's high-water mark.
+2. ``silver``    deduplicate each bronze increment and upsert it on the key.
+                 Beside the next layers, checks compare the row counts of
+                 staging and bronze and look for NULL and repeated silver keys.
 3. ``snapshot``  type-2 history of silver hosts and listings.
 4. ``calendar``  replace dim_date and the booking status lookup.
 5. ``dim_host``, ``dim_listing``  publish changed history rows, upsert on
@@ -18,21 +18,26 @@ written; the later layers commit together at the end of the run, with the
 run's completion marker. If a run stops part-way, the next run (with a later
 clock) skips the layers the unfinished run committed and resumes at the first
 one it did not; uncommitted versions are simply never read.
-A table whose source did not change since it was built is logged again with
-the files it has; only the control table and the two lookups are always
-written. Load metrics (rows appended, inserted, updated) are gathered with
-``DataFrame.observe`` while the tables are written, so they cost no extra
-pass over the data.
+An upsert reads and writes only the partitions that its increment touches; all
+others keep their files. A table whose source did not change since it was
+built is logged again with the files it has; only the control table and the
+two lookups are always written. The load log keeps each load's start, end and
+row counts, per partition for upserts.
+
+:meth:`Refresh.repair` is a run that also takes the rows that earlier runs
+left behind. :meth:`Refresh.rebuild_gold` makes the gold layer anew from
+stored silver and history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-import time
 import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -40,20 +45,18 @@ from pyspark.sql import functions as F
 from lodgeflow import schemas
 from lodgeflow.operators.checks import check_count_match, check_not_null, check_unique
 from lodgeflow.operators.increments import EMPTY_TABLE_MARK, get_watermark
-from lodgeflow.operators.merge import ACTION
+from lodgeflow.operators.merge import PARTITION, in_partitions, merge_upsert, partition_changes
 from lodgeflow.plans import layers
 from lodgeflow.sources.seeds import load_booking_status
 from lodgeflow.sources.staging import Staging
-from lodgeflow.sources.store import TableStore
+from lodgeflow.sources.store import Load, TableStore
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "snapshot", "calendar", "dim_host", "dim_listing", "fct_bookings")
 BRONZE_AND_SILVER = ("bronze", "silver")
-# Layers after which the load log is written at once, so a restart can skip
-# them; later layers are committed together at the end of the run.
-COMMIT_AFTER = ("bronze", "silver")
-# Phases run in order; the tables inside a phase are independent and are
+# Phases run in order, and the load log is written after each, so a restart can
+# skip it. The tables inside a phase that do not depend on each other are
 # written by concurrent Spark jobs (submitted from driver threads).
 PHASES = (
     ("bronze",),
@@ -62,6 +65,11 @@ PHASES = (
 )
 ENTITIES = (schemas.BOOKING, schemas.HOST, schemas.LISTING)
 SILVER_PARTITIONS = ("year", "month", "day")
+LISTING_PARTITIONS = ("country",)
+FACT_PARTITIONS = ("booking_date_key",)
+# Size of the distinct-count sketch stored with each bronze load: 2 ** 14
+# registers estimate within about 1 %.
+SKETCH_SIZE = 14
 
 
 class RunInterrupted(RuntimeError):
@@ -74,7 +82,6 @@ class RunReport:
     layers: list[str] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
     check_failures: list[dict] = field(default_factory=list)
-    seconds: dict[str, float] = field(default_factory=dict)
 
 
 def _iso(value) -> str | None:
@@ -82,15 +89,15 @@ def _iso(value) -> str | None:
     return None if value is None else value.astimezone(dt.timezone.utc).isoformat()
 
 
+def _from_iso(value):
+    return None if value is None else dt.datetime.fromisoformat(value)
+
+
 def _utc(value):
     """A collected timestamp as an aware UTC datetime (naive ones are local time)."""
     return None if value is None else value.astimezone(dt.timezone.utc)
 
 
-def _from_iso(value):
-    return None if value is None else dt.datetime.fromisoformat(value)
-
-
 def bronze_table(entity: schemas.Entity) -> str:
     return f"bronze_{entity.name}"
 
@@ -112,98 +119,195 @@ class Refresh:
         store: TableStore,
         as_written_dims: bool = False,
         entities: tuple[schemas.Entity, ...] = ENTITIES,
-        fact_partitions: tuple[str, ...] = ("booking_date_key",),
     ):
         self.staging = staging
         self.store = store
         self.spark = staging.spark
         self.as_written_dims = as_written_dims
         self.entities = entities
-        self.fact_partitions = fact_partitions
 
-    # -- run -------------------------------------------------------------
+    # -- runs ------------------------------------------------------------
     def run(
         self,
         run_at: dt.datetime,
         visible_until: dt.datetime | None = None,
         layers_to_run: tuple[str, ...] = LAYERS,
         interrupt_after: str | None = None,
+        repair: bool = False,
     ) -> RunReport:
         """One run stamped ``run_at`` over the staging rows landed by ``visible_until``."""
         visible_until = visible_until or run_at
-        runs = self.store.runs()
-        skip: list[str] = []
-        if runs:
-            last = runs[-1]
-            if run_at <= last:
-                raise ValueError(f"run clock {run_at} is not after the last run {last}")
-            done = self.store.steps_of(last)
-            if "complete" not in done:
-                skip = [layer for layer in LAYERS if layer in done]
-                log.warning("run %s did not finish; resuming after %s", last, skip)
+        skip = [layer for layer in LAYERS if layer in self._unfinished(run_at)]
         report = RunReport(run_at, skipped=[x for x in layers_to_run if x in skip])
+        checks = [
+            lambda: self._check(run_at, "bronze_checks", self.count_checks(visible_until), report),
+            lambda: self._check(run_at, "silver_checks", self.key_checks(), report),
+        ]
         for phase in PHASES:
             todo = [layer for layer in phase if layer in layers_to_run and layer not in skip]
             if not todo:
                 continue
-            started = time.perf_counter()
             if phase == ("bronze",):
-                self._bronze(run_at, visible_until, report)
+                load = self._bronze_repair if repair else self._bronze_increment
+                concurrently([self._timed("bronze", load, e, run_at, visible_until) for e in self.entities])
             elif phase == ("silver",):
-                self._silver(run_at, visible_until, report)
+                load = self._silver_repair if repair else self._silver_increment
+                concurrently([self._timed("silver", load, e, run_at) for e in self.entities])
             else:
-                self._gold(todo, run_at)
+                # The checks only read bronze and silver, which the gold layer leaves alone.
+                concurrently([lambda todo=todo: self._gold(todo, run_at), *checks])
+                checks = []
             for layer in todo:
-                self.store.mark(layer)
-            if phase[0] in COMMIT_AFTER:
-                self.store.commit(run_at)
-            report.seconds["+".join(todo)] = round(time.perf_counter() - started, 3)
+                self.store.mark(run_at, layer)
+            if phase != PHASES[-1]:
+                self.store.commit()
             report.layers.extend(todo)
             if interrupt_after in todo:
                 raise RunInterrupted(f"run {run_at} stopped after {interrupt_after}")
-        self.store.mark("complete")
-        self.store.commit(run_at)
+        concurrently(checks)
+        self.store.mark(run_at, "complete")
+        self.store.commit()
         return report
 
+    def repair(self, run_at: dt.datetime) -> RunReport:
+        """A run that appends every staging row that bronze lacks, however old, and carries it to the fact.
+
+        Silver takes the newest row of each key that the append touched, so a
+        late row never replaces a newer one. Repairing again changes no data.
+        """
+        return self.run(run_at, repair=True)
+
+    def rebuild_gold(self, run_at: dt.datetime, status: DataFrame) -> None:
+        """Replace dimensions, calendar, status lookup and fact from stored silver and history.
+
+        Old gold tables and watermarks play no part, so every fact row is
+        keyed on the complete dimensions and on ``status``. That is written
+        first, so a malformed row stops the run before gold changes; nothing
+        counts until all tables are written.
+        """
+        self._unfinished(run_at)
+        write = self.store.write
+        self._timed("calendar", lambda: write(status.coalesce(1), "dim_booking_status", run_at))()
+
+        def dimension(entity: schemas.Entity, wf_name: str, partition_by: Sequence[str]) -> Load:
+            rows = layers.dimension_rows(self.store.read(snapshot_table(entity)), entity, None)
+            return self._built_from(snapshot_table(entity), write(rows, wf_name, run_at, partition_by))
+
+        concurrently(
+            [
+                self._timed("calendar", self._dim_date, run_at),
+                self._timed("dim_host", dimension, schemas.HOST, "dim_host", ()),
+                self._timed("dim_listing", dimension, schemas.LISTING, "dim_listing", LISTING_PARTITIONS),
+            ]
+        )
+        rows = self._keyed_bookings(self.store.read(silver_table(schemas.BOOKING)), run_at)
+        fact = lambda: write(rows, "fct_bookings", run_at, FACT_PARTITIONS)
+        self._timed("fct_bookings", lambda: self._built_from(silver_table(schemas.BOOKING), fact()))()
+        self._advance_watermarks(schemas.GOLD_WORKFLOWS, run_at)
+        self.store.mark(run_at, "complete")
+        self.store.commit()
+
+    def _unfinished(self, run_at: dt.datetime) -> list[str]:
+        """Steps that the last run committed, if it stopped before its end."""
+        runs = self.store.runs()
+        if not runs:
+            return []
+        if run_at <= runs[-1]:
+            raise ValueError(f"run clock {run_at} is not after the last run {runs[-1]}")
+        done = self.store.steps_of(runs[-1])
+        if "complete" in done:
+            return []
+        log.warning("run %s did not finish; resuming after %s", runs[-1], done)
+        return done
+
+    def _timed(self, step: str, load: Callable[..., Load], *arguments) -> Callable[[], None]:
+        """A task that stages what ``load`` returns, with the time it took in the load log."""
+
+        def work() -> None:
+            started = dt.datetime.now(dt.timezone.utc)
+            loaded = load(*arguments)
+            ended = dt.datetime.now(dt.timezone.utc)
+            self.store.stage(loaded.measured(started_at=_iso(started), ended_at=_iso(ended)), step)
+
+        return work
+
+    def _upsert(
+        self,
+        rows: DataFrame,
+        table: str,
+        run_at: dt.datetime,
+        keys: Sequence[str],
+        updates: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ) -> Load:
+        """Merge ``rows`` into a table, reading and writing only the partitions that change."""
+        target = self.store.read(table)
+        rows = rows.persist()
+        try:
+            changes = [r.asDict() for r in partition_changes(target, rows, keys, partition_by).collect()]
+            counts = {
+                "inserted_rows": sum(c["inserted_rows"] for c in changes),
+                "updated_rows": sum(c["updated_rows"] for c in changes),
+                "partitions": changes,
+            }
+            if target is not None:
+                if not changes:
+                    return self._again(table, run_at).measured(**counts)
+                target = in_partitions(target, partition_by, [c[PARTITION] for c in changes])
+            merged = merge_upsert(target, rows, keys, updates)
+            write = self.store.write_partitions if partition_by else self.store.write
+            return write(merged, table, run_at, partition_by).measured(**counts)
+        finally:
+            rows.unpersist()
+
+    def _again(self, table: str, run_at: dt.datetime, **metrics) -> Load:
+        """The stored version once more, for a run that changes nothing in it."""
+        current = self.store.current(table)
+        return Load(run_at, table, current.folders, current.schema_json, metrics)
+
     # -- bronze ----------------------------------------------------------
-    def _bronze_mark(self, entity: schemas.Entity):
-        """Largest ``created_at`` in bronze; 1900-01-01 if it has no rows; None if it does not exist.
+    def _bronze_increment(self, entity: schemas.Entity, run_at, visible_until) -> Load:
+        """Append the visible rows above the table's mark: its largest ``created_at`` so far.
 
-        It is kept in the load log, so no run rescans bronze for it.
+        The mark is kept in the load log, so no run rescans bronze for it. It
+        is 1900-01-01 if bronze has no rows, and None if it does not exist.
         """
-        entry = self.store.current(bronze_table(entity))
-        if entry is None:
-            return None
-        mark = _from_iso(entry.metrics.get("next_mark"))
-        return EMPTY_TABLE_MARK if mark is None else mark
-
-    def _bronze(self, run_at, visible_until, report: RunReport) -> None:
-        staged = concurrently([lambda e=e: self._bronze_one(e, run_at, visible_until) for e in self.entities])
-        for pending in staged:
-            self.store.stage(pending, "bronze")
-        report.check_failures += self._record_checks(run_at, "bronze_checks", self.count_checks())
-
-    def _bronze_one(self, entity: schemas.Entity, run_at, visible_until):
-        mark = self._bronze_mark(entity)
-        rows = layers.bronze_rows(self.staging.visible(entity.name, visible_until), entity, mark, run_at)
-        kept = Observation(f"appended_{entity.name}_{uuid.uuid4().hex[:8]}")
-        observed = rows.observe(kept, F.count(F.lit(1)).alias("rows"), F.max("created_at").alias("max_created_at"))
-        p = self.store.append(observed, bronze_table(entity), run_at, ("_bronze_load_date",))
-        top = _utc(kept.get["max_created_at"])
-        next_mark = mark if top is None else (top if mark is None else max(mark, top))
-        metrics = {
-            "high_water_mark": _iso(mark),
-            "next_mark": _iso(next_mark),
-            "appended_rows": kept.get["rows"],
-        }
-        return replace(p, metrics=metrics)
-
-    def count_checks(self) -> DataFrame:
-        """Staging tables whose row count differs from their bronze table."""
+        before = self.store.current(bronze_table(entity))
+        mark = (_from_iso(before.metrics["next_mark"]) or EMPTY_TABLE_MARK) if before else None
+        visible = self.staging.visible(entity.name, visible_until)
+        return self._append(layers.bronze_rows(visible, entity, mark, run_at), entity, run_at, mark)
+
+    def _bronze_repair(self, entity: schemas.Entity, run_at, visible_until) -> Load:
+        """Append every visible row that bronze lacks."""
+        bronze = self.store.read(bronze_table(entity))
+        missing = layers.missing_rows(self.staging.visible(entity.name, visible_until), bronze, entity)
+        mark = _from_iso(self.store.current(bronze_table(entity)).metrics["next_mark"])
+        return self._append(layers.add_ingest_metadata(missing, run_at), entity, run_at, mark)
+
+    def _append(self, rows: DataFrame, entity: schemas.Entity, run_at, mark) -> Load:
+        """Append rows to bronze; their count, mark and key sketch are observed while they are written."""
+        seen = Observation(f"appended_{entity.name}_{uuid.uuid4().hex[:8]}")
+        observed = rows.observe(
+            seen,
+            F.count(F.lit(1)).alias("rows"),
+            F.max("created_at").alias("max_created_at"),
+            F.base64(F.hll_sketch_agg(entity.key, F.lit(SKETCH_SIZE))).alias("keys"),
+        )
+        load = self.store.append(observed, bronze_table(entity), run_at, ("_bronze_load_date",))
+        marks = [m for m in (mark, _utc(seen.get["max_created_at"])) if m is not None]
+        return load.measured(
+            high_water_mark=_iso(mark),
+            next_mark=_iso(max(marks, default=None)),
+            appended_rows=seen.get["rows"],
+            key_sketch=seen.get["keys"],
+        )
+
+    def count_checks(self, visible_until: dt.datetime) -> DataFrame:
+        """Staging tables whose visible rows are more or fewer than those of their bronze table."""
         parts = []
         for entity in self.entities:
             bronze = self.store.read(bronze_table(entity))
-            failed = check_count_match(self.staging.table(entity.name), bronze)
+            failed = check_count_match(self.staging.visible(entity.name, visible_until), bronze)
             parts.append(
                 failed.select(
                     F.lit(entity.name).alias("table_name"),
@@ -213,50 +317,35 @@ class Refresh:
                     "bronze_count",
                 )
             )
-        return _union(parts)
+        return reduce(DataFrame.unionByName, parts)
 
     # -- silver ----------------------------------------------------------
-    def _silver(self, run_at, visible_until, report: RunReport) -> None:
-        staged = concurrently([lambda e=e: self._silver_one(e, run_at) for e in self.entities])
-        for pending in staged:
-            self.store.stage(pending, "silver")
-        report.check_failures += self._record_checks(run_at, "silver_checks", self.key_checks())
-
-    def _silver_one(self, entity: schemas.Entity, run_at):
-        table = silver_table(entity)
-        previous = self.store.current(table)
-        mark = _from_iso(previous.metrics.get("silver_mark")) if previous else None
-        bronze = self.store.read(bronze_table(entity))
-        increment = layers.silver_increment(bronze, mark)
-        empty = increment.isEmpty()
-        if empty:
+    def _silver_increment(self, entity: schemas.Entity, run_at) -> Load:
+        """Upsert the newest row per key among the bronze rows loaded since the last silver load."""
+        before = self.store.current(silver_table(entity))
+        mark = _from_iso(before.metrics["silver_mark"]) if before else None
+        increment = layers.silver_increment(self.store.read(bronze_table(entity)), mark)
+        size = increment.count()
+        if before and not size:
             counts = dict.fromkeys(("increment_rows", "deduplicated_rows", "inserted_rows", "updated_rows"), 0)
-            metrics = {**counts, "rows": previous.metrics["rows"] if previous else 0, "silver_mark": _iso(mark)}
-            if previous:
-                return self.store.again(previous, metrics)
-        seen = Observation(f"increment_{entity.name}_{uuid.uuid4().hex[:8]}")
-        counted = increment.observe(seen, F.count(F.lit(1)).alias("rows"))
-        rows = layers.silver_rows(layers.silver_dedup(counted, entity), entity, run_at)
-        done = Observation(f"merge_{entity.name}_{uuid.uuid4().hex[:8]}")
-        merged = layers.silver_upsert(self.store.read(table), rows, entity, with_action=True).observe(
-            done,
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col(ACTION) == "insert").alias("inserted"),
-            F.count_if(F.col(ACTION) == "update").alias("updated"),
+            return self._again(silver_table(entity), run_at, **counts, silver_mark=_iso(mark))
+        load = self._to_silver(layers.silver_dedup(increment, entity), entity, run_at)
+        return load.measured(increment_rows=size, silver_mark=_iso(run_at if size else mark))
+
+    def _silver_repair(self, entity: schemas.Entity, run_at) -> Load:
+        """Upsert what the repaired bronze rows add to silver or correct in it."""
+        bronze, silver = self.store.read(bronze_table(entity)), self.store.read(silver_table(entity))
+        load = self._to_silver(layers.silver_repairs(bronze, silver, entity, run_at), entity, run_at)
+        # Later loads start after this one: they must not take the late rows for new ones.
+        return load.measured(
+            increment_rows=self.store.current(bronze_table(entity)).metrics["appended_rows"], silver_mark=_iso(run_at)
         )
-        p = self.store.write_version(merged.drop(ACTION), table, run_at, SILVER_PARTITIONS)
-        if not empty:
-            m = done.get
-            deduplicated = m["inserted"] + m["updated"]
-            metrics = {
-                "increment_rows": seen.get["rows"],
-                "deduplicated_rows": deduplicated,
-                "inserted_rows": m["inserted"],
-                "updated_rows": m["updated"],
-                "rows": m["rows"],
-                "silver_mark": _iso(run_at if deduplicated else mark),
-            }
-        return replace(p, metrics=metrics)
+
+    def _to_silver(self, newest: DataFrame, entity: schemas.Entity, run_at) -> Load:
+        rows = layers.silver_rows(newest, entity, run_at)
+        updates = layers.silver_updates(entity)
+        load = self._upsert(rows, silver_table(entity), run_at, [entity.key], updates, SILVER_PARTITIONS)
+        return load.measured(deduplicated_rows=load.metrics["inserted_rows"] + load.metrics["updated_rows"])
 
     def key_checks(self) -> DataFrame:
         """Silver keys that are NULL or repeated: one row per failing check."""
@@ -273,14 +362,14 @@ class Refresh:
                         F.col("failures").cast("bigint").alias("failures"),
                     )
                 )
-        return _union(parts)
+        return reduce(DataFrame.unionByName, parts)
 
-    def _record_checks(self, run_at, step: str, failures: DataFrame) -> list[dict]:
+    def _check(self, run_at, step: str, failures: DataFrame, report: RunReport) -> None:
         rows = [r.asDict() for r in failures.collect()]
         for r in rows:
             log.warning("check failed at %s: %s", run_at, r)
-        self.store.mark(step, {"failures": rows})
-        return rows
+        self.store.mark(run_at, step, {"failures": rows})
+        report.check_failures += rows
 
     # -- snapshots and gold ----------------------------------------------
     def _gold(self, todo: list[str], run_at) -> None:
@@ -291,117 +380,90 @@ class Refresh:
         the fact needs both dimensions. The watermarks of the workflows
         loaded in this run advance together, after their tables are written.
         """
-        marks = {wf: self._watermark(wf, wf) for wf in schemas.GOLD_WORKFLOWS if wf in todo}
+        marks = {wf: self._watermark(wf) for wf in schemas.GOLD_WORKFLOWS if wf in todo}
 
         def chain(entity: schemas.Entity, wf_name: str, partition_by=()):
             def work():
                 if "snapshot" in todo:
-                    self._snapshot(entity, run_at)
+                    self._timed("snapshot", self._snapshot, entity, run_at)()
                 if wf_name in todo:
-                    self._dimension(entity, wf_name, marks[wf_name], run_at, partition_by)
+                    self._timed(wf_name, self._dimension, entity, wf_name, marks[wf_name], run_at, partition_by)()
 
             return work
 
-        tasks = [chain(schemas.HOST, "dim_host"), chain(schemas.LISTING, "dim_listing", ("country",))]
+        tasks = [chain(schemas.HOST, "dim_host"), chain(schemas.LISTING, "dim_listing", LISTING_PARTITIONS)]
         if "calendar" in todo:
-            tasks += [self._dim_date(run_at), self._status_seed(run_at)]
+            tasks += [self._timed("calendar", self._dim_date, run_at), self._timed("calendar", self._status_seed, run_at)]
         concurrently(tasks)
         if "fct_bookings" in todo:
-            self._fct_bookings(marks["fct_bookings"], run_at)
-        loaded = [wf for wf in schemas.GOLD_WORKFLOWS if wf in todo]
-        if loaded:
-            control = self.store.read("control_table")
-            for wf in loaded:
-                control = layers.set_watermark(control, self.spark, wf, run_at)
-            self.store.stage(
-                self.store.write_version(control.coalesce(1), "control_table", run_at), "watermarks"
-            )
+            self._timed("fct_bookings", self._fct_bookings, marks["fct_bookings"], run_at)()
+        self._advance_watermarks([wf for wf in schemas.GOLD_WORKFLOWS if wf in todo], run_at)
 
-    def _snapshot(self, entity: schemas.Entity, run_at) -> None:
-        table = snapshot_table(entity)
-        if self._unchanged(table, silver_table(entity), "snapshot"):
+    def _advance_watermarks(self, workflows: Sequence[str], run_at) -> None:
+        if not workflows:
             return
-        history = layers.snapshot(
-            self.store.read(table), self.store.read(silver_table(entity)), entity, run_at
-        )
-        self._stage_built(self.store.write_version(history, table, run_at), silver_table(entity), "snapshot")
-
-    def _unchanged(self, table: str, source: str, step: str) -> bool:
-        """Whether ``table`` was built from the current version of ``source``; if so it is logged again as it is."""
-        built = self.store.current(table)
-        if built is None or built.metrics.get("source") != self.store.current(source).location:
-            return False
-        self.store.stage(self.store.again(built), step)
-        return True
-
-    def _stage_built(self, written, source: str, step: str) -> None:
-        """Stage a new version together with the version of ``source`` it was built from."""
-        self.store.stage(replace(written, metrics={"source": self.store.current(source).location}), step)
+        control = layers.set_watermarks(self.store.read("control_table"), self.spark, workflows, run_at)
+        self.store.stage(self.store.write(control.coalesce(1), "control_table", run_at), "watermarks")
 
-    def _dim_date(self, run_at):
-        def work():
-            calendar = layers.dim_date(self.spark).coalesce(1)
-            self.store.stage(self.store.write_version(calendar, "dim_date", run_at), "calendar")
-
-        return work
-
-    def _status_seed(self, run_at):
-        def work():
-            status = load_booking_status(self.spark).coalesce(1)
-            self.store.stage(self.store.write_version(status, "dim_booking_status", run_at), "calendar")
-
-        return work
-
-    def _watermark(self, wf_name: str, table: str):
+    def _watermark(self, wf_name: str):
         """The workflow's watermark, or None (no filter) when its table is new."""
-        if not self.store.has(table):
+        if not self.store.has(wf_name):
             return None
         return get_watermark(self.store.read("control_table"), wf_name)
 
-    def _dimension(self, entity: schemas.Entity, wf_name: str, mark, run_at, partition_by=()) -> None:
-        if self._unchanged(wf_name, snapshot_table(entity), wf_name):
-            return
-        rows = layers.dimension_rows(
-            self.store.read(snapshot_table(entity)), entity, mark, as_written=self.as_written_dims
-        )
-        dim = layers.dimension_upsert(self.store.read(wf_name), rows, entity)
-        written = self.store.write_version(dim, wf_name, run_at, partition_by)
-        self._stage_built(written, snapshot_table(entity), wf_name)
-
-    def _fct_bookings(self, mark, run_at) -> None:
-        if self._unchanged("fct_bookings", silver_table(schemas.BOOKING), "fct_bookings"):
-            return
-        silver = self.store.read(silver_table(schemas.BOOKING))
+    def _unchanged(self, table: str, source: str) -> bool:
+        """Whether ``table`` was built from the current version of ``source``."""
+        built = self.store.current(table)
+        return built is not None and built.metrics.get("source") == list(self.store.current(source).folders)
+
+    def _built_from(self, source: str, load: Load) -> Load:
+        """The load with the version of ``source`` that it was built from."""
+        return load.measured(source=list(self.store.current(source).folders))
+
+    def _snapshot(self, entity: schemas.Entity, run_at) -> Load:
+        table, source = snapshot_table(entity), silver_table(entity)
+        if self._unchanged(table, source):
+            return self._built_from(source, self._again(table, run_at))
+        history = layers.snapshot(self.store.read(table), self.store.read(source), entity, run_at)
+        return self._built_from(source, self.store.write(history, table, run_at))
+
+    def _dim_date(self, run_at) -> Load:
+        return self.store.write(layers.dim_date(self.spark).coalesce(1), "dim_date", run_at)
+
+    def _status_seed(self, run_at) -> Load:
+        return self.store.write(load_booking_status(self.spark).coalesce(1), "dim_booking_status", run_at)
+
+    def _dimension(self, entity: schemas.Entity, wf_name: str, mark, run_at, partition_by) -> Load:
+        source = snapshot_table(entity)
+        if self._unchanged(wf_name, source):
+            return self._built_from(source, self._again(wf_name, run_at))
+        rows = layers.dimension_rows(self.store.read(source), entity, mark, as_written=self.as_written_dims)
+        key = layers.DIM_KEYS[entity.name]
+        load = self._upsert(rows, wf_name, run_at, [key], layers.DIMENSION_UPDATES, partition_by)
+        return self._built_from(source, load)
+
+    def _keyed_bookings(self, silver: DataFrame, run_at) -> DataFrame:
+        tables = (self.store.read(t) for t in ("dim_listing", "dim_host", "dim_booking_status"))
+        return layers.fact_rows(silver, *tables, run_at)
+
+    def _fct_bookings(self, mark, run_at) -> Load:
+        source = silver_table(schemas.BOOKING)
+        if self._unchanged("fct_bookings", source):
+            return self._built_from(source, self._again("fct_bookings", run_at))
+        silver = self.store.read(source)
         if mark is not None:
             silver = silver.where(F.col("_silver_loaded_at") > F.lit(mark).cast("timestamp"))
-        rows = layers.fact_rows(
-            silver,
-            self.store.read("dim_listing"),
-            self.store.read("dim_host"),
-            self.store.read("dim_booking_status"),
-            run_at,
-        )
-        fact = layers.fact_upsert(self.store.read("fct_bookings"), rows)
-        written = self.store.write_version(fact, "fct_bookings", run_at, self.fact_partitions)
-        self._stage_built(written, silver_table(schemas.BOOKING), "fct_bookings")
+        rows = self._keyed_bookings(silver, run_at)
+        load = self._upsert(rows, "fct_bookings", run_at, ["booking_id"], layers.FACT_UPDATES, FACT_PARTITIONS)
+        return self._built_from(source, load)
 
 
-def concurrently(tasks: list) -> list:
+def concurrently(tasks: list[Callable[[], None]]) -> None:
     """Run independent driver-side steps (each submitting Spark jobs) in threads.
 
     Spark schedules jobs from several threads side by side; small tables'
-    writes then overlap instead of queueing. Results keep the task order;
-    the first failure is raised.
+    writes then overlap instead of queueing. The first failure is raised.
     """
-    if len(tasks) <= 1:
-        return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        return [f.result() for f in futures]
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()

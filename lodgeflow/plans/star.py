@@ -201,7 +201,7 @@ def revenue_pickup_by_refresh(spark: SparkSession, staging_dir: str) -> DataFram
     months = None
     for entry in store.history("fct_bookings"):
         one = (
-            store.read_entry(entry)
+            store.read_version(entry)
             .groupBy(F.floor(F.col("booking_date_key") / 100).cast("int").alias("stay_month"))
             .agg(F.count(F.lit(1)).alias("bookings"), F.coalesce(_sum_money("total_revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue"))
             .select(F.lit(entry.run_at).cast("timestamp").alias("run_at"), "*")

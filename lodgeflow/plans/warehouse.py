@@ -56,6 +56,7 @@ def build(
     extra_runs: tuple[dt.datetime, ...] = (),
     entities: tuple = ENTITIES,
     start_from: TableStore | None = None,
+    repair: bool = False,
 ) -> TableStore:
     """Run the schedule over ``staging_dir`` into a new store and return it.
 
@@ -64,14 +65,15 @@ def build(
     still sees only the rows landed by the interrupted run's time, then the
     schedule goes on. ``extra_runs`` follow the schedule (e.g. a rerun with no
     new input). ``start_from`` forks an existing store after its last run
-    before the first of ``runs``, so shared runs are not repeated.
+    before the first of ``runs``, so shared runs are not repeated. With
+    ``repair`` the runs also take the rows that earlier ones left behind.
     """
     configure(spark)
     staging = Staging(spark, staging_dir)
     schedule = tuple(runs) + tuple(extra_runs)
     if start_from is not None:
         done = [r for r in start_from.runs() if r < schedule[0]]
-        store = start_from.fork(new_workspace(spark, "warehouse"), done[-1]) if done else None
+        store = start_from.fork(done[-1]) if done else None
     else:
         store = None
     store = store or TableStore(spark, new_workspace(spark, "warehouse"))
@@ -86,7 +88,7 @@ def build(
                     refresh.run(run_at + restart_delay, visible_until=run_at, layers_to_run=layers)
                 )
             continue
-        store.reports.append(refresh.run(run_at, layers_to_run=layers))
+        store.reports.append(refresh.run(run_at, layers_to_run=layers, repair=repair))
     return store
 
 
@@ -112,6 +114,8 @@ def warehouse(spark: SparkSession, staging_dir: str, variant: str = "quarterly")
       (forked from the quarterly build after R4).
     * ``rerun``: the nine runs plus one at 2025-07-01 with no new input
       (forked from the quarterly build after R9).
+    * ``repaired``: the nine runs plus a repair at 2025-07-01 of what they
+      left behind (forked likewise).
     * ``full_load``: one bronze and silver run of bookings at 2025-04-01
       into an empty warehouse.
     """
@@ -121,13 +125,14 @@ def warehouse(spark: SparkSession, staging_dir: str, variant: str = "quarterly")
         "as_written": {"as_written_dims": True},
         "restart": {"interrupt": (QUARTERLY_RUNS[4], "bronze"), "runs": QUARTERLY_RUNS[4:]},
         "rerun": {"runs": (RERUN_AT,)},
+        "repaired": {"runs": (RERUN_AT,), "repair": True},
         "full_load": {
             "runs": (LAST_RUN,),
             "layers": BRONZE_AND_SILVER,
             "entities": (schemas.BOOKING,),
         },
     }[variant]
-    if variant in ("restart", "rerun"):
+    if variant in ("restart", "rerun", "repaired"):
         options["start_from"] = warehouse(spark, staging_dir, "quarterly")
     key = (spark.sparkContext.applicationId, staging_dir.rstrip("/"), staging_state(spark, staging_dir), variant)
     with _lock:

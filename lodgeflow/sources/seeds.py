@@ -1,43 +1,31 @@
-"""Seed lookups: small, versioned CSV tables with declared column types."""
+"""Seed lookups: small CSV tables with declared column types, read by Spark."""
 
 from __future__ import annotations
 
-import csv
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeflow import schemas
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a seed CSV with a header; a value that does not fit ``schema`` fails the read."""
+    """Read a seed CSV with a header; a value that does not fit ``schema`` fails the read. Empty fields are NULL."""
     return spark.read.csv(path, schema=schema, header=True, mode="FAILFAST", enforceSchema=False)
 
 
-def _parse(value: str, data_type: T.DataType):
-    if isinstance(data_type, T.BooleanType):
-        if value.lower() not in ("true", "false"):
-            raise ValueError(f"not a boolean: {value!r}")
-        return value.lower() == "true"
-    if isinstance(data_type, T.IntegerType):
-        return int(value)
-    return value
-
-
 def load_booking_status(spark: SparkSession) -> DataFrame:
     """The eight booking statuses with their category and flags.
 
-    The seed ships inside the package, so it is parsed on the driver (eight
-    rows, fixed) and handed to Spark as a local relation that executors get
-    with the plan; no shared path is needed.
+    This seed ships inside the package. Its lines go to Spark with the plan, so
+    executors need no path to it, and are parsed there by the declared types.
     """
-    text = resources.files("lodgeflow.seeds").joinpath("dim_booking_status.csv").read_text()
-    rows = list(csv.DictReader(text.splitlines()))
+    header, *lines = resources.files("lodgeflow.seeds").joinpath("dim_booking_status.csv").read_text().splitlines()
     fields = schemas.BOOKING_STATUS.fields
-    header = [f.name for f in fields]
-    if list(rows[0].keys()) != header:
-        raise ValueError(f"seed header {list(rows[0].keys())} != {header}")
-    data = [tuple(_parse(r[f.name], f.dataType) for f in fields) for r in rows]
-    return spark.createDataFrame(data, schemas.BOOKING_STATUS)
+    if header != ",".join(f.name for f in fields):
+        raise ValueError(f"unexpected seed header {header!r}")
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    return rows.select(F.from_csv("line", types, {"mode": "FAILFAST"}).alias("row")).select("row.*")

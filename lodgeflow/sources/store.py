@@ -1,20 +1,16 @@
 """A folder of warehouse tables with a load log.
 
-Plain parquet has no ``MERGE`` and no atomic multi-file commit, so the store
-keeps tables copy-on-write:
-
-* an upserted table is written whole to a new folder ``<table>/<stamp>-<id>``
-  and becomes current only when the load log records it;
-* an append-only table (bronze) gets one folder per load, partitioned by load
-  date; only folders that the load log records belong to the table;
-* the load log ``_load_log`` is itself an append-only parquet table with one
-  row per committed table version, in commit order.
-
-A run that dies before its log row leaves the previous version current, so a
-restart reads consistent inputs; the log also tells which layers of an
-unfinished run were committed. Folders are never deleted or renamed: every
-version stays readable, which also lets a failed job be inspected. The store
-needs a single writer and strictly increasing run clocks.
+Every load writes to a new folder ``<table>/load=<time>-<id>``. The load log
+``_load_log``, an append-only parquet table, records for each load which
+folders make up the table from then on: those of an append include all earlier
+ones, and those of an upsert replace only the partitions that it wrote. So
+
+* a load that dies before its log row changes nothing, and a restart reads
+  consistent inputs;
+* an untouched partition keeps its files, however often the table is loaded;
+* folders are never deleted or renamed, and every version stays readable.
+
+The store needs a single writer and strictly increasing run clocks.
 """
 
 from __future__ import annotations
@@ -22,7 +18,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +31,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("run_at", T.TimestampType()),
         T.StructField("step", T.StringType()),
         T.StructField("table_name", T.StringType()),
-        T.StructField("location", T.StringType()),
+        T.StructField("folders", T.ArrayType(T.StringType())),
         T.StructField("schema_json", T.StringType()),
         T.StructField("metrics_json", T.StringType()),
     ]
@@ -42,206 +39,130 @@ LOG_SCHEMA = T.StructType(
 
 
 @dataclass(frozen=True)
-class LogEntry:
-    seq: int
+class Load:
+    """One row of the load log: a table's version, or a step marker without a table."""
+
     run_at: dt.datetime
-    step: str
-    table_name: str | None
-    location: str | None
-    schema_json: str | None
-    metrics: dict
+    table_name: str | None = None
+    folders: tuple[str, ...] = ()
+    schema_json: str | None = None
+    metrics: dict = field(default_factory=dict)
+    step: str = ""
 
     @property
     def schema(self) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.schema_json))
 
-
-@dataclass(frozen=True)
-class Pending:
-    """A written but not yet committed table version."""
-
-    table_name: str
-    location: str
-    schema: T.StructType
-    metrics: dict
-    step: str = ""
-
-
-# Steps whose tables are append-only: one folder per load.
-APPEND_STEPS = ("bronze",)
-
-
-def _stamp(run_at: dt.datetime) -> str:
-    return run_at.strftime("%Y%m%dT%H%M%S")
+    def measured(self, **metrics) -> Load:
+        return replace(self, metrics={**self.metrics, **metrics})
 
 
 class TableStore:
     """Versioned parquet tables below ``root`` plus their load log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log_name: str = "_load_log"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_load_log"
-        self.entries: list[LogEntry] = self._read_log()
-        self.staged: list[Pending] = []
-        self.markers: list[tuple[str, dict]] = []
+        self.log_path = f"{self.root}/{log_name}"
+        self.entries: list[Load] = self._read_log()
+        self.staged: list[Load] = []
 
     # -- log -----------------------------------------------------------------
-    def _read_log(self) -> list[LogEntry]:
+    def _read_log(self) -> list[Load]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
         except AnalysisException:
             return []
-        entries = [
-            LogEntry(
-                seq=r.seq,
-                run_at=r.run_at.astimezone(dt.timezone.utc),
-                step=r.step,
-                table_name=r.table_name,
-                location=r.location,
-                schema_json=r.schema_json,
-                metrics=json.loads(r.metrics_json or "{}"),
+        return [
+            Load(
+                r.run_at.astimezone(dt.timezone.utc),
+                r.table_name,
+                tuple(r.folders),
+                r.schema_json,
+                json.loads(r.metrics_json),
+                r.step,
             )
-            for r in rows
+            for r in sorted(rows, key=lambda r: r.seq)
         ]
-        return sorted(entries, key=lambda e: e.seq)
 
-    def stage(self, pending: Pending, step: str) -> None:
+    def stage(self, load: Load, step: str) -> None:
         """Make a written version visible to this process's reads; commit logs it."""
-        self.staged.append(replace(pending, step=step))
+        self.staged.append(replace(load, step=step))
 
-    def mark(self, step: str, metrics: dict | None = None) -> None:
+    def mark(self, run_at: dt.datetime, step: str, metrics: dict | None = None) -> None:
         """A step marker (with metrics) to log at the next commit."""
-        self.markers.append((step, dict(metrics or {})))
-
-    def commit(self, run_at: dt.datetime) -> None:
-        """Log every staged version and marker in one append to the load log."""
-        if not self.staged and not self.markers:
-            return
-        seq = (self.entries[-1].seq if self.entries else 0) + 1
-        entries = [
-            LogEntry(seq, run_at, p.step, p.table_name, p.location, p.schema.json(), p.metrics)
-            for p in self.staged
-        ] + [LogEntry(seq, run_at, step, None, None, None, m) for step, m in self.markers]
-        entries = [replace(e, seq=seq + i) for i, e in enumerate(entries)]
+        self.stage(Load(run_at, metrics=dict(metrics or {})), step)
+
+    def commit(self) -> None:
+        """Log everything staged in one append to the load log."""
+        if self.staged:
+            self._write_log(self.log_path, self.staged, len(self.entries))
+        self.entries += self.staged
+        self.staged = []
+
+    def _write_log(self, path: str, loads: list[Load], first: int) -> None:
         rows = [
-            (
-                e.seq,
-                e.run_at,
-                e.step,
-                e.table_name,
-                e.location,
-                e.schema_json,
-                json.dumps(e.metrics, default=str),
-            )
-            for e in entries
+            (seq, x.run_at, x.step, x.table_name, list(x.folders), x.schema_json, json.dumps(x.metrics, default=str))
+            for seq, x in enumerate(loads, first)
         ]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path
-        )
-        self.entries.extend(entries)
-        self.staged, self.markers = [], []
-
-    def current(self, table_name: str) -> LogEntry | Pending | None:
-        for pending in reversed(self.staged):
-            if pending.table_name == table_name:
-                return pending
-        for entry in reversed(self.entries):
-            if entry.table_name == table_name:
-                return entry
-        return None
-
-    def history(self, table_name: str) -> list[LogEntry]:
-        return [e for e in self.entries if e.table_name == table_name]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+    def current(self, table_name: str) -> Load | None:
+        return next((x for x in reversed([*self.entries, *self.staged]) if x.table_name == table_name), None)
+
+    def history(self, table_name: str) -> list[Load]:
+        return [x for x in self.entries if x.table_name == table_name]
 
     def runs(self) -> list[dt.datetime]:
-        seen: list[dt.datetime] = []
-        for e in self.entries:
-            if e.run_at not in seen:
-                seen.append(e.run_at)
-        return seen
+        return list(dict.fromkeys(x.run_at for x in self.entries))
 
     def steps_of(self, run_at: dt.datetime) -> list[str]:
-        return [e.step for e in self.entries if e.run_at == run_at]
+        return [x.step for x in self.entries if x.run_at == run_at]
+
+    def fork(self, upto: dt.datetime) -> TableStore:
+        """A store with a log of its own that goes on from this one's state after the run ``upto``."""
+        log_name = f"_load_log-{uuid.uuid4().hex[:8]}"
+        self._write_log(f"{self.root}/{log_name}", [x for x in self.entries if x.run_at <= upto], 0)
+        return TableStore(self.spark, self.root, log_name)
 
     # -- tables --------------------------------------------------------------
     def has(self, table_name: str) -> bool:
         return self.current(table_name) is not None
 
     def read(self, table_name: str) -> DataFrame | None:
-        """The committed current version of a table, or ``None`` if there is none."""
-        entry = self.current(table_name)
-        if entry is None:
-            return None
-        return self.read_entry(entry)
-
-    def read_entry(self, entry: LogEntry | Pending) -> DataFrame:
-        schema = entry.schema
-        if entry.step in APPEND_STEPS:
-            return self._read_appended(entry.table_name, schema)
-        df = self.spark.read.schema(schema).parquet(entry.location)
-        return df.select(*schema.fieldNames())
-
-    def _read_appended(self, table_name: str, schema: T.StructType) -> DataFrame:
-        """An append-only table: the folders of all its logged loads.
-
-        Folders of one store share a base path, below which the load and the
-        load date are partitions; a forked store has loads below two.
-        """
-        bases: dict[str, list[str]] = {}
-        for entry in [*self.entries, *self.staged]:
-            if entry.table_name == table_name:
-                bases.setdefault(entry.location.rpartition("/")[0], []).append(entry.location)
-        parts = [
-            self.spark.read.schema(schema).option("basePath", base).parquet(*folders).select(*schema.fieldNames())
-            for base, folders in bases.items()
-        ]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def fork(self, root: str, upto: dt.datetime) -> TableStore:
-        """A new store that starts from this one's state after the run ``upto``.
-
-        Table versions are immutable folders, so the fork only copies the
-        load log up to that run; its own writes go below ``root``.
-        """
-        child = TableStore(self.spark, root)
-        kept = [e for e in self.entries if e.run_at <= upto]
-        rows = [
-            (e.seq, e.run_at, e.step, e.table_name, e.location, e.schema_json, json.dumps(e.metrics, default=str))
-            for e in kept
-        ]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(child.log_path)
-        child.entries = list(kept)
-        return child
-
-    def write_version(
-        self,
-        df: DataFrame,
-        table_name: str,
-        run_at: dt.datetime,
-        partition_by: tuple[str, ...] = (),
-        metrics: dict | None = None,
-    ) -> Pending:
-        """Write ``df`` whole to a new folder; it is current once committed."""
-        location = f"{self.root}/{table_name}/{_stamp(run_at)}-{uuid.uuid4().hex[:8]}"
-        writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = writer_df.write.mode("overwrite")
+        """The current version of a table, or ``None`` if there is none."""
+        load = self.current(table_name)
+        return None if load is None else self.read_version(load)
+
+    def read_version(self, load: Load) -> DataFrame:
+        if not load.folders:
+            return self.spark.createDataFrame([], load.schema)
+        base = f"{self.root}/{load.table_name}"
+        rows = self.spark.read.schema(load.schema).option("basePath", base)
+        return rows.parquet(*(f"{base}/{folder}" for folder in load.folders)).select(*load.schema.fieldNames())
+
+    def write(self, df: DataFrame, table_name: str, run_at: dt.datetime, partition_by: tuple[str, ...] = ()) -> Load:
+        """Write ``df`` as the whole table; it is current once staged."""
+        folder = f"load={run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{table_name}/{folder}"
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
+        writer.partitionBy(*partition_by).parquet(path)
+        folders = {folder}
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(location)
-        return Pending(table_name, location, df.schema, dict(metrics or {}))
-
-    def append(
-        self, df: DataFrame, table_name: str, run_at: dt.datetime, partition_by: tuple[str, ...] = ()
-    ) -> Pending:
-        """Write one load of an append-only table to its own folder; it counts once committed."""
-        location = f"{self.root}/{table_name}/load={_stamp(run_at)}-{uuid.uuid4().hex[:8]}"
-        df.write.partitionBy(*partition_by).parquet(location)
-        return Pending(table_name, location, df.schema, {})
-
-    def again(self, entry: LogEntry | Pending, metrics: dict | None = None) -> Pending:
-        """The same stored version once more, for a run that changes nothing in it."""
-        return Pending(entry.table_name, entry.location, entry.schema, dict(entry.metrics if metrics is None else metrics))
+            files = self.spark.read.schema(df.schema).parquet(path).inputFiles()
+            folders = {folder + unquote(file).rpartition("/")[0].rpartition(folder)[2] for file in files}
+        return Load(run_at, table_name, tuple(sorted(folders)), df.schema.json())
+
+    def write_partitions(self, df: DataFrame, table_name: str, run_at: dt.datetime, partition_by: tuple[str, ...]) -> Load:
+        """Write ``df`` in place of the partitions that it has rows in; all others keep their files."""
+        load, before = self.write(df, table_name, run_at, partition_by), self.current(table_name)
+        written = {folder.partition("/")[2] for folder in load.folders}
+        kept = [folder for folder in before.folders if folder.partition("/")[2] not in written] if before else []
+        return replace(load, folders=(*kept, *load.folders))
+
+    def append(self, df: DataFrame, table_name: str, run_at: dt.datetime, partition_by: tuple[str, ...]) -> Load:
+        """Write ``df`` beside all rows that the table has."""
+        folder = f"load={run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{table_name}/{folder}")
+        before = self.current(table_name)
+        return Load(run_at, table_name, (*(before.folders if before else ()), folder), df.schema.json())

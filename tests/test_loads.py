@@ -54,9 +54,9 @@ def test_a_run_without_new_input_keeps_all_other_files(spark, data_dir, store):
     refresh.run(SECOND)
     tables = [f"{layer}_{e}" for layer in ("silver",) for e in schemas.ENTITIES]
     tables += ["snp_hosts", "snp_listings", "dim_host", "dim_listing", "fct_bookings"]
-    before = {t: store.current(t).location for t in tables}
+    before = {t: store.current(t).folders for t in tables}
     refresh.run(THIRD, visible_until=SECOND)
-    assert {t: store.current(t).location for t in tables} == before
+    assert {t: store.current(t).folders for t in tables} == before
     assert len(store.history("control_table")) == 2
 
 
