@@ -76,20 +76,43 @@ def booking_revenue_measures(spark: SparkSession, staging_dir: str) -> DataFrame
     )
 
 
-def listing_occupancy_by_month(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Nights sold, nights with guests and the most overlapping stays, per listing and month.
-
-    Cancelled stays do not count. Every night belongs to the month of its own
-    date. Counts per listing and date are summed within each task first, so a
-    listing with very many bookings stays cheap.
-    """
+def _stays(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Current bookings that take nights of a listing: cancelled ones do not."""
     status = lf.normalise_status("booking_status")
-    stays = current_bookings(spark, staging_dir).where(
+    return current_bookings(spark, staging_dir).where(
         F.col("listing_id").isNotNull()
         & F.col("booking_date").isNotNull()
         & (F.col("nights_booked") > 0)
         & ~F.coalesce(status.isin(*CANCELLED_STATUSES), F.lit(False))
     )
+
+
+def listing_free_gaps(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Free nights between the stays of a listing, as ranges that end before ``free_to``.
+
+    Stays are reduced to the latest end per listing and first night within each
+    task, so the window sees at most one row per calendar day of a listing,
+    however many bookings it has. A gap opens where a stay begins after the
+    latest end of all stays before it.
+    """
+    ends = F.date_add("booking_date", F.col("nights_booked"))
+    starts = _stays(spark, staging_dir).groupBy("listing_id", F.col("booking_date").alias("free_to")).agg(F.max(ends).alias("ends"))
+    earlier = Window.partitionBy("listing_id").orderBy("free_to").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        starts.withColumn("free_from", F.max("ends").over(earlier))
+        .where("free_from < free_to")
+        .select("listing_id", "free_from", "free_to", F.datediff("free_to", "free_from").alias("free_nights"))
+    )
+
+
+def listing_occupancy_by_month(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Nights sold, nights with guests and the most overlapping stays, per listing and month.
+
+    Every night belongs to the month of its own date. Counts per listing and
+    date are summed within each task first, so a listing with very many
+    bookings stays cheap.
+    """
+    stays = _stays(spark, staging_dir)
     last_night = F.date_add("booking_date", F.col("nights_booked") - 1)
     nights = stays.select("listing_id", F.explode(F.sequence("booking_date", last_night)).alias("night"))
     taken = nights.groupBy("listing_id", "night").agg(F.count(F.lit(1)).alias("stays"))
@@ -211,8 +234,42 @@ def booking_listing_asof(spark: SparkSession, staging_dir: str) -> DataFrame:
     )
 
 
+def booking_nearest_listing_version(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Each current booking with the listing version that began nearest to it, before or after.
+
+    A version is the nearest for all times between the midpoints to its
+    neighbours, so the search is a join on the listing and one interval. Times
+    are doubled, in microseconds, to keep the midpoints exact; on a midpoint the
+    earlier version wins.
+    """
+    history = listing_history(spark, staging_dir)
+    by_listing = Window.partitionBy("listing_id").orderBy("valid_from")
+    began = F.unix_micros("valid_from")
+    nearest = history.select(
+        "listing_id",
+        "host_id",
+        "price_per_night",
+        F.col("valid_from").alias("listing_valid_from"),
+        F.coalesce(F.lag(began).over(by_listing) + began + 1, F.lit(-(2**63)).cast("long")).alias("valid_from"),
+        (F.lead(began).over(by_listing) + began + 1).alias("valid_to"),
+    )
+    taken = ["listing_valid_from", "host_id", "price_per_night"]
+    joined = _versions_at(
+        current_bookings(spark, staging_dir).select("booking_id", "listing_id", "created_at"),
+        nearest,
+        "listing_id",
+        "listing_id",
+        2 * F.unix_micros("created_at"),
+        {c: c for c in taken},
+    )
+    direction = F.when(F.col("listing_valid_from") <= F.col("created_at"), "before").when(
+        F.col("listing_valid_from") > F.col("created_at"), "after"
+    )
+    return joined.select("booking_id", "listing_id", "created_at", *taken, direction.alias("direction"))
+
+
 def price_realization_by_city(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Paid amount against list price x nights, per (country, city) of the version."""
+    """Paid amount against list price x nights, per (country, city) of the version; NULL if all list prices are 0."""
     b = current_bookings(spark, staging_dir).select(
         "booking_id", "listing_id", "created_at", "booking_amount", "nights_booked"
     )
@@ -232,9 +289,9 @@ def price_realization_by_city(spark: SparkSession, staging_dir: str) -> DataFram
     )
     return pairs.groupBy("country", "city").agg(
         F.count(F.lit(1)).alias("bookings"),
-        (
-            F.sum("booking_amount").cast("double")
-            / F.sum(F.col("price_per_night") * F.col("nights_booked")).cast("double")
+        F.try_divide(
+            F.sum("booking_amount").cast("double"),
+            F.sum(F.col("price_per_night") * F.col("nights_booked")).cast("double"),
         ).alias("realization"),
     )
 

@@ -141,6 +141,51 @@ def test_amount_quantiles(report):
     }
 
 
+def test_a_city_with_free_listings_only_has_no_realization(spark, tmp_path):
+    rows = {**ROWS, "listings": [listing(10, 1, "0.00", "2024-01-01", "Oslo")], "bookings": ROWS["bookings"][:1]}
+    for name, table in rows.items():
+        spark.createDataFrame(table, schemas.with_landed_at(schemas.ENTITIES[name].schema)).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [tuple(r) for r in changelog.price_realization_by_city(spark, str(tmp_path)).collect()] == [("France", "Oslo", 1, None)]
+
+
+def test_gaps_are_the_free_nights_between_stays(spark, data_dir):
+    path = f"{data_dir}/sf0.001"
+    taken = {}
+    for r in changelog._stays(spark, path).collect():
+        nights = (r.booking_date + dt.timedelta(days=n) for n in range(r.nights_booked))
+        taken.setdefault(r.listing_id, set()).update(nights)
+    expected = set()
+    for lid, nights in taken.items():
+        nights = sorted(nights)
+        for a, b in zip(nights, nights[1:]):
+            if (b - a).days > 1:
+                expected.add((lid, a + dt.timedelta(days=1), b, (b - a).days - 1))
+    found = [tuple(r) for r in changelog.listing_free_gaps(spark, path).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected and expected
+
+
+def test_nearest_version_equals_a_search_over_all(spark, data_dir, folder):
+    for path in (folder, f"{data_dir}/sf0.001"):
+        versions = {}
+        for v in changelog.listing_history(spark, path).collect():
+            versions.setdefault(v.listing_id, []).append(v)
+        found = changelog.booking_nearest_listing_version(spark, path).collect()
+        assert len(found) == changelog.current_bookings(spark, path).count()
+        for b in found:
+            near = min(versions.get(b.listing_id, []), key=lambda v: (abs(v.valid_from - b.created_at), v.valid_from), default=None)
+            expected = (near.valid_from, near.host_id, near.price_per_night) if near else (None, None, None)
+            assert b[3:6] == expected
+            assert b.direction == (near and ("before" if near.valid_from <= b.created_at else "after"))
+
+
+def test_equally_near_versions_give_the_earlier(spark, tmp_path):
+    rows = {**ROWS, "listings": [listing(10, 1, "1.00", "2024-01-01"), listing(10, 2, "2.00", "2024-01-03")]}
+    rows["bookings"] = [booking(1, 10, "2024-03-10", 2, "1.00", "PENDING", "2024-01-02")]
+    for name, table in rows.items():
+        spark.createDataFrame(table, schemas.with_landed_at(schemas.ENTITIES[name].schema)).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [r.host_id for r in changelog.booking_nearest_listing_version(spark, str(tmp_path)).collect()] == [1]
+
+
 def test_hot_listing_is_split(spark, folder):
     """One listing with most bookings goes to several tasks of the history join."""
     tight = {
