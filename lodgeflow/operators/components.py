@@ -16,11 +16,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     does the same with the smaller neighbours and the node itself. Paths
     shrink by a constant factor per round, so the number of rounds grows with
     the logarithm of the longest path, until each component is a star around
-    its smallest node. Both steps are one aggregation and one join by node,
-    which Spark can split when a node has very many links. Every round is
-    checkpointed to the session's checkpoint folder, so the plan stays short
-    and a lost executor costs one round. Nodes only appear through edges;
-    NULL ends are ignored.
+    its smallest node. Both steps are one aggregation and one join by node. The
+    aggregate is checkpointed before the join: only then can Spark split the
+    join when a node has very many links. Every round is checkpointed to the
+    session's checkpoint folder, so the plan stays short and a lost executor
+    costs one round. Nodes only appear through edges; NULL ends are ignored.
     """
     shared_dir(edges.sparkSession)
     low, high = F.least(F.col(src), F.col(dst)), F.greatest(F.col(src), F.col(dst))
@@ -35,11 +35,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     before = None
     while True:
         both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        around = both_ways.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        around = both_ways.groupBy("a").agg(F.least("a", F.min("b")).alias("low")).checkpoint()
         larger = (
             both_ways.join(around, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        ).distinct()
-        below = larger.groupBy("a").agg(F.min("b").alias("low"))
+        ).distinct().checkpoint()
+        below = larger.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
         links = (
             larger.join(below, "a")
             .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
