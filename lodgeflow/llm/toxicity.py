@@ -19,8 +19,6 @@ from lodgeflow.session import new_workspace
 
 #: The lexicon is fitted on at most this many labelled documents of each class.
 SAMPLE_PER_CLASS = 4000
-#: Longest lexicon, in entries; the strongest come first.
-MAX_ENTRIES = 20_000
 #: Word beginnings of these lengths, and whole words, may become entries.
 STEM_LENGTHS = range(3, 9)
 MIN_TOXIC_DOCUMENTS = 4
@@ -169,11 +167,8 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE
         F.log((F.col("toxic_documents") + 0.5) / (sizes.get(1, 0) + 1))
         - F.log((F.col("clean_documents") + 0.5) / (sizes.get(0, 0) + 1)),
     )
-    strong = (
-        weighted.where((F.col("toxic_documents") >= MIN_TOXIC_DOCUMENTS) & (F.col("weight") >= MIN_WEIGHT))
-        .orderBy(F.desc("weight"), "stem")
-        .limit(MAX_ENTRIES)
-    )
+    # The labelled sample bounds how many entries and exceptions there can be.
+    strong = weighted.where((F.col("toxic_documents") >= MIN_TOXIC_DOCUMENTS) & (F.col("weight") >= MIN_WEIGHT))
     entries = choose_entries([(r["stem"], r["weight"]) for r in strong.select("stem", "weight").collect()])
     if entries:
         known = spark.createDataFrame([(e,) for e in entries], "entry string")
@@ -183,8 +178,6 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE
             .join(F.broadcast(known), "entry")
             .select("stem")
             .distinct()
-            .orderBy("stem")
-            .limit(MAX_ENTRIES)
         )
         entries |= {r["stem"]: 0.0 for r in harmless.collect()}
     lexicon = Lexicon(entries)
