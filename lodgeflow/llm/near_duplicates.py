@@ -35,6 +35,12 @@ SKETCH_BITS = 2048
 SKETCH_WORDS = SKETCH_BITS // 64
 #: Standard errors by which an estimate may fall short and still be checked.
 TOLERANCE = 3.5
+#: Samples by which it may fall short besides; in small sets a few collisions outweigh the standard error.
+SLACK = 3
+
+#: Sets of up to this many shingles travel with their sketch, as 32-bit hashes. A sketch says too little
+#: about so few samples; their overlap is counted instead.
+SMALL_SET = 256
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _HALF = np.uint64(32)
@@ -113,7 +119,7 @@ def odd_sketch(shingles: np.ndarray) -> tuple[int, np.ndarray]:
 
 
 def signatures(documents: DataFrame, bands: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_key, samples, sketch, bands)`` per document."""
+    """``(doc_id, n_shingles, set_key, samples, sketch, bands, small_set)`` per document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,21 +128,23 @@ def signatures(documents: DataFrame, bands: int) -> DataFrame:
                 shingles = shingle_set(text)
                 if len(shingles):
                     key = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                    rows.append((len(shingles), key, *odd_sketch(shingles), band_keys(shingles, bands)))
+                    small = (shingles >> _HALF).astype(np.uint32).view(np.int32) if len(shingles) <= SMALL_SET else None
+                    rows.append((len(shingles), key, *odd_sketch(shingles), band_keys(shingles, bands), small))
                 else:
-                    rows.append((0, None, 0, None, None))
-            columns = list(zip(*rows)) or [()] * 5
+                    rows.append((0, None, 0, None, None, None))
+            columns = list(zip(*rows)) or [()] * 6
             longs = pa.list_(pa.int64())
-            types = [pa.int64(), pa.binary(), pa.int32(), longs, longs]
+            types = [pa.int64(), pa.binary(), pa.int32(), longs, longs, pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))],
-                names=["doc_id", "n_shingles", "set_key", "samples", "sketch", "bands"],
+                names=["doc_id", "n_shingles", "set_key", "samples", "sketch", "bands", "small_set"],
             )
 
     return map_batches(
         documents,
         sign,
-        "doc_id long, n_shingles long, set_key binary, samples int, sketch array<long>, bands array<long>",
+        "doc_id long, n_shingles long, set_key binary, samples int, sketch array<long>, bands array<long>,"
+        " small_set array<int>",
     )
 
 
@@ -145,7 +153,8 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
 
     For texts just at the threshold, the set sizes tell how many samples the
     union has and how many of them should be equal. A pair passes unless its
-    estimate falls short of that by more than :data:`TOLERANCE` standard errors.
+    estimate falls short of that by more than :data:`TOLERANCE` standard errors
+    and :data:`SLACK` samples.
     """
     similar, bits = percent / 100, float(SKETCH_BITS)
     left, right = (lambda c, x=x: F.col(f"{x}.{c}") for x in (a, b))
@@ -164,10 +173,17 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
         100 * right("n_shingles") >= percent * left("n_shingles")
     )
     return near_in_size & (
-        equal >= similar * union_samples - TOLERANCE * F.sqrt(sampling + filling + folding) - 1
+        equal >= similar * union_samples - TOLERANCE * F.sqrt(sampling + filling + folding) - SLACK
     )
 
 
+def sets_overlap(a: str, b: str, percent: int) -> Column:
+    """Whether two small sets share enough; true if either is large. One shared hash may hide behind another."""
+    shared = F.size(F.array_intersect(f"{a}.small_set", f"{b}.small_set")) + 1
+    enough = 100 * shared >= percent * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - shared)
+    return F.when(F.col(f"{a}.small_set").isNotNull() & F.col(f"{b}.small_set").isNotNull(), enough).otherwise(True)
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
 
@@ -229,11 +245,10 @@ def duplicate_groups(
         shared.join(company, "text_id")
         .groupBy("band")
         .agg(F.max(F.struct("company", (-F.col("text_id")).alias("minus_id"))).alias("hub"))
-        .select("band", (-F.col("hub.minus_id")).alias("hub"))
     )
     sketches = stored(
         distinct.join(company, "text_id").select(
-            "text_id", "n_shingles", "samples", "bands", *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS))
+            "text_id", "n_shingles", "samples", "bands", "small_set", *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS))
         ),
         "sketches",
     )
@@ -242,15 +257,43 @@ def duplicate_groups(
         "texts",
     )
 
-    # First every text against the hubs of its bands: this joins the bulk of a group.
-    to_hubs = shared.join(hubs, "band").where("text_id != hub").select(F.col("text_id").alias("a"), F.col("hub").alias("b"))
-    near_hubs = (
-        to_hubs.distinct()
-        .join(sketches.alias("x"), F.col("a") == F.col("x.text_id"))
-        .join(sketches.alias("y"), (F.col("b") == F.col("y.text_id")) & may_be_similar("x", "y", percent))
-        .select("a", "b")
+    # First every text against the hubs of its bands, those with most company first, until it has a
+    # link: this joins the bulk of a group with little more than one link a text.
+    hubs_of = stored(
+        shared.join(hubs, "band")
+        .select(F.col("text_id").alias("a"), (-F.col("hub.minus_id")).alias("b"), "hub.company")
+        .where("a != b")
+        .groupBy("a")
+        .agg(F.transform(F.sort_array(F.collect_set(F.struct("company", "b")), asc=False), lambda h: h["b"]).alias("hubs")),
+        "hubs",
+    )
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        near = (
+            pairs.join(sketches.alias("x"), F.col("a") == F.col("x.text_id"))
+            .join(sketches.alias("y"), (F.col("b") == F.col("y.text_id")) & may_be_similar("x", "y", percent) & sets_overlap("x", "y", percent))
+            .select("a", "b")
+        )
+        return stored(confirmed(near, texts, percent), name)
+
+    links, tried = None, 0
+    while tried < bands_for(percent):
+        left = hubs_of if links is None else hubs_of.join(links.select("a"), "a", "left_anti")
+        pairs = left.select("a", F.explode(F.slice("hubs", tried + 1, tried + 1)).alias("b"))
+        found = linked(pairs, f"hub-links-{tried}")
+        links, tried = found if links is None else links.unionByName(found), 2 * tried + 1
+
+    # Then texts with a link against those of their hubs that are still in another group.
+    groups = stored(connected_components(links, "a", "b"), "hub-groups")
+    group_of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}"))
+    apart_from_hub = (
+        hubs_of.join(links.select("a"), "a", "left_semi")
+        .select("a", F.explode("hubs").alias("b"))
+        .join(group_of("a"), "a", "left")
+        .join(group_of("b"), "b", "left")
+        .where("coalesce(group_a, a) != coalesce(group_b, b)")
     )
-    links = stored(confirmed(near_hubs, texts, percent), "hub-links")
+    links = links.unionByName(linked(apart_from_hub.select("a", "b"), "further-hub-links"))
 
     # Then the texts of a band that are still in different groups, against each other.
     groups = connected_components(links, "a", "b")
@@ -271,6 +314,7 @@ def duplicate_groups(
             & (F.col("x.text_id") < F.col("y.text_id"))
             & (F.col("x.component") != F.col("y.component"))
             & may_be_similar("x", "y", percent)
+            & sets_overlap("x", "y", percent)
             & ~F.arrays_overlap(earlier_x, earlier_y),
         )
         .select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b"))

@@ -303,3 +303,33 @@ def test_exact_search(spark):
 def test_products_beyond_floating_point_stay_exact():
     big = np.array([[2**30 + 1, 3]], np.int64)
     assert topk.inner_products(big, big)[0, 0] == (2**30 + 1) ** 2 + 9
+
+
+def test_a_large_group_needs_about_one_link_a_text(spark, monkeypatch):
+    draw = random.Random(12)
+    base = [f"w{draw.randrange(5000)}" for _ in range(200)]
+    rows = []
+    for i in range(2000):
+        copy = list(base)
+        copy[draw.randrange(200)] = f"x{i}"
+        rows.append((i, " ".join(copy)))
+    sizes = []
+    confirm = near_duplicates.confirmed
+
+    def counted(pairs, texts, percent):
+        sizes.append(pairs.count())
+        return confirm(pairs, texts, percent)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    found = near_duplicates.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert sizes[0] <= 2000 and sum(sizes) <= 2200
+
+
+def test_no_exception_of_the_lexicon_is_left_out(spark):
+    harmless = [f"foul{i:05}x".translate(str.maketrans("0123456789", "bcdfghjkmn")) for i in range(21_000)]
+    rows = [(i, "foul words", 1) for i in range(40)] + [(100 + i, " ".join(harmless), 0) for i in range(2)]
+    rows += [(200 + i, "kind words", 0) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.fit_lexicon(documents, documents.select("doc_id", "toxic"))
+    assert all(lexicon.weights.get(f" {word} ") == 0 for word in harmless)
