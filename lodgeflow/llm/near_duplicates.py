@@ -179,9 +179,9 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
 
 def sets_overlap(a: str, b: str, percent: int) -> Column:
     """Whether two small sets share enough; true if either is large. One shared hash may hide behind another."""
-    shared = F.size(F.array_intersect(f"{a}.small_set", f"{b}.small_set")) + 1
-    enough = 100 * shared >= percent * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles") - shared)
-    return F.when(F.col(f"{a}.small_set").isNotNull() & F.col(f"{b}.small_set").isNotNull(), enough).otherwise(True)
+    shared = F.array_size(F.array_intersect(f"{a}.small_set", f"{b}.small_set")) + 1
+    total = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return F.coalesce((100 + percent) * shared >= percent * total, F.lit(True))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -314,8 +314,8 @@ def duplicate_groups(
             & (F.col("x.text_id") < F.col("y.text_id"))
             & (F.col("x.component") != F.col("y.component"))
             & may_be_similar("x", "y", percent)
-            & sets_overlap("x", "y", percent)
-            & ~F.arrays_overlap(earlier_x, earlier_y),
+            & ~F.arrays_overlap(earlier_x, earlier_y)
+            & sets_overlap("x", "y", percent),
         )
         .select(F.col("x.text_id").alias("a"), F.col("y.text_id").alias("b"))
     )
