@@ -5,6 +5,7 @@ column names and a run clock) to a DataFrame. Stateful ones take the previous
 state, or ``None`` on a first load, and return the next; writing is separate.
 """
 
+from lodgeflow.operators.bitemporal import bitemporal_history
 from lodgeflow.operators.checks import (
     check_count_match,
     check_not_null,
@@ -35,6 +36,7 @@ from lodgeflow.operators.scd2 import history_from_changes, scd2_check, scd2_dime
 __all__ = [
     "DEFAULT_WATERMARK",
     "EMPTY_TABLE_MARK",
+    "bitemporal_history",
     "check_count_match",
     "check_not_null",
     "check_unique",

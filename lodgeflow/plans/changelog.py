@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lodgeflow import functions as lf
 from lodgeflow import schemas
 from lodgeflow.functions.text import CANCELLED_STATUSES
+from lodgeflow.operators.bitemporal import bitemporal_history
 from lodgeflow.operators.components import connected_components
 from lodgeflow.operators.dedup import dedup_latest
 from lodgeflow.operators.joins import in_interval
@@ -137,6 +138,12 @@ def listing_history(spark: SparkSession, staging_dir: str) -> DataFrame:
     return history_from_changes(listings, "listing_id", LISTING_ATTRIBUTES)
 
 
+def listing_history_bitemporal(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Listing versions with the span in which the warehouse knew them, to explain or repeat past reports."""
+    listings = Staging(spark, staging_dir).listings
+    return bitemporal_history(listings, "listing_id", LISTING_ATTRIBUTES)
+
+
 def listing_price_history(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Each listing version's price against the version before it."""
     h = listing_history(spark, staging_dir)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +70,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A new, unique folder below :func:`shared_dir` for one job's tables."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@cache
+def send_library(application: str) -> None:
+    """Let the Python workers of an application import this library where only the driver has it installed."""
+    package = Path(__file__).resolve().parent
+    archive = f"{tempfile.mkdtemp(prefix='library-')}/{package.name}"
+    zipped = shutil.make_archive(archive, "zip", package.parent, package.name)
+    SparkSession.active().sparkContext.addPyFile(zipped)

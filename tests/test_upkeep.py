@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow import schemas
 from lodgeflow.operators.merge import in_partitions, merge_upsert, partition_changes
-from lodgeflow.plans import jobs, upkeep
+from lodgeflow.plans import drift, jobs, upkeep
 from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.refresh import ENTITIES, Refresh
 from lodgeflow.sources.staging import Staging
@@ -110,6 +110,28 @@ def test_repair_brings_in_all_rows_and_keeps_the_newest(spark, folder):
             assert again.read(table).count() == store.read(table).count()
 
 
+def test_drift_names_every_value_that_silver_lost_or_froze(spark, folder):
+    found = drift.silver_source_drift(spark, folder).collect()
+    expected = set()
+    for entity in ENTITIES:
+        silver = {r[entity.key]: r for r in wh.table(spark, folder, f"silver_{entity.name}").collect()}
+        for key, row in newest(Staging(spark, folder).table(entity.name).collect(), entity).items():
+            if key not in silver:
+                expected.add((entity.name, key, entity.key, "missing", None, str(key)))
+                continue
+            for c in entity.attributes:
+                issue = "stale" if c in entity.silver_updates else "frozen"
+                if silver[key][c] != row[c]:
+                    texts = [None if v is None else str(v).lower() if isinstance(v, bool) else str(v) for v in (silver[key][c], row[c])]
+                    expected.add((entity.name, key, c, issue, *texts))
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    assert {r.issue for r in found} == {"missing", "stale", "frozen"}
+    repaired, staging = wh.warehouse(spark, folder, "repaired"), Staging(spark, folder)
+    for entity in ENTITIES:
+        left = drift.value_differences(repaired.read(f"silver_{entity.name}"), staging.table(entity.name), entity)
+        assert left.where("issue <> 'frozen'").isEmpty()
+
+
 def test_late_versions_change_keys(spark):
     day = lambda n: dt.datetime(2024, 1, n, tzinfo=UTC)
     dim = "key string, id long, owner long, effective_from timestamp, effective_to timestamp, is_current boolean"
