@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import shutil
-import tempfile
 from collections.abc import Callable, Iterator
-from functools import cache
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.session import send_library
+
 #: Rows per Arrow batch. A row may hold megabytes (a text, a tile of vectors), so batches are small.
 BATCH_ROWS = 128
 
@@ -20,22 +18,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-@cache
-def _send_library(application: str) -> None:
-    """Let Python workers import this library where only the driver has it installed."""
-    package = Path(__file__).resolve().parents[1]
-    archive = f"{tempfile.mkdtemp(prefix='library-')}/{package.name}"
-    zipped = shutil.make_archive(archive, "zip", package.parent, package.name)
-    SparkSession.active().sparkContext.addPyFile(zipped)
-
-
 def map_batches(
     frame: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
     """``mapInArrow`` with batches small enough for very long texts."""
-    _send_library(frame.sparkSession.sparkContext.applicationId)
+    send_library(frame.sparkSession.sparkContext.applicationId)
     frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return frame.mapInArrow(work, schema)
 
