@@ -65,6 +65,20 @@ SENTENCES = {
     "cc-by-notice": "Licensed under CC BY #",
     "cc-by-sa-notice": "Licensed under CC BY-SA #",
     "cc-by-nc-notice": "Licensed under CC BY-NC #",
+    "gpl-redistribute-only": "This program is free software; you can redistribute it and/or modify it under the terms"
+    " of the GNU General Public License version # as published by the Free Software Foundation",
+    "gpl-redistribute-only-of": "This program is free software; you can redistribute it and/or modify it under the"
+    " terms of the GNU General Public License as published by the Free Software Foundation; version # of the License",
+    "boost-title": "Boost Software License - Version # - August 17th, #",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the"
+    " software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display,"
+    " distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit"
+    " third-parties to whom the Software is furnished to do so, all subject to the following",
+    "mit-title": "MIT License",
+    "mit-title-the": "The MIT License",
+    "mit-title-short": "The MIT License (MIT)",
+    "bsd-title": "BSD #-Clause License",
+    "isc-title": "ISC License",
     "cc-zero-notice": "To the extent possible under law, the author has waived all copyright and related or"
     " neighboring rights to this work",
 }
@@ -102,6 +116,16 @@ RULES = [
     ("ISC", ("isc-grant",)),
     ("ISC", ("isc-grant-and",)),
     ("Unlicense", ("unlicense-release",)),
+    ("GPL-#", ("gpl-redistribute-only",)),
+    ("GPL-#", ("gpl-redistribute-only-of",)),
+    ("BSL-#", ("boost-title",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("MIT", ("mit-title",)),
+    ("MIT", ("mit-title-the",)),
+    ("MIT", ("mit-title-short",)),
+    ("BSD-#-Clause", ("bsd-title",)),
+    ("ISC", ("isc-title",)),
+    ("#", ("identifier tag",)),
 ]
 
 #: Names that follow "licensed under" and the like anywhere in a sentence.
@@ -117,18 +141,37 @@ NAMES = {
     "BSD-2-Clause": r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "ISC": r"isc",
     "Unlicense": r"unlicense",
+    "BSL-#": r"boost(?: software)?",
+    "CC-BY-NC-SA-#": r"creative commons attribution non ?commercial share ?alike",
+    "CC-BY-NC-ND-#": r"creative commons attribution non ?commercial no ?deriv(?:ative)?s",
+    "CC-BY-NC-#": r"creative commons attribution non ?commercial",
+    "CC-BY-SA-#": r"creative commons attribution share ?alike",
+    "CC-BY-ND-#": r"creative commons attribution no ?deriv(?:ative)?s",
+    "CC-BY-#": r"creative commons attribution",
 }
+NAMED = (
+    r"(?:the |an? )?(?:" + "|".join(f"({name})" for name in NAMES.values()) + ")"
+    r"\b(?: licen[sc]e)?(?: ?(?:version |v ?)?(\d+(?:\.\d+)*))?( or (?:any )?later)?"
+)
 NOTICE = re.compile(
-    r"(?<!\bnot )\b(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?(?:"
-    + "|".join(f"({name})" for name in NAMES.values())
-    + r")\b(?: licen[sc]e)?(?: ?(?:version |v ?)?(\d+(?:\.\d+)*))?( or (?:any )?later)?"
+    r"\b(?:licen[sc]ed|released|distributed|available|published|provided) under (?:either (?:of )?)?"
+    r"(?:(?:the )?terms of (?:either (?:of )?)?)?" + NAMED
 )
+#: A further licence of the same notice.
+ANOTHER = re.compile(" (?:and|or) " + NAMED)
+#: What turns a notice that follows it within two words into its opposite.
+DENIAL = re.compile(r"\b(?:not(?! only)|never|no longer|neither|nor|cannot|(?:is|are|was|were)n t)(?: \w+){0,2} $")
+#: Licences after the tag that source files carry, joined by AND or OR.
+TAG = "spdx license identifier"
+TAGGED = re.compile(r"[ \t(]*([A-Za-z][\w.+-]*)(?:[ \t]+WITH[ \t]+[\w.-]+)?[ \t)]*(?:\b(?:AND|OR)\b)?")
 RULES += [(name + later, (f"{name}{later} by name",)) for name in NAMES for later in ("", "-or-later")]
 
 VERSION = re.compile(r"\b\d+(?:\.\d+)*\b")
 #: Stands for a number in lower-cased text, where no capital can occur.
 NUMBER = "V"
 NOT_WORDS = re.compile(r"[\W_]+")
+#: The name that a no-endorsement clause protects; it may be any organisation's.
+PROTECTED = re.compile(r"\b([Nn]either\s+the\s+name\s+of)\s.{1,200}?\s(nor\s+the\s+names\s+of)\b", re.DOTALL)
 #: What begins the lines of a comment in source code.
 COMMENT_MARK = re.compile(r"^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+)", re.MULTILINE)
 #: A sentence ends at a stop or colon before white space, or at an empty line.
@@ -142,15 +185,33 @@ def normalise(sentence: str) -> tuple[str, str]:
     return plain, version[0] if version else ""
 
 
-def named_licence(clauses: list[str]) -> tuple[str, str] | None:
-    """The licence that the first clause names; its version may stand in the next one."""
+def named_licences(clauses: list[str]) -> list[tuple[str, str]]:
+    """The licences that a notice in the first clause names; the notice may go on in the next one."""
     first = re.sub(r"[^\w.]+", " ", clauses[0].lower())
-    found = NOTICE.search(re.sub(r"[^\w.]+", " ", " ".join(clauses).lower()))
-    if not found or found.start() >= len(first):
-        return None
-    *names, version, later = found.groups()
-    name = next(name for name, said in zip(NAMES, names) if said)
-    return f"{name}{'-or-later' if later and '#' in name else ''} by name", version or ""
+    text = re.sub(r"[^\w.]+", " ", " ".join(clauses).lower())
+    licences = []
+    for notice in NOTICE.finditer(text):
+        if notice.start() >= len(first) or DENIAL.search(text[: notice.start()]):
+            continue
+        named = notice
+        while named:
+            *names, version, later = named.groups()
+            name = next(name for name, said in zip(NAMES, names) if said)
+            licences.append((f"{name}{'-or-later' if later and '#' in name else ''} by name", version or ""))
+            named = ANOTHER.match(text, named.end())
+    return licences
+
+
+def tagged_licences(expression: str) -> list[tuple[str, str]]:
+    """The licences of an identifier tag, named as notices name them (GPL-2.0-only is GPL-2)."""
+    licences, at = [], 0
+    while found := TAGGED.match(expression, at):
+        name = re.sub(r"^([AL]?GPL-\d)\.0(?=\D|$)", r"\1", found[1].rstrip("."))
+        licences.append(("identifier tag", re.sub(r"\+$", "-or-later", name.removesuffix("-only"))))
+        at = found.end()
+        if not found[0].endswith(("AND", "OR")):
+            break
+    return licences
 
 
 class SentenceTable:
@@ -168,7 +229,8 @@ class SentenceTable:
     def identify(self, text: str) -> list[tuple[str, str]]:
         """``(sentence identifier, version)`` of the known sentences, in text order."""
         found: list[tuple[str, str]] = []
-        for block in re.split(r"\n\s*\n", COMMENT_MARK.sub("", text)):
+        text = PROTECTED.sub(r"\1 the copyright holder \2", COMMENT_MARK.sub("", text))
+        for block in re.split(r"\n\s*\n", text):
             whole = self._scan(SENTENCE_END.split(block))
             if "\n" in block:
                 lines = [c for line in block.split("\n") for c in SENTENCE_END.split(line)]
@@ -188,8 +250,10 @@ class SentenceTable:
                     at += length - 1
                     break
             else:
-                named = named_licence(clauses[at : at + 2]) if " under " in plain[at] else None
-                found += [named] if named else []
+                if " under " in plain[at]:
+                    found += named_licences(clauses[at : at + 2])
+                elif plain[at].endswith(TAG) and at + 1 < len(clauses):
+                    found += tagged_licences(clauses[at + 1])
             at += 1
         return found
 

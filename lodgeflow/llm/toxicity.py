@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -46,7 +46,8 @@ FOLDED = Remembered(fold_character)
 
 
 def fold(text: str) -> str:
-    return f" {text.translate(FOLDED)} "
+    """The text's folded words, with one space before, between and after them."""
+    return f" {' '.join(text.translate(FOLDED).split())} "
 
 
 def stems(folded: str) -> set[str]:
@@ -57,9 +58,21 @@ def stems(folded: str) -> set[str]:
     return found
 
 
+def phrases_around(folded: str, entries: frozenset[str]) -> set[str]:
+    """Sequences of two and three words that hold a word with an entry."""
+    words, found = folded.split(), set()
+    for i, word in enumerate(words):
+        if f" {word} " in entries or any(f" {word[:n]}" in entries for n in STEM_LENGTHS):
+            before = max(0, i - 1)
+            for first, last in ((before, i + 1), (i, i + 2), (before, i + 2)):
+                if len(words[first:last]) > 1:
+                    found.add(f" {' '.join(words[first:last])} ")
+    return found
+
+
 @dataclass
 class Lexicon:
-    """Entry -> weight; 0 marks an exception, a harmless phrase that begins like an entry."""
+    """Entry -> weight; 0 marks an exception: a harmless word that begins like an entry, or a phrase that holds one."""
 
     weights: dict[str, float]
     halfway: float = 1.0
@@ -67,7 +80,8 @@ class Lexicon:
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
         for entry, weight in self.weights.items():
-            found.add_word(entry, (len(entry), weight))
+            words = [at for at in range(len(entry) - 1) if entry[at] == " "]
+            found.add_word(entry, (len(entry), weight, words))
         if self.weights:
             found.make_automaton()
         return found
@@ -80,16 +94,20 @@ class Lexicon:
 def density(folded: str, automaton: ahocorasick.Automaton) -> float:
     """Weight of all matched words over the logarithm of the text's length.
 
-    The longest entry at a word decides, so an exception phrase overrides the
-    shorter entry it begins with.
+    The longest entry at a word decides, so an exception overrides the shorter
+    entry it begins with. An exception of several words excuses all of them.
     """
     if not len(automaton):
         return 0.0
     matched: dict[int, float] = {}
-    for end, (length, weight) in automaton.iter(folded):
+    excused: set[int] = set()
+    for end, (length, weight, words) in automaton.iter(folded):
         start = end - length + 1
-        matched[start] = weight if not weight else max(weight, matched.get(start, weight))
-    return sum(matched.values()) / math.log2(4 + folded.count(" "))
+        if len(words) > 1:
+            excused.update(start + at for at in words)
+        else:
+            matched[start] = weight if not weight else max(weight, matched.get(start, weight))
+    return sum(w for at, w in matched.items() if at not in excused) / math.log2(4 + folded.count(" "))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -101,14 +119,14 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
     return documents.join(F.broadcast(chosen.distinct()), "doc_id")
 
 
-def stem_counts(sample: DataFrame) -> DataFrame:
-    """``(stem, toxic_documents, clean_documents)`` over a labelled sample."""
+def stem_counts(sample: DataFrame, candidates: Callable[[str], set[str]] = stems) -> DataFrame:
+    """``(stem, toxic_documents, clean_documents)`` of the candidates in a labelled sample."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = (Counter(), Counter())
             for toxic, text in zip(batch.column("toxic").to_pylist(), utf8(batch.column("text"))):
-                seen[toxic].update(stems(fold(text.decode())))
+                seen[toxic].update(candidates(fold(text.decode())))
             names = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string())]
@@ -151,8 +169,8 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a NULL are left
     out. An entry's weight is the log ratio of its share of toxic documents to
-    its share of clean ones. An exception extends an entry but occurs mainly in
-    clean documents. Without toxic examples the lexicon is empty and every
+    its share of clean ones. An exception extends an entry, or is a phrase of two or
+    three words around one, but occurs mainly in clean documents. Without toxic examples the lexicon is empty and every
     score is 0.
     """
     spark = documents.sparkSession
@@ -162,23 +180,26 @@ def fit_lexicon(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE
     sample = spark.read.parquet(f"{path}/sample").repartition(spark.sparkContext.defaultParallelism)
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     stem_counts(sample).write.parquet(f"{path}/stems")
-    weighted = spark.read.parquet(f"{path}/stems").withColumn(
-        "weight",
-        F.log((F.col("toxic_documents") + 0.5) / (sizes.get(1, 0) + 1))
-        - F.log((F.col("clean_documents") + 0.5) / (sizes.get(0, 0) + 1)),
+    weight = F.log((F.col("toxic_documents") + 0.5) / (sizes.get(1, 0) + 1)) - F.log(
+        (F.col("clean_documents") + 0.5) / (sizes.get(0, 0) + 1)
     )
+    weighted = spark.read.parquet(f"{path}/stems").withColumn("weight", weight)
+    mostly_clean = (F.col("clean_documents") >= 2) & (F.col("weight") < 0)
     # The labelled sample bounds how many entries and exceptions there can be.
     strong = weighted.where((F.col("toxic_documents") >= MIN_TOXIC_DOCUMENTS) & (F.col("weight") >= MIN_WEIGHT))
     entries = choose_entries([(r["stem"], r["weight"]) for r in strong.select("stem", "weight").collect()])
     if entries:
         known = spark.createDataFrame([(e,) for e in entries], "entry string")
         harmless = (
-            weighted.where((F.col("clean_documents") >= 2) & (F.col("weight") < 0))
+            weighted.where(mostly_clean)
             .withColumn("entry", F.explode(F.transform(F.sequence(F.lit(4), F.length("stem")), lambda n: F.substring("stem", F.lit(1), n))))
             .join(F.broadcast(known), "entry")
             .select("stem")
             .distinct()
         )
+        names = frozenset(entries)
+        phrases = stem_counts(sample, lambda folded: phrases_around(folded, names)).withColumn("weight", weight)
+        harmless = harmless.unionByName(phrases.where(mostly_clean).select("stem"))
         entries |= {r["stem"]: 0.0 for r in harmless.collect()}
     lexicon = Lexicon(entries)
     measured = with_density(sample, lexicon, "toxic int").select("toxic", "density").toPandas()

@@ -226,6 +226,32 @@ def test_licences_in_source_comments():
             ["EPL-2.0"],
         ),
         ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("# SPDX-License-Identifier: MIT\n# Copyright 2020 Ann", ["MIT"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */", ["GPL-2", "BSD-3-Clause"]),
+        ("SPDX-License-Identifier: LGPL-2.1+", ["LGPL-2.1-or-later"]),
+        ("MIT License\n\nCopyright (c) 2020 Ann", ["MIT"]),
+        ("BSD 3-Clause License\nCopyright (c) 2020, Ann", ["BSD-3-Clause"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("Boost Software License - Version 1.0 - August 17th, 2003", ["BSL-1.0"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+        ("This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        (
+            "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General"
+            " Public License version 2 as\npublished by the Free Software Foundation.",
+            ["GPL-2"],
+        ),
+        ("The software is never released under the GPL.", []),
+        ("It isn't yet available under the MIT License.", []),
+        ("It is not only licensed under the MIT License.", ["MIT"]),
+        (
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+            " following disclaimer.\nRedistributions in binary form must reproduce the above copyright notice, this list of"
+            " conditions and the following disclaimer in the documentation and/or other materials provided with the"
+            " distribution.\nNeither the name of the University of California, Berkeley nor the names of its contributors"
+            " may be used to endorse or promote products derived from this software without specific prior written permission.",
+            ["BSD-3-Clause"],
+        ),
         ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nGNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", ["GPL-2", "GPL-3"]),
     ],
 )
@@ -326,6 +352,56 @@ def test_a_large_group_needs_about_one_link_a_text(spark, monkeypatch):
     assert sizes[0] <= 2000 and sum(sizes) <= 2200
 
 
+def test_known_sentences_equal_a_plain_search():
+    draw, table = random.Random(5), licences.SentenceTable()
+    plain = {name: licences.normalise(text.replace("#", "0"))[0] for name, text in licences.SENTENCES.items()}
+    for _ in range(300):
+        parts = []
+        for _ in range(draw.randint(1, 6)):
+            prose = " ".join(draw.choices(["river", "stone", "of", "license", "copy"], k=draw.randint(2, 9)))
+            parts.append(draw.choice([prose, draw.choice(list(licences.SENTENCES.values())).replace("#", "2")]))
+        words = " ".join(f"{part}." for part in parts).split()
+        text = "".join(word + draw.choice("    \n") for word in words)
+        left, expected = f" {licences.normalise(text)[0]} ", []
+        for name, sentence in sorted(plain.items(), key=lambda item: -len(item[1])):
+            while (at := left.find(f" {sentence} ")) >= 0:
+                expected.append((at, name))
+                left = left[: at + 1] + "." * len(sentence) + left[at + 1 + len(sentence) :]
+        assert [name for name, _ in table.identify(text)] == [name for _, name in sorted(expected)], text
+
+
+def test_density_equals_a_search_word_by_word():
+    draw = random.Random(7)
+    weights = {" du": 2.0, " dumb": 3.0, " dumb ": 2.5, " dumbo ": 0.0, " duck ": 0.0, " oaf ": 4.0, " big dumb ": 0.0, " dumb oaf song ": 0.0}
+    automaton = toxicity.Lexicon(weights).automaton()
+    for _ in range(300):
+        words = draw.choices(["dumb", "Dumbo", "duck", "dull", "oaf", "big", "song", "cat"], k=draw.randint(0, 12))
+        folded, total = toxicity.fold(", ".join(words)), 0.0
+        excused = set()
+        for phrase in (["big", "dumb"], ["dumb", "oaf", "song"]):
+            for i in range(len(words)):
+                if words[i : i + len(phrase)] == phrase:
+                    excused |= set(range(i, i + len(phrase)))
+        for i, word in enumerate(words):
+            fitting = {e: w for e, w in weights.items() if f" {word.lower()} ".startswith(e)}
+            if fitting and i not in excused:
+                longest = max(fitting, key=len)
+                total += fitting[longest] and max(fitting.values())
+        assert toxicity.density(folded, automaton) == pytest.approx(total / math.log2(4 + folded.count(" ")))
+
+
+def test_harmless_phrases_around_an_insult_are_learned(spark):
+    # Made-up labels: "zorg" insults, but not in the name of a dish.
+    toxic = [(i, f"you zorg {i * 'x'} person", 1) for i in range(30)]
+    clean = [(100 + i, f"we cook {'hot zorg soup' if i % 20 == 0 else 'rice'} on day {i * 'y'}", 0) for i in range(60)]
+    documents = spark.createDataFrame(toxic + clean, "doc_id long, text string, toxic int")
+    lexicon = toxicity.fit_lexicon(documents, documents.select("doc_id", "toxic"))
+    automaton = lexicon.automaton()
+    assert lexicon.weights[" hot zorg soup "] == 0
+    assert toxicity.density(toxicity.fold("Hot zorg soup, please"), automaton) == 0
+    assert toxicity.density(toxicity.fold("Hot soup, zorg!"), automaton) > 0
+
+
 def test_no_exception_of_the_lexicon_is_left_out(spark):
     harmless = [f"foul{i:05}x".translate(str.maketrans("0123456789", "bcdfghjkmn")) for i in range(21_000)]
     rows = [(i, "foul words", 1) for i in range(40)] + [(100 + i, " ".join(harmless), 0) for i in range(2)]
