@@ -61,6 +61,13 @@ def bronze_rows(visible: DataFrame, entity: schemas.Entity, mark, run_at: dt.dat
     return add_ingest_metadata(rows, run_at)
 
 
+def without_names(hosts: DataFrame, erased: DataFrame) -> DataFrame:
+    """``hosts`` with ``host_name`` NULL for each ``host_id`` in ``erased``, which holds an id once."""
+    marked = hosts.join(erased.select("host_id", F.lit(True).alias("_erased")), "host_id", "left")
+    name = F.when(F.col("_erased").isNull(), F.col("host_name")).alias("host_name")
+    return marked.select(*[name if c == "host_name" else c for c in hosts.columns])
+
+
 # -- silver ------------------------------------------------------------------
 def silver_increment(bronze: DataFrame, mark) -> DataFrame:
     """Bronze rows loaded after ``mark`` (the largest ``_silver_loaded_at``).
@@ -81,17 +88,20 @@ def missing_rows(visible: DataFrame, bronze: DataFrame, entity: schemas.Entity)
     return visible.select(*entity.columns).exceptAll(bronze.select(*entity.columns))
 
 
+def newest_versions(bronze: DataFrame, increment: DataFrame, entity: schemas.Entity) -> DataFrame:
+    """The newest bronze row, by ``created_at``, of each key in ``increment``, with ``_rn`` = 1. NULL keys are left out."""
+    keys = increment.select(entity.key).distinct()
+    order = ["created_at", *[c for c in entity.columns if c not in (entity.key, "created_at")], "_bronze_loaded_at"]
+    return dedup_latest(bronze.join(keys, entity.key, "left_semi"), [entity.key], order, rank_column="_rn")
+
+
 def silver_repairs(bronze: DataFrame, silver: DataFrame, entity: schemas.Entity, run_at: dt.datetime) -> DataFrame:
     """The newest bronze row of each key that the load at ``run_at`` touched, where silver lacks or contradicts it.
 
     Newest is by ``created_at``, not by load time, so an older row that was
     appended late never replaces a newer one. NULL keys are left out.
     """
-    keys = bronze.where(F.col("_bronze_loaded_at") == ts(run_at)).select(entity.key).distinct()
-    others = [c for c in entity.columns if c not in (entity.key, "created_at")]
-    newest = dedup_latest(
-        bronze.join(keys, entity.key, "left_semi"), [entity.key], ["created_at", *others], rank_column="_rn"
-    )
+    newest = newest_versions(bronze, bronze.where(F.col("_bronze_loaded_at") == ts(run_at)), entity)
     same = F.lit(True)
     for c in entity.silver_updates:
         same = same & newest[c].eqNullSafe(silver[c])

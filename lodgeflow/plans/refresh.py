@@ -26,7 +26,8 @@ row counts, per partition for upserts.
 
 :meth:`Refresh.repair` is a run that also takes the rows that earlier runs
 left behind. :meth:`Refresh.rebuild_gold` makes the gold layer anew from
-stored silver and history.
+stored silver and history. :meth:`Refresh.erase_hosts` takes hosts' names out of
+all layers and keeps them out of later runs.
 """
 
 from __future__ import annotations
@@ -67,6 +68,10 @@ ENTITIES = (schemas.BOOKING, schemas.HOST, schemas.LISTING)
 SILVER_PARTITIONS = ("year", "month", "day")
 LISTING_PARTITIONS = ("country",)
 FACT_PARTITIONS = ("booking_date_key",)
+#: Hosts whose names no layer may hold.
+ERASED_HOSTS = "erased_hosts"
+#: Tables that hold host names, and how they are partitioned.
+NAMED_TABLES = {"bronze_hosts": ("_bronze_load_date",), "silver_hosts": SILVER_PARTITIONS, "snp_hosts": (), "dim_host": ()}
 # Size of the distinct-count sketch stored with each bronze load: 2 ** 14
 # registers estimate within about 1 %.
 SKETCH_SIZE = 14
@@ -207,6 +212,40 @@ class Refresh:
         self.store.mark(run_at, "complete")
         self.store.commit()
 
+    def erase_hosts(self, run_at: dt.datetime, requests: DataFrame) -> list[str]:
+        """Set the names of the hosts in ``requests`` (``host_id``) to NULL in every layer, for good.
+
+        Nothing else changes: rows, keys, versions and watermarks stay. The hosts
+        are listed in ``erased_hosts``, and later runs read their names as NULL
+        from staging. Older versions of the tables are removed, as they hold the
+        names. Returns the folders that stay because another process wrote them;
+        their owner has to remove them. NULL ids are ignored, and erasing again
+        changes nothing.
+        """
+        if self._unfinished(run_at):
+            raise ValueError("the last run did not finish; resume it before erasing")
+        known, asked = self.store.read(ERASED_HOSTS), requests.select(F.col("host_id").cast("bigint")).where("host_id IS NOT NULL")
+        if known is None or not asked.join(known, "host_id", "left_anti").isEmpty():
+            listed = asked if known is None else asked.unionByName(known)
+            self.store.stage(self.store.write(listed.distinct(), ERASED_HOSTS, run_at), "erase")
+        erased = self.store.read(ERASED_HOSTS)
+
+        def erase(table: str, partition_by: Sequence[str]) -> None:
+            rows = self.store.read(table)
+            if rows is None or rows.where("host_name IS NOT NULL").join(erased, "host_id", "left_semi").isEmpty():
+                return
+            metrics = self.store.current(table).metrics
+            load = self.store.write(layers.without_names(rows, erased), table, run_at, partition_by)
+            self.store.stage(load.measured(**metrics), "erase")
+
+        concurrently([lambda t=t, p=p: erase(t, p) for t, p in NAMED_TABLES.items()])
+        self.store.mark(run_at, "complete")
+        self.store.commit()
+        left = [folder for table in NAMED_TABLES for folder in self.store.remove_old_versions(table)]
+        if left:
+            log.warning("folders written by other processes may still hold erased names: %s", left)
+        return left
+
     def _unfinished(self, run_at: dt.datetime) -> list[str]:
         """Steps that the last run committed, if it stopped before its end."""
         runs = self.store.runs()
@@ -266,6 +305,12 @@ class Refresh:
         return Load(run_at, table, current.folders, current.schema_json, metrics)
 
     # -- bronze ----------------------------------------------------------
+    def _visible(self, entity: schemas.Entity, until: dt.datetime) -> DataFrame:
+        """Staging rows landed by ``until``, without the names of erased hosts."""
+        rows = self.staging.visible(entity.name, until)
+        erased = self.store.read(ERASED_HOSTS) if entity is schemas.HOST else None
+        return rows if erased is None else layers.without_names(rows, erased)
+
     def _bronze_increment(self, entity: schemas.Entity, run_at, visible_until) -> Load:
         """Append the visible rows above the table's mark: its largest ``created_at`` so far.
 
@@ -274,13 +319,13 @@ class Refresh:
         """
         before = self.store.current(bronze_table(entity))
         mark = (_from_iso(before.metrics["next_mark"]) or EMPTY_TABLE_MARK) if before else None
-        visible = self.staging.visible(entity.name, visible_until)
+        visible = self._visible(entity, visible_until)
         return self._append(layers.bronze_rows(visible, entity, mark, run_at), entity, run_at, mark)
 
     def _bronze_repair(self, entity: schemas.Entity, run_at, visible_until) -> Load:
         """Append every visible row that bronze lacks."""
         bronze = self.store.read(bronze_table(entity))
-        missing = layers.missing_rows(self.staging.visible(entity.name, visible_until), bronze, entity)
+        missing = layers.missing_rows(self._visible(entity, visible_until), bronze, entity)
         mark = _from_iso(self.store.current(bronze_table(entity)).metrics["next_mark"])
         return self._append(layers.add_ingest_metadata(missing, run_at), entity, run_at, mark)
 
@@ -307,7 +352,7 @@ class Refresh:
         parts = []
         for entity in self.entities:
             bronze = self.store.read(bronze_table(entity))
-            failed = check_count_match(self.staging.visible(entity.name, visible_until), bronze)
+            failed = check_count_match(self._visible(entity, visible_until), bronze)
             parts.append(
                 failed.select(
                     F.lit(entity.name).alias("table_name"),
@@ -391,7 +436,8 @@ class Refresh:
 
             return work
 
-        tasks = [chain(schemas.HOST, "dim_host"), chain(schemas.LISTING, "dim_listing", LISTING_PARTITIONS)]
+        dimensions = ((schemas.HOST, "dim_host", ()), (schemas.LISTING, "dim_listing", LISTING_PARTITIONS))
+        tasks = [chain(*dimension) for dimension in dimensions if dimension[0] in self.entities]
         if "calendar" in todo:
             tasks += [self._timed("calendar", self._dim_date, run_at), self._timed("calendar", self._status_seed, run_at)]
         concurrently(tasks)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
+from lodgeflow.plans.quarantine import GatedRefresh
 from lodgeflow.plans.refresh import BRONZE_AND_SILVER, ENTITIES, LAYERS, Refresh, RunInterrupted
 from lodgeflow.session import configure, new_workspace
 from lodgeflow.sources.staging import Staging
@@ -57,6 +58,7 @@ def build(
     entities: tuple = ENTITIES,
     start_from: TableStore | None = None,
     repair: bool = False,
+    refresh_type: type[Refresh] = Refresh,
 ) -> TableStore:
     """Run the schedule over ``staging_dir`` into a new store and return it.
 
@@ -67,6 +69,7 @@ def build(
     new input). ``start_from`` forks an existing store after its last run
     before the first of ``runs``, so shared runs are not repeated. With
     ``repair`` the runs also take the rows that earlier ones left behind.
+    ``refresh_type`` is the kind of run.
     """
     configure(spark)
     staging = Staging(spark, staging_dir)
@@ -77,7 +80,7 @@ def build(
     else:
         store = None
     store = store or TableStore(spark, new_workspace(spark, "warehouse"))
-    refresh = Refresh(staging, store, as_written_dims=as_written_dims, entities=entities)
+    refresh = refresh_type(staging, store, as_written_dims=as_written_dims, entities=entities)
     store.reports = []
     for run_at in schedule:
         if interrupt and run_at == interrupt[0]:
@@ -116,6 +119,7 @@ def warehouse(spark: SparkSession, staging_dir: str, variant: str = "quarterly")
       (forked from the quarterly build after R9).
     * ``repaired``: the nine runs plus a repair at 2025-07-01 of what they
       left behind (forked likewise).
+    * ``gated``: the nine runs behind a gate that holds bad bookings rows back.
     * ``full_load``: one bronze and silver run of bookings at 2025-04-01
       into an empty warehouse.
     """
@@ -126,6 +130,7 @@ def warehouse(spark: SparkSession, staging_dir: str, variant: str = "quarterly")
         "restart": {"interrupt": (QUARTERLY_RUNS[4], "bronze"), "runs": QUARTERLY_RUNS[4:]},
         "rerun": {"runs": (RERUN_AT,)},
         "repaired": {"runs": (RERUN_AT,), "repair": True},
+        "gated": {"refresh_type": GatedRefresh},
         "full_load": {
             "runs": (LAST_RUN,),
             "layers": BRONZE_AND_SILVER,

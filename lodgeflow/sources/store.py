@@ -8,7 +8,8 @@ ones, and those of an upsert replace only the partitions that it wrote. So
 * a load that dies before its log row changes nothing, and a restart reads
   consistent inputs;
 * an untouched partition keeps its files, however often the table is loaded;
-* folders are never deleted or renamed, and every version stays readable.
+* every version stays readable, unless :meth:`TableStore.remove_old_versions`
+  removes those of one table.
 
 The store needs a single writer and strictly increasing run clocks.
 """
@@ -66,6 +67,7 @@ class TableStore:
         self.log_path = f"{self.root}/{log_name}"
         self.entries: list[Load] = self._read_log()
         self.staged: list[Load] = []
+        self.made: set[tuple[str, str]] = set()  # (table, folder) that this object wrote
 
     # -- log -----------------------------------------------------------------
     def _read_log(self) -> list[Load]:
@@ -141,9 +143,14 @@ class TableStore:
         rows = self.spark.read.schema(load.schema).option("basePath", base)
         return rows.parquet(*(f"{base}/{folder}" for folder in load.folders)).select(*load.schema.fieldNames())
 
+    def _new_folder(self, table_name: str, run_at: dt.datetime) -> str:
+        folder = f"load={run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.made.add((table_name, folder))
+        return folder
+
     def write(self, df: DataFrame, table_name: str, run_at: dt.datetime, partition_by: tuple[str, ...] = ()) -> Load:
         """Write ``df`` as the whole table; it is current once staged."""
-        folder = f"load={run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder(table_name, run_at)
         path = f"{self.root}/{table_name}/{folder}"
         writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
         writer.partitionBy(*partition_by).parquet(path)
@@ -162,7 +169,28 @@ class TableStore:
 
     def append(self, df: DataFrame, table_name: str, run_at: dt.datetime, partition_by: tuple[str, ...]) -> Load:
         """Write ``df`` beside all rows that the table has."""
-        folder = f"load={run_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder(table_name, run_at)
         df.write.partitionBy(*partition_by).parquet(f"{self.root}/{table_name}/{folder}")
         before = self.current(table_name)
         return Load(run_at, table_name, (*(before.folders if before else ()), folder), df.schema.json())
+
+    def remove_old_versions(self, table_name: str) -> list[str]:
+        """Remove the folders that a table's current version does not use, also those of loads that died.
+
+        Only folders that this object wrote are removed. The paths of all others are returned.
+        """
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table_name}")
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        current = self.current(table_name)
+        if current is None or not files.exists(path):
+            return []
+        used, left = {folder.partition("/")[0] for folder in current.folders}, []
+        for found in files.listStatus(path):
+            folder = found.getPath().getName()
+            if folder in used:
+                continue
+            if (table_name, folder) in self.made:
+                files.delete(found.getPath(), True)
+            else:
+                left.append(found.getPath().toString())
+        return left
