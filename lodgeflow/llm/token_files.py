@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,17 @@ from lodgeflow.llm.token_ids import VOCABULARY_FILE, encode_document, word_encod
 SEQUENCE_TOKENS = 2048
 #: Tokens one task gathers before it packs them; more give fuller rows.
 BUFFER_TOKENS = 8_000_000
-PAD_ID = 0
+#: Ids and positions are unsigned 16-bit integers; unused places hold 0.
+ID_BYTES = 2
+PADDING = b"\0"
+ROW_TYPES = {
+    "sequence_id": pa.int64(),
+    "input_ids": pa.binary(),
+    "position_ids": pa.binary(),
+    "segment_ends": pa.list_(pa.int32()),
+    "doc_ids": pa.list_(pa.int64()),
+    "starts": pa.list_(pa.int64()),
+}
 
 
 class CapacityTree:
@@ -89,49 +100,42 @@ def packed_token_rows(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(vocabulary_path)
+        encoder = word_encoder(vocabulary_path, ID_BYTES)
         written = TaskContext.get().partitionId() << 40
-        held: list[tuple[int, int, np.ndarray]] = []
+        row_bytes = capacity * ID_BYTES
+        counting = np.arange(capacity, dtype="<u2").tobytes()
+        held: list[tuple[int | None, int, bytes]] = []
         gathered = 0
 
         def rows() -> Iterator[pa.RecordBatch]:
             nonlocal written
-            plan = best_fit_decreasing([len(ids) for *_, ids in held], capacity)
+            plan = best_fit_decreasing([len(ids) // ID_BYTES for *_, ids in held], capacity)
             for first in range(0, len(plan), 1000):
-                columns: list[list] = [[] for _ in range(6)]
+                columns: list[list] = [[] for _ in ROW_TYPES]
                 for row in plan[first : first + 1000]:
-                    segments = [held[i] for i in row]
-                    ends = np.cumsum([0] + [len(ids) for *_, ids in segments])
-                    matrix = np.full(capacity, PAD_ID, "<u2")
-                    matrix[: ends[-1]] = np.concatenate([ids for *_, ids in segments])
-                    positions = np.zeros(capacity, "<u2")
-                    positions[: ends[-1]] = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
-                    for column, value in zip(
-                        columns,
-                        (
-                            written,
-                            matrix.tobytes(),
-                            positions.tobytes(),
-                            ends.tolist(),
-                            [doc_id for doc_id, *_ in segments],
-                            [start for _, start, _ in segments],
-                        ),
-                    ):
+                    doc_ids, starts, segments = zip(*[held[i] for i in row])
+                    values = (
+                        written,
+                        b"".join(segments).ljust(row_bytes, PADDING),
+                        b"".join([counting[: len(ids)] for ids in segments]).ljust(row_bytes, PADDING),
+                        list(accumulate([len(ids) // ID_BYTES for ids in segments], initial=0)),
+                        doc_ids,
+                        starts,
+                    )
+                    for column, value in zip(columns, values):
                         column.append(value)
                     written += 1
-                types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types)],
-                    names=["sequence_id", "input_ids", "position_ids", "segment_ends", "doc_ids", "starts"],
+                    [pa.array(c, t) for c, t in zip(columns, ROW_TYPES.values())], names=list(ROW_TYPES)
                 )
             held.clear()
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
-                ids = np.frombuffer(encode_document(text, encoder), "<u4").astype("<u2")
-                for start in range(0, len(ids), capacity):
-                    held.append((doc_id, start, ids[start : start + capacity]))
-                gathered += len(ids)
+                ids = encode_document(text, encoder, ID_BYTES)
+                for start in range(0, len(ids), row_bytes):
+                    held.append((doc_id, start // ID_BYTES, ids[start : start + row_bytes]))
+                gathered += len(ids) // ID_BYTES
             if gathered >= BUFFER_TOKENS:
                 yield from rows()
                 gathered = 0

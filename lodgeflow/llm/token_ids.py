@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -16,9 +16,9 @@ END_ID = 0
 REMEMBERED_WORDS = 1_200_000
 
 
-@cache
-def word_encoder(vocabulary_path: str) -> Remembered:
-    """Word -> its token ids as little-endian unsigned 32-bit integers.
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary_path: str, id_bytes: int = 4) -> Remembered:
+    """Word -> its token ids as little-endian unsigned integers of ``id_bytes`` bytes; an id too large for them fails.
 
     This vocabulary drops white space and never joins characters across it, so
     a text's ids are those of its words in order. Each distinct word is encoded
@@ -30,13 +30,13 @@ def word_encoder(vocabulary_path: str) -> Remembered:
 
     def encode(word: bytes) -> bytes:
         ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return b"".join(i.to_bytes(id_bytes, "little") for i in ids)
 
     return Remembered(encode, REMEMBERED_WORDS)
 
 
-def encode_document(text: bytes, encoder: Remembered) -> bytes:
-    """All ids of a text and the closing id, four bytes each."""
+def encode_document(text: bytes, encoder: Remembered, id_bytes: int = 4) -> bytes:
+    """All ids of a text and the closing id, ``id_bytes`` bytes each, as ``encoder`` gives them."""
     ids = b"".join(map(encoder.__getitem__, words_of(text)))
     encoder.trim()
-    return ids + END_ID.to_bytes(4, "little")
+    return ids + END_ID.to_bytes(id_bytes, "little")
