@@ -14,6 +14,7 @@ from lodgeflow.plans import jobs, upkeep
 from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.quarantine import GatedRefresh
 from lodgeflow.plans.refresh import NAMED_TABLES, Refresh
+from lodgeflow.sources.seeds import load_booking_status
 from lodgeflow.sources.staging import Staging
 from lodgeflow.sources.store import TableStore
 
@@ -32,7 +33,7 @@ def first_run(at):
 
 def test_gate_holds_and_releases_as_a_row_by_row_check_does(spark, folder):
     staging = Staging(spark, folder)
-    statuses = {r.booking_status for r in wh.table(spark, folder, "dim_booking_status").collect()}
+    statuses = {r.booking_status for r in load_booking_status(spark).collect()}
     known = {}
     for r in staging.listings.where("listing_id IS NOT NULL").collect():
         known[r.listing_id] = min(first_run(r.landed_at), known.get(r.listing_id, wh.LAST_RUN))
