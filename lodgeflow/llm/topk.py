@@ -153,7 +153,8 @@ def nearest(
             yield top(key)
 
     found = map_batches(
-        asked.join(sharded, ["shard", "width"]).drop("shard", "tile"),
+        # A tile is far larger than Spark expects of a binary column, so no side may be broadcast.
+        asked.hint("merge").join(sharded, ["shard", "width"]).drop("shard", "tile"),
         search,
         "query_id long, vec_id long, score long",
     )

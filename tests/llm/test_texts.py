@@ -326,6 +326,15 @@ def test_exact_search(spark):
     assert topk.nearest(table.where("false"), table).count() == 0
 
 
+def test_nearest_sends_no_tiles_through_the_driver(spark, tmp_path):
+    rows = [(i, [float(i % 7), float(i % 5)]) for i in range(200)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "vectors"))
+    table = spark.read.parquet(str(tmp_path / "vectors"))
+    found = topk.nearest(table, table.where("vec_id % 10 = 0"))
+    assert found.count() == 200
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_products_beyond_floating_point_stay_exact():
     big = np.array([[2**30 + 1, 3]], np.int64)
     assert topk.inner_products(big, big)[0, 0] == (2**30 + 1) ** 2 + 9
