@@ -20,6 +20,7 @@ from lodgeflow.operators.increments import filter_high_water_mark
 from lodgeflow.operators.joins import current_version_join, lookup_with_default, point_in_time_join
 from lodgeflow.operators.merge import merge_upsert
 from lodgeflow.operators.scd2 import scd2_check, scd2_dimension
+from lodgeflow.session import few_rows
 from lodgeflow.sources.calendar import date_spine
 
 BRONZE_METADATA = ("_bronze_loaded_at", "_bronze_load_date", "year", "month", "day")
@@ -194,7 +195,7 @@ DIMENSION_UPDATES = ("effective_to", "is_current")
 
 def set_watermarks(control: DataFrame | None, spark: SparkSession, workflows: Sequence[str], run_at: dt.datetime) -> DataFrame:
     """Upsert ``(wf_name, run_at)`` for each workflow into the control state."""
-    rows = spark.createDataFrame([(name, run_at) for name in workflows], schemas.CONTROL)
+    rows = few_rows(spark, [(name, run_at) for name in workflows], schemas.CONTROL)
     return merge_upsert(control, rows, ["wf_name"], ["last_processed_at"])
 
 

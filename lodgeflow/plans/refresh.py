@@ -425,14 +425,13 @@ class Refresh:
         the fact needs both dimensions. The watermarks of the workflows
         loaded in this run advance together, after their tables are written.
         """
-        marks = {wf: self._watermark(wf) for wf in schemas.GOLD_WORKFLOWS if wf in todo}
 
         def chain(entity: schemas.Entity, wf_name: str, partition_by=()):
             def work():
                 if "snapshot" in todo:
                     self._timed("snapshot", self._snapshot, entity, run_at)()
                 if wf_name in todo:
-                    self._timed(wf_name, self._dimension, entity, wf_name, marks[wf_name], run_at, partition_by)()
+                    self._timed(wf_name, self._dimension, entity, wf_name, self._watermark(wf_name), run_at, partition_by)()
 
             return work
 
@@ -442,7 +441,7 @@ class Refresh:
             tasks += [self._timed("calendar", self._dim_date, run_at), self._timed("calendar", self._status_seed, run_at)]
         concurrently(tasks)
         if "fct_bookings" in todo:
-            self._timed("fct_bookings", self._fct_bookings, marks["fct_bookings"], run_at)()
+            self._timed("fct_bookings", self._fct_bookings, self._watermark("fct_bookings"), run_at)()
         self._advance_watermarks([wf for wf in schemas.GOLD_WORKFLOWS if wf in todo], run_at)
 
     def _advance_watermarks(self, workflows: Sequence[str], run_at) -> None:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 import tempfile
 import uuid
 from functools import cache
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Settings every job needs: UTC clocks (surrogate keys hash the text form of
 # timestamps, so it must not depend on the machine), micro-second parquet
@@ -72,6 +75,19 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def few_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A table of a few rows that travels with the plan, so no Python worker has to start for it.
+
+    Times without a zone are in local time.
+    """
+
+    def column(i: int) -> pa.Array:
+        values = [row[i] for row in rows]
+        return pa.array([v.astimezone(dt.timezone.utc) if isinstance(v, dt.datetime) else v for v in values])
+
+    return spark.createDataFrame(pa.table([column(i) for i in range(len(schema))], names=schema.fieldNames()), schema)
+
+
 @cache
 def send_library(application: str) -> None:
     """Let the Python workers of an application import this library where only the driver has it installed."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeflow import schemas
+from lodgeflow.session import few_rows
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -27,5 +28,5 @@ def load_booking_status(spark: SparkSession) -> DataFrame:
     if header != ",".join(f.name for f in fields):
         raise ValueError(f"unexpected seed header {header!r}")
     types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
-    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    rows = few_rows(spark, [(line,) for line in lines], T.StructType().add("line", "string"))
     return rows.select(F.from_csv("line", types, {"mode": "FAILFAST"}).alias("row")).select("row.*")

@@ -26,6 +26,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lodgeflow.session import few_rows
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -107,7 +109,7 @@ class TableStore:
             (seq, x.run_at, x.step, x.table_name, list(x.folders), x.schema_json, json.dumps(x.metrics, default=str))
             for seq, x in enumerate(loads, first)
         ]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        few_rows(self.spark, rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
     def current(self, table_name: str) -> Load | None:
         return next((x for x in reversed([*self.entries, *self.staged]) if x.table_name == table_name), None)

@@ -13,9 +13,10 @@ from lodgeflow.operators.increments import max_or_default
 from lodgeflow.operators.ranking import dense_rank_desc
 from lodgeflow.plans import layers
 from lodgeflow.plans.refresh import BRONZE_AND_SILVER, Refresh
+from lodgeflow.session import few_rows
 from lodgeflow.sources.seeds import load_seed
 from lodgeflow.sources.staging import Staging
-from lodgeflow.sources.store import TableStore
+from lodgeflow.sources.store import LOG_SCHEMA, TableStore
 
 UTC = dt.timezone.utc
 FIRST, SECOND, THIRD = (dt.datetime(2024, m, 1, tzinfo=UTC) for m in (1, 7, 8))
@@ -94,3 +95,12 @@ def test_ranks_have_no_gaps_at_size(spark):
 def test_a_long_path_is_one_component(spark):
     path = spark.range(1000).selectExpr("(id * 617) % 1001 AS src", "((id + 1) * 617) % 1001 AS dst")
     assert connected_components(path).selectExpr("count(*)", "max(component)").first()[:] == (1001, 0)
+
+
+def test_log_rows_travel_with_the_plan(spark):
+    at = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    for folders, table in (([], None), (["a", "b"], "t")):
+        rows = [(0, at, "bronze", None, [], None, "{}"), (1, at.astimezone().replace(tzinfo=None), "bronze", table, folders, None, "{}")]
+        found = few_rows(spark, rows, LOG_SCHEMA)
+        assert found.schema == LOG_SCHEMA and found.exceptAll(spark.createDataFrame(rows, LOG_SCHEMA)).isEmpty()
+        assert found.count() == 2 and "LocalRelation" in found._jdf.queryExecution().optimizedPlan().toString()
