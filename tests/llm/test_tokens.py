@@ -5,18 +5,24 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from lodgeflow.llm import packing, pieces, token_counts, token_files
+from lodgeflow.llm import packing, pieces, token_counts, token_files, token_ids
 
 from .conftest import ODD_ROWS
 
 
+@cache
+def library(vocabularies: str) -> Tokenizer:
+    return Tokenizer.from_file(f"{vocabularies}/word_bpe_49k.json")
+
+
 def library_ids(vocabularies: str, text: str | None) -> list[int]:
-    tokenizer = Tokenizer.from_file(f"{vocabularies}/word_bpe_49k.json")
+    tokenizer = library(vocabularies)
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
@@ -47,6 +53,34 @@ def test_patterns_use_every_piece_once_and_few_sequences():
     assert packing.plan_patterns({}, 64) == []
 
 
+def test_plain_words_are_encoded_piece_by_piece_as_the_library_does(vocabularies, monkeypatch):
+    path = f"{vocabularies}/word_bpe_49k.json"
+    letters = random.Random(5)
+    # Made-up words: endings, digits, Latin-1 letters and signs, special tokens, other alphabets.
+    parts = ["'s", "'LL", "!", "'", "7", "42", "Straße", "É", "ÿ", "×", "a", "The", "<|", "<|endoftext|>", "e\u0301", "\u00ad", "ΣΑΣ", "½"]
+    words = {"".join(letters.choices(parts, k=letters.randint(1, 5))) for _ in range(3000)}
+    whole_words = []
+
+    class Library:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.model = tokenizer, tokenizer.model
+            self.no_truncation, self.no_padding = tokenizer.no_truncation, tokenizer.no_padding
+
+        def encode(self, text, **options):
+            whole_words.append(text)
+            return self.tokenizer.encode(text, **options)
+
+        @classmethod
+        def from_file(cls, path):
+            return cls(Tokenizer.from_file(path))
+
+    monkeypatch.setattr(token_ids, "Tokenizer", Library)
+    encoder = token_ids.word_encoder.__wrapped__(path)
+    for word in words:
+        assert np.frombuffer(encoder[word.encode()], "<u4").tolist() == library_ids(vocabularies, word)[:-1], word
+    assert not [w for w in whole_words if w.isascii() and "<|" not in w], "a plain word took the slow way"
+
+
 def test_packing_places_all_ids_without_gaps(odd, nothing, vocabularies):
     path = f"{vocabularies}/word_bpe_49k.json"
     found = packing.pack_documents(odd, path, capacity=32).collect()
