@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 ACTION = "_merge_action"
 PARTITION = "partition"
+STORED = "_stored_partition"
+MATCHED = "_matched"
 
 
 class DuplicateSourceKeys(ValueError):
@@ -44,6 +46,8 @@ def merge_upsert(
     with_action: bool = False,
     validate: bool = False,
     null_key_spread: int = 64,
+    partition_by: Sequence[str] = (),
+    tasks_per_partition: int = 1,
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys`` by equality.
 
@@ -60,6 +64,10 @@ def merge_upsert(
     that many of them spread over ``null_key_spread`` tasks instead of piling
     into one.
 
+    With ``partition_by``, ``source`` comes from :func:`with_stored_partition` and
+    rows are shuffled by the stored partition, each over ``tasks_per_partition``
+    tasks. The result can then be written by partition without another shuffle.
+
     ``with_action`` adds ``_merge_action`` = insert, update or keep, for load
     metrics. ``validate`` first checks that source keys are unique.
     """
@@ -81,7 +89,12 @@ def merge_upsert(
         salt = F.when(
             _key_is_null(keys), F.pmod(F.xxhash64(*columns), F.lit(null_key_spread))
         ).otherwise(F.lit(0))
-        return df.select(*columns, salt.alias("_salt"), F.lit(True).alias(flag))
+        if not partition_by:
+            return df.select(*columns, salt.alias("_salt"), F.lit(True).alias(flag))
+        place = F.col(STORED) if STORED in df.columns else F.struct(*partition_by)
+        task = F.pmod(F.xxhash64(*keys, salt), F.lit(tasks_per_partition))
+        rows = df.select(*columns, F.xxhash64(place, task).alias("_salt"), F.lit(True).alias(flag))
+        return rows.repartition("_salt")
 
     t = salted(target, "_in_t").alias("t")
     s = salted(source, "_in_s").alias("s")
@@ -110,29 +123,41 @@ def partition_name(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns)) if columns else F.lit("{}")
 
 
+def with_stored_partition(
+    target: DataFrame | None, source: DataFrame, keys: Sequence[str], partition_by: Sequence[str]
+) -> DataFrame:
+    """``source`` with the partition that holds each row after a merge, and how many stored rows it ``_matched`` there.
+
+    A matched key stays in the partition that holds it (a row appears once for each,
+    if there are several), a new or NULL key goes to that of the source row. Of the
+    target only the keys and partition columns are read.
+    """
+    own = F.struct(*partition_by) if partition_by else F.struct(F.lit(0))
+    if target is None:
+        return source.withColumns({STORED: own, MATCHED: F.lit(0).cast("bigint")})
+    stored = target.where(~_key_is_null(keys)).select(*keys, own.alias("_held_in"))
+    # Shuffled by key alone, the counted rows lie as the join needs them.
+    stored = stored.repartition(*keys).groupBy(*keys, "_held_in").agg(F.count(F.lit(1)).alias("_held"))
+    rows = source.withColumn("_own", own).join(stored, list(keys), "left")
+    place = F.when(F.col("_held_in").isNull(), F.col("_own")).otherwise(F.col("_held_in"))
+    return rows.select(*source.columns, place.alias(STORED), F.coalesce("_held", F.lit(0)).alias(MATCHED))
+
+
 def partition_changes(
     target: DataFrame | None, source: DataFrame, keys: Sequence[str], partition_by: Sequence[str]
 ) -> DataFrame:
     """``(partition, inserted_rows, updated_rows)``: what merging ``source`` does to each partition.
 
-    A matched key counts in the partition that holds it, a new or NULL key in
-    that of the source row. Of the target only the keys and partition columns
-    are read. Partitions that the merge leaves alone have no row.
+    Partitions that the merge leaves alone have no row. A ``source`` that comes
+    from :func:`with_stored_partition` is not joined again.
     """
-    keys, source = list(keys), source.select(*dict.fromkeys([*keys, *partition_by]))
-    new = source.select(partition_name(partition_by).alias(PARTITION), F.lit(None).cast("string").alias("stored"))
-    if target is not None:
-        stored = target.where(~_key_is_null(keys)).select(*keys, partition_name(partition_by).alias("stored"))
-        open_keys = source.where(~_key_is_null(keys))
-        matched = open_keys.join(stored, keys, "left").select(partition_name(partition_by).alias(PARTITION), "stored")
-        without_key = source.where(_key_is_null(keys))
-        new = matched.unionByName(
-            without_key.select(partition_name(partition_by).alias(PARTITION), F.lit(None).cast("string").alias("stored"))
-        )
-    return new.groupBy(F.coalesce("stored", PARTITION).alias(PARTITION)).agg(
-        F.count_if(F.col("stored").isNull()).alias("inserted_rows"),
-        F.count("stored").alias("updated_rows"),
+    if STORED not in source.columns:
+        source = with_stored_partition(target, source.select(*dict.fromkeys([*keys, *partition_by])), keys, partition_by)
+    changes = source.groupBy(STORED).agg(
+        F.count_if(F.col(MATCHED) == 0).alias("inserted_rows"), F.sum(MATCHED).alias("updated_rows")
     )
+    name = F.to_json(STORED) if partition_by else F.lit("{}")
+    return changes.select(name.alias(PARTITION), "inserted_rows", "updated_rows")
 
 
 def in_partitions(table: DataFrame, partition_by: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 from lodgeflow import schemas
 from lodgeflow.operators.checks import check_count_match, check_not_null, check_unique
 from lodgeflow.operators.increments import EMPTY_TABLE_MARK, get_watermark
-from lodgeflow.operators.merge import PARTITION, in_partitions, merge_upsert, partition_changes
+from lodgeflow.operators.merge import PARTITION, in_partitions, merge_upsert, partition_changes, with_stored_partition
 from lodgeflow.plans import layers
 from lodgeflow.sources.seeds import load_booking_status
 from lodgeflow.sources.staging import Staging
@@ -280,8 +280,8 @@ class Refresh:
         partition_by: Sequence[str] = (),
     ) -> Load:
         """Merge ``rows`` into a table, reading and writing only the partitions that change."""
-        target = self.store.read(table)
-        rows = rows.persist()
+        target, columns = self.store.read(table), rows.columns
+        rows = with_stored_partition(target, rows, keys, partition_by).persist()
         try:
             changes = [r.asDict() for r in partition_changes(target, rows, keys, partition_by).collect()]
             counts = {
@@ -289,13 +289,17 @@ class Refresh:
                 "updated_rows": sum(c["updated_rows"] for c in changes),
                 "partitions": changes,
             }
-            if target is not None:
-                if not changes:
-                    return self._again(table, run_at).measured(**counts)
-                target = in_partitions(target, partition_by, [c[PARTITION] for c in changes])
-            merged = merge_upsert(target, rows, keys, updates)
-            write = self.store.write_partitions if partition_by else self.store.write
-            return write(merged, table, run_at, partition_by).measured(**counts)
+            if target is None:
+                return self.store.write(rows.select(*columns), table, run_at, partition_by).measured(**counts)
+            if not changes:
+                return self._again(table, run_at).measured(**counts)
+            if not partition_by:
+                return self.store.write(merge_upsert(target, rows, keys, updates), table, run_at).measured(**counts)
+            touched = in_partitions(target, partition_by, [c[PARTITION] for c in changes])
+            # Few partitions are spread over many tasks, many partitions need one task each.
+            tasks = -(-2 * int(self.spark.conf.get("spark.sql.shuffle.partitions")) // len(changes))
+            merged = merge_upsert(touched, rows, keys, updates, partition_by=partition_by, tasks_per_partition=tasks)
+            return self.store.write_partitions(merged, table, run_at, partition_by, clustered=True).measured(**counts)
         finally:
             rows.unpersist()
 
@@ -370,7 +374,9 @@ class Refresh:
         before = self.store.current(silver_table(entity))
         mark = _from_iso(before.metrics["silver_mark"]) if before else None
         increment = layers.silver_increment(self.store.read(bronze_table(entity)), mark)
-        size = increment.count()
+        # The load log knows how many rows each bronze load appended.
+        loads = [x for x in self.store.history(bronze_table(entity)) if x.step == "bronze"]
+        size = sum(x.metrics["appended_rows"] for x in loads if mark is None or _utc(x.run_at) > mark)
         if before and not size:
             counts = dict.fromkeys(("increment_rows", "deduplicated_rows", "inserted_rows", "updated_rows"), 0)
             return self._again(silver_table(entity), run_at, **counts, silver_mark=_iso(mark))

@@ -30,6 +30,10 @@ SESSION_SETTINGS = {
     # Split a hot key even where a later join on the same key must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Merges shuffle rows by stored partition and join them on the key within it,
+    # so the result is written as it lies; by default Spark would scatter each
+    # partition by key again, over as many files as there are tasks.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 # In local mode there is no cluster to spread folder listing over; listing

@@ -154,11 +154,21 @@ class TableStore:
         self.made.add((table_name, folder))
         return folder
 
-    def write(self, df: DataFrame, table_name: str, run_at: dt.datetime, partition_by: tuple[str, ...] = ()) -> Load:
-        """Write ``df`` as the whole table; it is current once staged."""
+    def write(
+        self,
+        df: DataFrame,
+        table_name: str,
+        run_at: dt.datetime,
+        partition_by: tuple[str, ...] = (),
+        clustered: bool = False,
+    ) -> Load:
+        """Write ``df`` as the whole table; it is current once staged.
+
+        Rows are shuffled by partition first, unless they are ``clustered`` so already.
+        """
         folder = self._new_folder(table_name, run_at)
         path = f"{self.root}/{table_name}/{folder}"
-        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
+        writer = (df.hint("rebalance", *partition_by) if partition_by and not clustered else df).write
         writer.partitionBy(*partition_by).parquet(path, compression=CODEC)
         folders = {folder}
         if partition_by:
@@ -166,9 +176,16 @@ class TableStore:
             folders = {folder + unquote(file).rpartition("/")[0].rpartition(folder)[2] for file in files}
         return Load(run_at, table_name, tuple(sorted(folders)), df.schema.json())
 
-    def write_partitions(self, df: DataFrame, table_name: str, run_at: dt.datetime, partition_by: tuple[str, ...]) -> Load:
+    def write_partitions(
+        self,
+        df: DataFrame,
+        table_name: str,
+        run_at: dt.datetime,
+        partition_by: tuple[str, ...],
+        clustered: bool = False,
+    ) -> Load:
         """Write ``df`` in place of the partitions that it has rows in; all others keep their files."""
-        load, before = self.write(df, table_name, run_at, partition_by), self.current(table_name)
+        load, before = self.write(df, table_name, run_at, partition_by, clustered), self.current(table_name)
         written = {folder.partition("/")[2] for folder in load.folders}
         kept = [folder for folder in before.folders if folder.partition("/")[2] not in written] if before else []
         return replace(load, folders=(*kept, *load.folders))

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
-from lodgeflow.operators.merge import in_partitions, merge_upsert, partition_changes
+from lodgeflow.operators.merge import in_partitions, merge_upsert, partition_changes, with_stored_partition
 from lodgeflow.plans import drift, jobs, upkeep
 from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.refresh import ENTITIES, Refresh
 from lodgeflow.sources.staging import Staging
+from lodgeflow.session import configure
 from lodgeflow.sources.store import TableStore
 
 UTC = dt.timezone.utc
@@ -74,6 +75,26 @@ def test_merging_by_partition_equals_merging_whole_tables(spark, tmp_path):
     assert found.count() == expected.count() and found.exceptAll(expected).isEmpty()
 
 
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_merging_by_partition_shuffles_stored_rows_once(spark, tmp_path, tasks):
+    configure(spark)
+    stored = spark.range(600).selectExpr("IF(id % 50 = 0, NULL, id) AS id", "IF(id % 9 = 0, NULL, id % 9) AS place", "0 AS n")
+    stored = stored.unionByName(stored.where("id % 11 = 0")).unionByName(stored.where("id % 13 = 0").withColumn("place", F.lit(5)))
+    newer = spark.range(300, 900, 2).selectExpr("IF(id % 50 = 0, NULL, id) AS id", "id % 4 AS place", "1 AS n")
+    located = with_stored_partition(stored, newer, ["id"], ["place"]).localCheckpoint()
+    merged = merge_upsert(stored, located, ["id"], ["n"], partition_by=["place"], tasks_per_partition=tasks)
+    assert merged.exceptAll(merge_upsert(stored, newer, ["id"], ["n"])).isEmpty()
+    assert merge_upsert(stored, newer, ["id"], ["n"]).exceptAll(merged).isEmpty()
+    changes = partition_changes(stored, located, ["id"], ["place"]).agg(F.sum("inserted_rows"), F.sum("updated_rows")).first()
+    matched = stored.join(newer, "id").count()
+    assert tuple(changes) == (newer.join(stored, "id", "left_anti").count(), matched), "repeated stored keys count each time"
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2, "one shuffle for each side"
+    store = TableStore(spark, f"{tmp_path}/store")
+    load = store.write(merged, "t", dt.datetime(2024, 1, 1), ("place",), clustered=True)
+    files = Counter(f.rpartition("/")[0] for f in store.read_version(load).inputFiles())
+    assert len(files) == 10 and max(files.values()) <= tasks, "a partition was scattered over more files than tasks"
+
+
 def newest(rows, entity):
     """The newest staging row per key: greatest created_at, then the other columns in order, NULLs last."""
     order = ["created_at"] + [c for c in entity.columns if c not in (entity.key, "created_at")]
