@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Stand-in text for a NULL part, so that NULL and '' hash differently.
@@ -30,3 +32,19 @@ def scd_id(key: Column | str, valid_from: Column | str) -> Column:
     """Version id of a type-2 row: MD5 of ``key|yyyy-MM-dd HH:mm:ss``."""
     vf = F.col(valid_from) if isinstance(valid_from, str) else valid_from
     return F.md5(F.concat_ws("|", _as_text(key), timestamp_text(vf)))
+
+
+def _converted(df: DataFrame, columns: Sequence[str], from_type: str, convert) -> DataFrame:
+    types = dict(df.dtypes)
+    found = {c: convert(F.col(c)) for c in columns if types.get(c) == from_type}
+    return df.withColumns(found) if found else df
+
+
+def packed_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with those of the hexadecimal ``columns`` that it has as bytes, half as long to shuffle and compare."""
+    return _converted(df, columns, "string", F.unhex)
+
+
+def unpacked_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The reverse of :func:`packed_keys`: lower-case hexadecimal text."""
+    return _converted(df, columns, "binary", lambda c: F.lower(F.hex(c)))

@@ -173,6 +173,8 @@ def dim_date(spark: SparkSession, start=CALENDAR_START, end=CALENDAR_END) -> Dat
 
 
 DIM_KEYS = {"hosts": "host_key", "listings": "listing_key"}
+#: Columns that hold MD5 hashes as text; loads shuffle them as bytes.
+HASHED_KEYS = (*DIM_KEYS.values(), "dbt_scd_id")
 
 
 def dimension_rows(history: DataFrame, entity: schemas.Entity, watermark, as_written: bool = False) -> DataFrame:

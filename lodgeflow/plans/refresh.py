@@ -44,6 +44,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
+from lodgeflow.functions.keys import packed_keys, unpacked_keys
 from lodgeflow.operators.checks import check_count_match, check_not_null, check_unique
 from lodgeflow.operators.increments import EMPTY_TABLE_MARK, get_watermark
 from lodgeflow.operators.merge import PARTITION, in_partitions, merge_upsert, partition_changes, with_stored_partition
@@ -206,7 +207,7 @@ class Refresh:
             ]
         )
         rows = self._keyed_bookings(self.store.read(silver_table(schemas.BOOKING)), run_at)
-        fact = lambda: write(rows, "fct_bookings", run_at, FACT_PARTITIONS)
+        fact = lambda: write(unpacked_keys(rows, layers.HASHED_KEYS), "fct_bookings", run_at, FACT_PARTITIONS)
         self._timed("fct_bookings", lambda: self._built_from(silver_table(schemas.BOOKING), fact()))()
         self._advance_watermarks(schemas.GOLD_WORKFLOWS, run_at)
         self.store.mark(run_at, "complete")
@@ -279,9 +280,14 @@ class Refresh:
         updates: Sequence[str],
         partition_by: Sequence[str] = (),
     ) -> Load:
-        """Merge ``rows`` into a table, reading and writing only the partitions that change."""
+        """Merge ``rows`` into a table, reading and writing only the partitions that change.
+
+        Hashed keys are bytes until the rows are written, so that a merge shuffles half as much for each.
+        """
         target, columns = self.store.read(table), rows.columns
-        rows = with_stored_partition(target, rows, keys, partition_by).persist()
+        target = None if target is None else packed_keys(target, layers.HASHED_KEYS)
+        rows = with_stored_partition(target, packed_keys(rows, layers.HASHED_KEYS), keys, partition_by).persist()
+        text = lambda merged: unpacked_keys(merged, layers.HASHED_KEYS)
         try:
             changes = [r.asDict() for r in partition_changes(target, rows, keys, partition_by).collect()]
             counts = {
@@ -290,16 +296,16 @@ class Refresh:
                 "partitions": changes,
             }
             if target is None:
-                return self.store.write(rows.select(*columns), table, run_at, partition_by).measured(**counts)
+                return self.store.write(text(rows.select(*columns)), table, run_at, partition_by).measured(**counts)
             if not changes:
                 return self._again(table, run_at).measured(**counts)
             if not partition_by:
-                return self.store.write(merge_upsert(target, rows, keys, updates), table, run_at).measured(**counts)
+                return self.store.write(text(merge_upsert(target, rows, keys, updates)), table, run_at).measured(**counts)
             touched = in_partitions(target, partition_by, [c[PARTITION] for c in changes])
             # Few partitions are spread over many tasks, many partitions need one task each.
             tasks = -(-2 * int(self.spark.conf.get("spark.sql.shuffle.partitions")) // len(changes))
             merged = merge_upsert(touched, rows, keys, updates, partition_by=partition_by, tasks_per_partition=tasks)
-            return self.store.write_partitions(merged, table, run_at, partition_by, clustered=True).measured(**counts)
+            return self.store.write_partitions(text(merged), table, run_at, partition_by, clustered=True).measured(**counts)
         finally:
             rows.unpersist()
 
@@ -494,7 +500,8 @@ class Refresh:
         return self._built_from(source, load)
 
     def _keyed_bookings(self, silver: DataFrame, run_at) -> DataFrame:
-        tables = (self.store.read(t) for t in ("dim_listing", "dim_host", "dim_booking_status"))
+        """Fact rows of silver bookings, their dimension keys as bytes."""
+        tables = (packed_keys(self.store.read(t), layers.HASHED_KEYS) for t in ("dim_listing", "dim_host", "dim_booking_status"))
         return layers.fact_rows(silver, *tables, run_at)
 
     def _fct_bookings(self, mark, run_at) -> Load:

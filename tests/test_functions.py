@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from lodgeflow import functions as lf
+from lodgeflow.functions.keys import packed_keys, unpacked_keys
 from lodgeflow.plans.layers import dim_date
 
 
@@ -69,3 +70,12 @@ def test_measures_round_half_up_and_nulls(spark):
     assert [r.t for r in out] == [Decimal("2.01"), Decimal("115.00"), None, None]
     types = dict(df.select(lf.total_revenue("a", "c", "s").alias("t"), lf.per_night("a", "n").alias("p")).dtypes)
     assert types == {"t": "decimal(14,2)", "p": "decimal(13,2)"}
+
+
+def test_packed_keys_are_half_as_long_and_unpack_to_the_same_text(spark):
+    rows = spark.range(20).select(F.when(F.col("id") > 0, lf.surrogate_key("id")).alias("key"), "id", F.lit("ab").alias("other"))
+    packed = packed_keys(rows, ["key", "absent"])
+    assert packed.dtypes == [("key", "binary"), ("id", "bigint"), ("other", "string")]
+    assert packed.agg(F.max(F.length("key"))).first()[0] == 16
+    assert packed_keys(packed, ["key"]).collect() == packed.collect(), "packing again changes nothing"
+    assert unpacked_keys(packed, ["key", "other"]).collect() == rows.collect()

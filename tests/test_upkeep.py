@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow import schemas
+from lodgeflow.functions.keys import unpacked_keys
 from lodgeflow.operators.merge import in_partitions, merge_upsert, partition_changes, with_stored_partition
-from lodgeflow.plans import drift, jobs, upkeep
+from lodgeflow.plans import drift, jobs, layers, upkeep
 from lodgeflow.plans import warehouse as wh
 from lodgeflow.plans.refresh import ENTITIES, Refresh
 from lodgeflow.sources.staging import Staging
@@ -95,6 +96,17 @@ def test_merging_by_partition_shuffles_stored_rows_once(spark, tmp_path, tasks):
     assert len(files) == 10 and max(files.values()) <= tasks, "a partition was scattered over more files than tasks"
 
 
+def test_fact_rows_carry_dimension_keys_as_bytes_until_they_are_written(spark, folder):
+    store = wh.warehouse(spark, folder)
+    silver = store.read("silver_bookings")
+    rows = Refresh(Staging(spark, folder), store)._keyed_bookings(silver, wh.LAST_RUN)
+    assert {dict(rows.dtypes)[key] for key in ("listing_key", "host_key")} == {"binary"}
+    dimensions = (store.read(t) for t in ("dim_listing", "dim_host", "dim_booking_status"))
+    found, expected = unpacked_keys(rows, layers.HASHED_KEYS), layers.fact_rows(silver, *dimensions, wh.LAST_RUN)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    assert found.dtypes == expected.dtypes == store.read("fct_bookings").select(*expected.columns).dtypes
+
+
 def newest(rows, entity):
     """The newest staging row per key: greatest created_at, then the other columns in order, NULLs last."""
     order = ["created_at"] + [c for c in entity.columns if c not in (entity.key, "created_at")]
